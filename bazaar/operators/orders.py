@@ -1,10 +1,16 @@
-"""Orders with their customers and lines."""
+"""Orders: customers and lines attached, request numbering, pricing and placement."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.functions import json as J
+from bazaar.operators.ids import number_rows
+from bazaar.sources.jsonio import ORDER_REQUEST_KEYS
+
 ITEM_FIELDS = ("id", "product_id", "product_name", "quantity", "unit_price", "total_price")
 
 
@@ -28,3 +34,162 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (orders.select("id").join(lines.withColumnRenamed("order_id", "id"), "id", "left")
             .select("id", F.coalesce("item_count", F.lit(0)).cast("int").alias("item_count"),
                     F.coalesce("items", empty).alias("items")))
+
+
+# ---------------------------------------------------------------------------
+# Order requests: numbering, pricing, line snapshots and placement.
+
+TAX_RATE = Decimal("0.075")
+MONEY = "decimal(12,2)"
+ADDRESS_REQUIRED = ("first_name", "last_name", "address_line_1", "city", "state", "postal_code")
+
+
+def order_number(ts_col: str, id_col: str):
+    """'ORD-' + epoch milliseconds + '-' + id zero-padded to at least 3 digits:
+    unique per id and identical when a task is retried."""
+    return F.format_string("ORD-%d-%03d", F.unix_millis(F.col(ts_col)), F.col(id_col))
+
+
+def assign_order_numbers(requests: DataFrame) -> DataFrame:
+    return requests.select("request_id", order_number("received_at", "request_id").alias("order_number"))
+
+
+def _lines(v):
+    """Request lines as structs of (product_id, quantity, unit_price)."""
+    elems = J.Field(v, "items").elements()
+    return F.transform(elems, lambda e: F.struct(
+        J.Field(e, "product_id").long().alias("product_id"),
+        J.Field(e, "quantity").number.alias("quantity"),
+        J.Field(e, "price").decimal(12, 2).alias("unit_price")))
+
+
+def _money_sum(lines):
+    zero = F.lit(Decimal("0.00")).cast(MONEY)
+    return F.aggregate(lines, zero, lambda acc, x: F.try_add(
+        acc, F.round(x["unit_price"] * x["quantity"].cast("decimal(20,4)"), 2)).cast(MONEY))
+
+
+def _amount(v, key):
+    return F.coalesce(J.Field(v, key).decimal(12, 2), F.lit(Decimal("0.00")).cast(MONEY))
+
+
+def pricing_columns(v):
+    """subtotal, tax (7.5% of the subtotal before discount, half up), shipping,
+    discount and total, all in exact decimals."""
+    subtotal = _money_sum(_lines(v))
+    tax = F.round(subtotal * F.lit(TAX_RATE), 2).cast(MONEY)
+    shipping, discount = _amount(v, "shipping_amount"), _amount(v, "discount_amount")
+    total = (subtotal + tax + shipping - discount).cast(MONEY)
+    return {"subtotal": subtotal, "tax_amount": tax, "shipping_amount": shipping,
+            "discount_amount": discount, "total_amount": total}
+
+
+def priceable(v):
+    """Object body with a non-empty items array whose elements all carry a
+    numeric price and quantity."""
+    elems = J.Field(v, "items").elements()
+    each = F.forall(elems, lambda e: J.Field(e, "price").is_number & J.Field(e, "quantity").is_number)
+    return J.is_object(v) & F.coalesce((F.size(elems) > 0) & each, F.lit(False))
+
+
+def price_orders(requests: DataFrame) -> DataFrame:
+    v = J.parse("body")
+    rows = requests.select("request_id", v.alias("_v")).where(priceable(F.col("_v")))
+    cols = pricing_columns(F.col("_v"))
+    return rows.select("request_id", *[c.alias(k) for k, c in cols.items()])
+
+
+def snapshot_items(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Requested lines with the product's current name and SKU copied on."""
+    v = J.parse("body")
+    lines = (requests.select("request_id", F.when(J.is_object(v), _lines(v)).alias("_l"))
+             .select("request_id", F.posexplode("_l").alias("line", "l"))
+             .select("request_id", F.col("line").cast("int").alias("line"), "l.product_id",
+                     F.col("l.quantity").try_cast("int").alias("quantity"),
+                     F.col("l.unit_price").try_cast("decimal(10,2)").alias("unit_price")))
+    prods = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"),
+                            F.col("sku").alias("product_sku"), F.lit(True).alias("_found"))
+    return (lines.join(prods, "product_id", "left")
+            .select("request_id", "line", "product_id", "quantity", "unit_price",
+                    (F.col("unit_price") * F.col("quantity")).cast(MONEY).alias("total_price"),
+                    "product_name", "product_sku",
+                    F.coalesce("_found", F.lit(False)).alias("product_found")))
+
+
+def _request_invalid(v, user_id):
+    keys = J.object_keys(F.col("body"))
+    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ORDER_REQUEST_KEYS]))) > 0
+    elems = J.Field(v, "items").elements()
+    item_ok = F.forall(elems, lambda e: J.is_object(e)
+                       & J.Field(e, "product_id").is_integer & (J.Field(e, "product_id").number >= 1)
+                       & J.Field(e, "quantity").is_integer & (J.Field(e, "quantity").number >= 1)
+                       & J.Field(e, "price").is_number & (J.Field(e, "price").number >= 0))
+    items_ok = F.coalesce((F.size(elems) >= 1) & item_ok, F.lit(False))
+    pm = J.Field(v, "payment_method")
+    pm_ok = F.coalesce(pm.text.isin("card", "bank_transfer", "cash_on_delivery", "wallet"), F.lit(False))
+    ship = J.Field(v, "shipping_address")
+    ship_ok = ship.is_object
+    for k in ADDRESS_REQUIRED:
+        s = J.Field(ship.value, k).text
+        ship_ok = ship_ok & F.coalesce(F.char_length(s) > 0, F.lit(False))
+
+    def amount_bad(key):
+        f = J.Field(v, key)
+        return f.present & ~f.is_null & ~F.coalesce(f.is_number & (f.number >= 0), F.lit(False))
+    user_ok = F.coalesce(user_id >= 1, F.lit(False))
+    return unknown | ~user_ok | ~items_ok | ~pm_ok | ~F.coalesce(ship_ok, F.lit(False)) \
+        | amount_bad("discount_amount") | amount_bad("shipping_amount")
+
+
+def place_orders(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Decide every order request, all or nothing: malformed, invalid,
+    unknown_user, unknown_product or accepted with its amounts.
+
+    Unknown products are found by exploding lines and anti-joining the
+    products (shuffle on product id), then folded back per request."""
+    v = J.parse("body")
+    staff_choice = F.col("actor_role").isNotNull() & (F.col("actor_role") != "customer")
+    body_user = J.Field(v, "user_id").long()
+    user_id = F.when(staff_choice, body_user).otherwise(F.col("actor_id"))
+    base = requests.select("request_id", "body", v.alias("_v"), F.when(J.is_object(v), user_id).alias("user_id"))
+    base = base.withColumn("_malformed", ~J.is_object(F.col("_v")))
+    base = base.withColumn("_invalid", ~F.col("_malformed") & _request_invalid(F.col("_v"), F.col("user_id")))
+    ok = base.where(~F.col("_malformed") & ~F.col("_invalid"))
+    lines = ok.select("request_id", F.explode(_lines(F.col("_v"))).alias("l")).select(
+        "request_id", F.col("l.product_id").alias("product_id"))
+    unknown_prod = (lines.join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti")
+                    .select("request_id").distinct().withColumn("_unknown_product", F.lit(True)))
+    known_user = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known_user"))
+    dec = (base.join(known_user, "user_id", "left").join(unknown_prod, "request_id", "left"))
+    reason = (F.when(F.col("_malformed"), F.lit("malformed"))
+              .when(F.col("_invalid"), F.lit("invalid"))
+              .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
+              .when(F.col("_unknown_product").isNotNull(), F.lit("unknown_product")))
+    dec = dec.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    cols = pricing_columns(F.col("_v"))
+    acc = F.col("accepted")
+    return dec.select(
+        "request_id", "accepted", "reason", F.col("user_id").cast("bigint").alias("user_id"),
+        F.when(acc, F.size(J.Field(F.col("_v"), "items").elements())).cast("int").alias("item_count"),
+        *[F.when(acc, c).cast(MONEY).alias(k) for k, c in cols.items()])
+
+
+def accepted_order_rows(decisions: DataFrame, requests: DataFrame, start_id: int) -> DataFrame:
+    """New shop_orders rows for accepted requests: pending, payment pending,
+    NGN, numbered after ``start_id`` in request order."""
+    v = J.parse("body")
+    acc = (decisions.where("accepted").join(requests.select("request_id", "received_at", "body"), "request_id"))
+    acc = number_rows(acc, "request_id", start_id)
+    return acc.select(
+        "id", "user_id", order_number("received_at", "request_id").alias("order_number"),
+        F.lit("pending").alias("status"),
+        *[F.col(c).cast("decimal(10,2)").alias(c) for c in
+          ("total_amount", "subtotal", "tax_amount", "shipping_amount", "discount_amount")],
+        F.lit("NGN").alias("currency"), F.lit("pending").alias("payment_status"),
+        J.Field(v, "payment_method").text.alias("payment_method"), F.lit(None).cast("string").alias("payment_reference"),
+        F.to_json(J.Field(v, "shipping_address").value).alias("shipping_address"),
+        F.coalesce(F.when(J.Field(v, "billing_address").is_object, F.to_json(J.Field(v, "billing_address").value)),
+                   F.lit("{}")).alias("billing_address"),
+        F.coalesce(J.Field(v, "notes").text, F.lit("")).alias("notes"),
+        F.lit(None).cast("timestamp").alias("shipped_at"), F.lit(None).cast("timestamp").alias("delivered_at"),
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"), "request_id")

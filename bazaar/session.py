@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,9 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh, not yet existing folder for one run of ``job`` under the
+    shared folder; the writer that uses it creates it."""
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
