@@ -67,6 +67,7 @@ PRODUCT_RULES = {
     "stock_quantity": integer(0),
     "is_active": boolean(),
 }
+PRODUCT_PATCH_RULES = optional(PRODUCT_RULES)
 USER_RULES = {
     "email": text(1, 255, pattern=T.EMAIL_PATTERN, required=True),
     "first_name": text(1, 100, required=True),
