@@ -505,3 +505,119 @@ def _conflicts(cands: DataFrame, held: DataFrame, col: str) -> DataFrame:
     agg = j.groupBy("change_id").agg(F.min("_pid").alias("conflict_id"))
     return (cands.join(agg, "change_id", "left")
             .select("change_id", col, F.col("conflict_id").isNotNull().alias("conflict"), "conflict_id"))
+
+
+# ---------------------------------------------------------------------------
+# Category updates
+
+
+CATEGORY_PATCH_FIELDS = {
+    "name": "string", "description": "string", "slug": "string", "parent_id": "bigint",
+    "sort_order": "int", "is_active": "boolean", "image_url": "string", "meta_title": "string",
+    "meta_description": "string",
+}
+
+
+def _field_value(v: Column, key: str, typ: str) -> Column:
+    f = J.Field(v, key)
+    if typ == "string":
+        return f.text
+    if typ == "boolean":
+        return f.boolean
+    return f.long().cast(typ)
+
+
+def _slug_conflicts(cands: DataFrame, accepted: DataFrame, categories: DataFrame) -> DataFrame:
+    """Candidates whose slug another category holds at the candidate's turn,
+    given which slug changes are accepted.  A category holds its stored slug
+    until its first accepted slug change, then each new slug until the next."""
+    held = categories.select(F.col("id").alias("_holder"), F.lit(-1).cast("bigint").alias("_from"),
+                             _lcase(F.col("slug")).alias("_slug"))
+    moves = accepted.select(F.col("target_id").alias("_holder"), F.col("change_id").alias("_from"),
+                            _lcase(F.col("_new_slug")).alias("_slug"))
+    spans = held.unionByName(moves)
+    # one small partition per category: its stored slug and its slug changes
+    w = Window.partitionBy("_holder").orderBy("_from")
+    spans = spans.withColumn("_to", F.lead("_from").over(w))
+    hit = (cands.select("change_id", "target_id", _lcase(F.col("_new_slug")).alias("_slug"))
+           .join(spans, "_slug")
+           .where((F.col("_holder") != F.col("target_id")) & (F.col("_from") < F.col("change_id"))
+                  & (F.col("_to").isNull() | (F.col("_to") > F.col("change_id")))))
+    return hit.select("change_id").distinct()
+
+
+def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int = 64):
+    """Apply category updates in change order.
+
+    Rejections: unknown target, invalid body, self-parent, missing parent,
+    and a slug that another category holds at that point.  Whether a slug is
+    free depends on which earlier changes were accepted, so the decisions are
+    found as the fixed point of "decide every change given the others": the
+    decision of a change depends only on earlier ones, so the fixed point is
+    the sequential answer, reached in as many rounds as the longest chain of
+    slug hand-overs (usually two).  Returns (new categories, decisions)."""
+    v = J.parse("body")
+    rules = Q.optional(Q.CATEGORY_RULES)
+    rows = Q.changes_of(changes, "category", ["update"]).select(
+        "change_id", "changed_at", "target_id", "body", v.alias("_v"),
+        (F.size(Q.field_errors(F.col("body"), rules, at_least_one=True)) > 0).alias("_invalid"))
+    f_slug, f_name, f_parent = (J.Field(F.col("_v"), k) for k in ("slug", "name", "parent_id"))
+    given = f_slug.text
+    new_slug = (F.when(f_name.is_string & (given.isNull() | (given == "")), T.slugify(f_name.text))
+                .when(f_slug.present, given))
+    rows = rows.withColumn("_new_slug", new_slug).withColumn("_parent", f_parent.long())
+    ids = categories.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
+    parents = categories.select(F.col("id").alias("_parent"), F.lit(True).alias("_parent_found"))
+    rows = rows.join(ids, "target_id", "left").join(parents, "_parent", "left")
+    static = (F.when(F.col("_known").isNull(), F.lit("unknown"))
+              .when(F.col("_invalid"), F.lit("invalid"))
+              .when(F.coalesce(F.col("_parent") == F.col("target_id"), F.lit(False)), F.lit("self_parent"))
+              .when(F.col("_parent").isNotNull() & F.col("_parent_found").isNull(), F.lit("parent_missing")))
+    rows = _cut(rows.withColumn("_static", static))
+    cands = _cut(rows.where(F.col("_static").isNull() & F.col("_new_slug").isNotNull())
+                 .select("change_id", "target_id", "_new_slug"))
+    accepted = cands
+    for _ in range(max_rounds):
+        conflicted = _slug_conflicts(cands, accepted, categories)
+        nxt = _cut(cands.join(conflicted, "change_id", "left_anti"))
+        if nxt.count() == accepted.count() and nxt.join(accepted, "change_id", "left_anti").isEmpty():
+            break
+        accepted = nxt
+    else:
+        raise RuntimeError("slug decisions did not settle")
+    taken = cands.join(accepted, "change_id", "left_anti").select("change_id", F.lit(True).alias("_taken"))
+    decided = rows.join(taken, "change_id", "left")
+    reason = F.coalesce(F.col("_static"), F.when(F.col("_taken").isNotNull(), F.lit("slug_taken")))
+    decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    acc = decided.where("accepted")
+
+    def present(k):
+        if k == "slug":
+            return F.col("_new_slug").isNotNull()
+        return J.Field(F.col("_v"), k).present
+
+    def value(k, typ):
+        return F.col("_new_slug") if k == "slug" else _field_value(F.col("_v"), k, typ)
+    agg = acc.groupBy("target_id").agg(
+        *[F.max_by(value(k, t), F.when(present(k), F.col("change_id"))).alias(f"n_{k}")
+          for k, t in CATEGORY_PATCH_FIELDS.items()],
+        *[F.max(present(k)).alias(f"g_{k}") for k in CATEGORY_PATCH_FIELDS],
+        F.max_by("changed_at", "change_id").alias("n_updated_at"))
+    c = categories.join(agg.withColumnRenamed("target_id", "id"), "id", "left")
+    cols = []
+    for col in categories.columns:
+        if col in CATEGORY_PATCH_FIELDS:
+            cols.append(F.when(F.coalesce(F.col(f"g_{col}"), F.lit(False)), F.col(f"n_{col}"))
+                        .otherwise(F.col(col)).alias(col))
+        elif col == "updated_at":
+            cols.append(F.coalesce("n_updated_at", "updated_at").alias("updated_at"))
+        else:
+            cols.append(F.col(col))
+    return c.select(*cols), decided.select("change_id", "target_id", "accepted", "reason")
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate result in the shared folder."""
+    from bazaar.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -183,3 +183,13 @@ def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.email_conflicts(t.entity_changes, t.users)
 
 
+
+
+def patch_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    new, decided = C.patch_categories(t.categories, t.entity_changes)
+    new = _materialise(spark, new)
+    out = new_output_dir(spark, "patch_categories")
+    _rejects(decided, t.entity_changes, out + "/rejected")
+    _write(new, out + "/categories")
+    return new.select("id", "name", "slug", "parent_id", "sort_order", "is_active", "image_url")

@@ -124,11 +124,6 @@ def lookup_users_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.lookup_by_key(keys, t.users, "email", "user_id")
 
 
-def lookup_categories_by_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = Tables(spark, tables_dir).categories
-    keys = (c.where(F.col("id").between(1, 20)).select(F.upper("slug").alias("key"))
-            .unionByName(spark.createDataFrame([("no-such-slug",)], "key string")))
-    return S.lookup_by_key(keys, c, "slug", "category_id")
 
 
 def orders_for_user(spark: SparkSession, tables_dir: str) -> DataFrame:
