@@ -25,7 +25,10 @@ from bazaar.functions import text as T
 from bazaar.operators import quality as Q
 from bazaar.operators.ids import number_rows
 
-EMPTY_TAGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def generated_sku(changed_at: str = "changed_at", change_id: str = "change_id") -> Column:
@@ -120,7 +123,7 @@ def new_product_rows(decided: DataFrame, start_id: int) -> DataFrame:
     return acc.select(
         "id", f("name").text.alias("name"), f("price").decimal(10, 2).alias("price"),
         F.to_json(F.coalesce(F.transform(f("tags").elements(), lambda e: F.try_variant_get(e, "$", "string")),
-                             EMPTY_TAGS)).alias("tags"),
+                             empty_strings())).alias("tags"),
         F.coalesce(f("description").text, F.lit("")).alias("description"), "sku",
         F.coalesce(f("stock_quantity").long(), F.lit(0)).cast("int").alias("stock_quantity"),
         F.coalesce(f("is_active").boolean, F.lit(True)).alias("is_active"),
@@ -215,7 +218,7 @@ def append_rows(table: DataFrame, changes: DataFrame, start_id: int) -> DataFram
         "change_id", "id", F.col("changed_at").alias("created_at"), F.col("changed_at").alias("updated_at"),
         f("name").get("string").alias("name"), f("price").decimal(10, 2).alias("price"),
         F.to_json(F.coalesce(F.transform(f("tags").elements(), lambda e: F.try_variant_get(e, "$", "string")),
-                             EMPTY_TAGS)).alias("tags"),
+                             empty_strings())).alias("tags"),
         F.coalesce(f("description").get("string"), F.lit("")).alias("description"),
         f("sku").get("string").alias("sku"),
         F.coalesce(f("stock_quantity").long(), F.lit(0)).cast("int").alias("stock_quantity"),
@@ -287,7 +290,7 @@ def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 
     def given(key: str) -> Column:
         return F.max(upd & f(key).present)
-    tags = F.coalesce(F.transform(f("tags").elements(), lambda e: F.try_variant_get(e, "$", "string")), EMPTY_TAGS)
+    tags = F.coalesce(F.transform(f("tags").elements(), lambda e: F.try_variant_get(e, "$", "string")), empty_strings())
     agg = acc.groupBy("target_id").agg(
         last(f("name").text, "name").alias("n_name"), given("name").alias("g_name"),
         last(f("price").decimal(10, 2), "price").alias("n_price"), given("price").alias("g_price"),
@@ -327,7 +330,7 @@ def patch_users(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     allowed = F.array(*[F.lit(k) for k in Q.USER_PATCH_RULES])
     bad = [F.when(F.array_contains(eff_keys, k) & Q.broken(J.Field(v, k), r), F.lit(k))
            for k, r in Q.USER_PATCH_RULES.items()]
-    problems = F.concat(F.array_compact(F.array(*bad)), F.coalesce(F.array_except(eff_keys, allowed), EMPTY_TAGS))
+    problems = F.concat(F.array_compact(F.array(*bad)), F.coalesce(F.array_except(eff_keys, allowed), empty_strings()))
     invalid = ~J.is_object(v) | F.coalesce(F.size(eff_keys) == 0, F.lit(True)) | (F.size(problems) > 0)
     rows = Q.changes_of(changes, "user", ["update"]).select(
         "change_id", "changed_at", "target_id", v.alias("_v"), eff_keys.alias("_keys"), invalid.alias("_invalid"))
