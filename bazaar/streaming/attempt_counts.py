@@ -21,18 +21,22 @@ def hourly_counts(attempts: DataFrame, lateness: str) -> DataFrame:
     failed = (F.col("kind") == "login") & F.coalesce(F.col("credentials_ok") == F.lit(False), F.lit(False))
     return (rows.groupBy("ip", F.window("attempted_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("attempts"),
-                 F.sum(F.when(F.col("kind") == "register", 1).otherwise(0)).alias("registrations"),
-                 F.sum(F.when(failed, 1).otherwise(0)).alias("failed_logins"))
+                 F.count_if(F.col("kind") == "register").alias("registrations"),
+                 F.count_if(failed).alias("failed_logins"))
             .select("ip", F.col("w.start").alias("window_start"), *COUNTS))
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Hours still held in the aggregation state (not yet written)."""
     st = spark.read.format("statestore").load(checkpoint)
-    # the state key is (ip, window) and the value holds the three running counts
-    flat = st.select("key.*", "value.*").toDF("ip", "w", *COUNTS)
-    return flat.select("ip", F.col("w.start").alias("window_start"),
-                       *[F.col(c).cast("bigint").alias(c) for c in COUNTS])
+    # the state key is (ip, window); the value holds one running count per
+    # aggregate, in the order of hourly_counts' agg
+    # aggregate: the struct cast renames the value's fields by position
+    named = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">"
+    flat = st.select(F.col("key").getField("ip").alias("ip"),
+                     F.col("key").getField("window").getField("start").alias("window_start"),
+                     F.col("value").cast(named).alias("v"))
+    return flat.select("ip", "window_start", *[F.col(f"v.{c}").alias(c) for c in COUNTS])
 
 
 def final_counts(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
