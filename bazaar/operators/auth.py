@@ -93,34 +93,43 @@ def _sessions(df: DataFrame, keys: list[str], window_us: int) -> DataFrame:
 
 
 def _walk(window_us: int):
-    """mapInPandas body: rows arrive sorted by (key, session, time, id)."""
+    """mapInPandas body: rows arrive sorted by (key, session, time, id).
+
+    The walk jumps window by window: the rows of a window are found with one
+    binary search, so the Python loop runs once per window, not per row."""
     def run(batches):
-        cur = None
-        w = 0
-        used = 0
+        last = None          # (key, session) of the previous batch's last row
+        w, used = 0, 0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            grp = (pdf["_key"].astype(str) + "\x00" + pdf["_session"].astype(str)).to_numpy()
+            key = pdf["_key"].to_numpy()
+            ses = pdf["_session"].to_numpy(dtype=np.int64)
             t = pdf["_us"].to_numpy(dtype=np.int64)
             lim = pdf["_limit"].to_numpy(dtype=np.int64)
+            new_group = np.ones(n, dtype=bool)
+            new_group[1:] = (key[1:] != key[:-1]) | (ses[1:] != ses[:-1])
+            if last is not None and (key[0], ses[0]) == last:
+                new_group[0] = False
+            ends = np.append(np.flatnonzero(new_group[1:]) + 1, n)
             starts = np.empty(n, dtype=np.int64)
-            allowed = np.empty(n, dtype=bool)
-            retry = np.full(n, np.nan)
-            for i in range(n):
-                g = grp[i]
-                if g != cur:
-                    cur, w, used = g, t[i], 0
-                elif t[i] - w > window_us:
-                    w, used = t[i], 0
-                starts[i] = w
-                if used < lim[i]:
-                    used += 1
-                    allowed[i] = True
-                else:
-                    allowed[i] = False
-                    retry[i] = -(-(window_us - (t[i] - w)) // MINUTE_US)
+            pos = np.empty(n, dtype=np.int64)
+            i, g = 0, 0
+            while i < n:
+                while ends[g] <= i:
+                    g += 1
+                end = ends[g]
+                if new_group[i] or t[i] - w > window_us:
+                    w, used = int(t[i]), 0
+                j = i + int(np.searchsorted(t[i:end], w + window_us, side="right"))
+                starts[i:j] = w
+                pos[i:j] = used + np.arange(1, j - i + 1)
+                used += j - i
+                i = j
+            allowed = pos <= lim
+            retry = np.where(allowed, np.nan, -((t - starts - window_us) // MINUTE_US))
+            last = (key[-1], ses[-1])
             yield pd.DataFrame({"_id": pdf["_id"].to_numpy(), "_wstart": starts, "allowed": allowed,
                                 "retry_minutes": pd.array(retry, dtype="Int32")})
     return run

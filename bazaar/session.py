@@ -21,22 +21,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+LOCAL_DIR_CONF = "bazaar.local.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be configured (a folder every executor can reach).
     Only a local-mode session without the setting gets a fresh temporary
-    folder, which is then recorded in the session.
+    folder, remembered in the session for later jobs.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="bazaar-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.conf.set(LOCAL_DIR_CONF, path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -1,114 +1,64 @@
 """The order event feed applied continuously.
 
-Events arrive in event_id order.  Per order the state keeps the folded
-values (last valid status and payment status, last non-empty reference and
-note, shipping and delivery times) and the last event id applied, so an
-event id seen again - a redelivery, also after a restart - is skipped.  Each
-micro-batch emits the new folded values of the touched orders and the
-rejected events; the orders table joined with each order's latest folded
-values is the current state of the orders.
+The fold of an order's events (last valid status and payment status, last
+non-empty reference and note, first and last delivery, last shipment) is a
+set of ``max_by``/``min_by`` aggregates ordered by event id.  They give the
+same answer when an event is delivered twice, so redelivered events - also
+after a restart - change nothing, and the fold runs as Spark's own
+streaming aggregation (state in the state store, no Python).  Each
+micro-batch's updated orders are appended to a log under the batch id; an
+order's current values are its latest log row.  Rejected events are a
+second, stateless-but-deduplicated query over the same feed.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bazaar.operators.events import apply_folded
+from bazaar.operators.events import apply_folded, fold_events
 from bazaar.operators.reports import ORDER_STATUSES, PAYMENT_STATUSES
 
-# The state functions run in Python workers, which need not have this
-# package installed: ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = ("last_event long, status string, payment_status string, payment_reference string, "
-                "notes string, shipped_last timestamp, delivered_first timestamp, delivered_last timestamp")
-OUTPUT_SCHEMA = ("row_kind string, order_id long, event_id long, reason string, last_event long, "
-                 "status string, payment_status string, payment_reference string, notes string, "
-                 "shipped_last timestamp, delivered_first timestamp, delivered_last timestamp")
-FOLDED = ("status", "payment_status", "payment_reference", "notes", "shipped_last", "delivered_first",
-          "delivered_last")
-
+FOLDED = ("e_status", "e_payment_status", "e_payment_reference", "e_notes", "e_delivered_last",
+          "e_delivered_first", "e_shipped_last")
 
-def _nonempty(v) -> bool:
-    return v is not None and not (isinstance(v, float) and pd.isna(v)) and v != ""
 
+def classified_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each event marked valid or with its reason; whether the order exists is
+    a stream-static join with the orders table."""
+    known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
+    ev = events.where(F.col("kind").isin("status", "payment")).join(known, "order_id", "left")
+    value_ok = (F.when(F.col("kind") == "status", F.col("status").isin(*ORDER_STATUSES))
+                .otherwise(F.col("payment_status").isin(*PAYMENT_STATUSES)))
+    reason = (F.when(F.col("_known").isNull(), F.lit("unknown_order"))
+              .when(~F.coalesce(value_ok, F.lit(False)), F.lit("invalid_value")))
+    return ev.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("_known")
 
-def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    order_id = int(key[0])
-    cur = dict(zip(("last_event",) + FOLDED, state.get)) if state.exists else \
-        {"last_event": -1, **{k: None for k in FOLDED}}
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    ev = pd.concat(frames).sort_values("event_id").drop_duplicates("event_id")
-    rejects = []
-    changed = False
-    for r in ev.itertuples(index=False):
-        if r.event_id <= cur["last_event"]:
-            continue  # applied before: a redelivered copy
-        cur["last_event"] = int(r.event_id)
-        if not r.known:
-            rejects.append((r.event_id, "unknown_order"))
-            continue
-        if r.kind == "status" and r.status in ORDER_STATUSES:
-            cur["status"] = r.status
-            if r.status == "delivered":
-                cur["delivered_last"] = r.event_ts
-                if cur["delivered_first"] is None:
-                    cur["delivered_first"] = r.event_ts
-            elif r.status == "shipped":
-                cur["shipped_last"] = r.event_ts
-        elif r.kind == "payment" and r.payment_status in PAYMENT_STATUSES:
-            cur["payment_status"] = r.payment_status
-            if _nonempty(r.payment_reference):
-                cur["payment_reference"] = r.payment_reference
-        else:
-            rejects.append((r.event_id, "invalid_value"))
-            continue
-        if _nonempty(r.notes):
-            cur["notes"] = r.notes
-        changed = True
-    state.update(tuple(cur[k] for k in ("last_event",) + FOLDED))
-    out = [{"row_kind": "reject", "order_id": order_id, "event_id": int(e), "reason": why}
-           for e, why in rejects]
-    if changed:
-        out.append({"row_kind": "state", "order_id": order_id, **cur})
-    if out:
-        cols = [c.split(" ")[0] for c in OUTPUT_SCHEMA.split(", ")]
-        yield pd.DataFrame(out).reindex(columns=cols)
 
+def folded_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Updated folded values per order (use with output mode 'update')."""
+    return fold_events(classified_stream(events, orders))
 
-def order_event_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Folded order states and rejected events for a stream of order events.
 
-    Whether an order exists is a stream-static join with the orders table."""
-    known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("known"))
-    rows = (events.where(F.col("kind").isin("status", "payment"))
-            .join(known, "order_id", "left")
-            .withColumn("known", F.coalesce("known", F.lit(False))))
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def rejects_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rejected events, each event id once.  Events may arrive days late, so
+    no watermark bounds this: the state keeps the ids of rejected events
+    only (a small share of the feed)."""
+    bad = classified_stream(events, orders).where(~F.col("valid"))
+    return bad.dropDuplicates(["event_id"]).select("event_id", "order_id", "event_ts", "kind", "reason")
 
 
-def current_orders(spark: SparkSession, sink_path: str, orders: DataFrame) -> DataFrame:
-    """The orders with the latest folded values from the stream's output."""
-    log = spark.read.schema(OUTPUT_SCHEMA).parquet(sink_path).where(F.col("row_kind") == "state")
-    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*FOLDED), "last_event").alias("s"))
-    folded = latest.select(
-        "order_id", F.col("s.status").alias("e_status"), F.col("s.payment_status").alias("e_payment_status"),
-        F.col("s.payment_reference").alias("e_payment_reference"), F.col("s.notes").alias("e_notes"),
-        F.col("s.delivered_last").alias("e_delivered_last"), F.col("s.delivered_first").alias("e_delivered_first"),
-        F.col("s.shipped_last").alias("e_shipped_last"))
-    return apply_folded(orders, folded)
+def log_writer(path: str):
+    """foreachBatch sink: each micro-batch's updated orders go to their own
+    folder named by batch id, rewritten whole if the batch is replayed."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{path}/batch_id={batch_id}")
+    return write
 
 
-def rejected_events(spark: SparkSession, sink_path: str) -> DataFrame:
-    log = spark.read.schema(OUTPUT_SCHEMA).parquet(sink_path)
-    return log.where(F.col("row_kind") == "reject").select("event_id", "order_id", "reason")
+def current_orders(spark: SparkSession, log_path: str, orders: DataFrame) -> DataFrame:
+    """The orders with each order's latest folded values from the log."""
+    log = spark.read.parquet(log_path)
+    latest = log.groupBy("order_id").agg(F.max_by(F.struct(*FOLDED), "batch_id").alias("s"))
+    return apply_folded(orders, latest.select("order_id", "s.*"))
