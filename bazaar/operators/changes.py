@@ -624,3 +624,83 @@ def _cut(df: DataFrame) -> DataFrame:
     from bazaar.session import shared_dir
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# ---------------------------------------------------------------------------
+# Whole feeds per entity: creates, updates, soft and hard deletes together
+
+
+def _after_removal(changes: DataFrame, removed: DataFrame, entity: str, actions) -> tuple[DataFrame, DataFrame]:
+    """Split ``entity`` changes of ``actions`` into those still applicable and
+    those whose target an earlier accepted hard delete removed."""
+    rows = Q.changes_of(changes, entity, actions)
+    gone = removed.select("target_id", F.col("change_id").alias("_removed_at"))
+    tagged = rows.join(gone, "target_id", "left")
+    late = F.coalesce(F.col("_removed_at") < F.col("change_id"), F.lit(False))
+    keep = tagged.where(~late).drop("_removed_at")
+    dropped = tagged.where(late).select("change_id", "target_id", F.col("action"),
+                                        F.lit(False).alias("accepted"), F.lit("unknown").alias("reason"))
+    return keep, dropped
+
+
+def _decisions(df: DataFrame, action=None) -> DataFrame:
+    a = F.col("action") if action is None else F.lit(action)
+    cols = ["change_id", a.alias("action"),
+            F.col("target_id") if "target_id" in df.columns else F.lit(None).cast("bigint").alias("target_id"),
+            "accepted", "reason"]
+    return df.select(*cols)
+
+
+def apply_product_feed(products: DataFrame, items: DataFrame, changes: DataFrame, start_id: int):
+    """Creates, updates, deactivations and hard deletes of products in change
+    order.  Returns (new products with JSON tag text, decisions)."""
+    without_deletes, purge_dec = purge_products(products, items, changes)
+    removed = purge_dec.where("accepted").select("target_id", "change_id")
+    live, dropped = _after_removal(changes, removed, "product", ["update", "deactivate"])
+    patched, patch_dec = patch_products(products, live)
+    created = create_products(products, changes)
+    new_rows = new_product_rows(created, start_id)
+    out = (patched.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
+           .withColumn("tags", F.to_json("tags"))
+           .select(*products.columns).unionByName(new_rows.select(*products.columns)))
+    decisions = (_decisions(created, "create")
+                 .unionByName(_decisions(patch_dec))
+                 .unionByName(_decisions(dropped))
+                 .unionByName(_decisions(purge_dec, "delete")))
+    return out, decisions
+
+
+def apply_user_feed(users: DataFrame, orders: DataFrame, items: DataFrame, changes: DataFrame, start_id: int):
+    """Registrations, profile updates, deactivations and cascading deletes.
+    Returns (decisions, users, orders, items)."""
+    purge_dec, _, new_orders, new_items = purge_users(users, orders, items, changes)
+    removed = purge_dec.where("accepted").select("target_id", "change_id")
+    upd, dropped_upd = _after_removal(changes, removed, "user", ["update"])
+    deact, dropped_deact = _after_removal(changes, removed, "user", ["deactivate"])
+    patched, patch_dec = patch_users(users, upd)
+    patched_full = users.drop("first_name", "last_name", "phone", "is_active", "updated_at").join(patched, "id")
+    deactivated, deact_dec = deactivate_users(patched_full, deact)
+    created = create_users(users, changes)
+    new_rows = new_user_rows(created, start_id)
+    out_users = (deactivated.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
+                 .select(*users.columns).unionByName(new_rows, allowMissingColumns=True))
+    decisions = (_decisions(created, "create").unionByName(_decisions(patch_dec, "update"))
+                 .unionByName(_decisions(deact_dec, "deactivate"))
+                 .unionByName(_decisions(dropped_upd)).unionByName(_decisions(dropped_deact))
+                 .unionByName(_decisions(purge_dec.drop("orders_removed", "items_removed"), "delete")))
+    return decisions, out_users, new_orders, new_items
+
+
+def apply_category_feed(categories: DataFrame, products: DataFrame, changes: DataFrame, start_id: int):
+    """Creates, updates and guarded deletes of categories.  Returns (new
+    categories, decisions)."""
+    _, del_dec = delete_categories(categories, products, changes)
+    removed = del_dec.where("accepted").select("target_id", "change_id")
+    live, dropped = _after_removal(changes, removed, "category", ["update"])
+    patched, patch_dec = patch_categories(categories, live)
+    created = create_categories(categories, changes)
+    out = (patched.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
+           .unionByName(new_category_rows(created, start_id)))
+    decisions = (_decisions(created, "create").unionByName(_decisions(patch_dec, "update"))
+                 .unionByName(_decisions(dropped)).unionByName(_decisions(del_dec, "delete")))
+    return out, decisions

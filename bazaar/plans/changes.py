@@ -193,3 +193,42 @@ def patch_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     _rejects(decided, t.entity_changes, out + "/rejected")
     _write(new, out + "/categories")
     return new.select("id", "name", "slug", "parent_id", "sort_order", "is_active", "image_url")
+
+
+def apply_product_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product feed in one job; writes the new products and the rejects."""
+    t = Tables(spark, tables_dir)
+    products, ch = t.products, t.entity_changes
+    new, decisions = C.apply_product_feed(products, t.order_items, ch, IDS.max_id(products))
+    decisions = _materialise(spark, decisions)
+    out = new_output_dir(spark, "apply_product_changes")
+    _rejects(decisions, ch, out + "/rejected")
+    _write(new, out + "/products")
+    return decisions
+
+
+def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user feed in one job; writes users, shop_orders and order_items
+    side by side in one new folder."""
+    t = Tables(spark, tables_dir)
+    users, ch = t.users, t.entity_changes
+    decisions, new_users, new_orders, new_items = C.apply_user_feed(
+        users, t.shop_orders, t.order_items, ch, IDS.max_id(users))
+    decisions = _materialise(spark, decisions)
+    out = new_output_dir(spark, "apply_user_changes")
+    _rejects(decisions, ch, out + "/rejected")
+    _write(new_users, out + "/users")
+    _write(new_orders, out + "/shop_orders")
+    _write(new_items, out + "/order_items")
+    return decisions
+
+
+def apply_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    cats, ch = t.categories, t.entity_changes
+    new, decisions = C.apply_category_feed(cats, t.products, ch, IDS.max_id(cats))
+    decisions = _materialise(spark, decisions)
+    out = new_output_dir(spark, "apply_category_changes")
+    _rejects(decisions, ch, out + "/rejected")
+    _write(new, out + "/categories")
+    return decisions

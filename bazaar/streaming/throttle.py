@@ -1,28 +1,36 @@
 """The attempt throttle on a stream of attempts.
 
-Per address the state holds the settled part of the key's history (the
-current window start and how many attempts it allowed) and the attempts not
-yet behind the watermark.  Each micro-batch re-decides a touched key's
-pending attempts in (time, id) order from the settled state, emits the
-decisions with a revision number, and settles what the watermark has
-passed (later rows that old are dropped, so settled decisions are final).
-An attempt's latest revision is its decision; it equals the batch rule over
-the decided attempts whatever the micro-batch boundaries.  A key whose
-window has expired and has nothing pending is evicted by an event-time
-timeout.
+State is kept per address: the settled part of its history (current window
+start and attempts allowed in it) and the attempts not yet behind the
+watermark.  Addresses are grouped into a fixed number of hash buckets and
+the stateful function runs per bucket, so one Python call walks the new
+attempts of many addresses at once (vectorized, window by window) instead of
+one call per address.
+
+Each micro-batch re-decides an address's pending attempts in (time, id)
+order from its settled state, emits the decisions with a revision number,
+and settles what the watermark has passed (later rows that old are
+dropped, so settled decisions are final).  An attempt's latest revision is
+its decision, equal to the batch rule over the decided attempts whatever
+the micro-batch boundaries.  An address whose window has expired and that
+has nothing pending is evicted; an event-time timeout revisits a bucket
+when its earliest window expires.
+
+The bucket count is part of the checkpointed state: keep it fixed for the
+life of a checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # The state functions run in Python workers, which need not have this
@@ -30,81 +38,110 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MINUTE_US = 60_000_000
+DEFAULT_BUCKETS = 256
 
-STATE_SCHEMA = "w long, used long, rev long, pending_ids array<long>, pending_us array<long>"
+STATE_SCHEMA = ("rev long, keys array<string>, w array<long>, used array<long>, "
+                "p_key array<string>, p_id array<long>, p_us array<long>")
 OUTPUT_SCHEMA = "attempt_id long, window_start_us long, allowed boolean, retry_minutes int, revision long"
 
 
-def _decide(ids, us, w, used, limit, window_us):
-    order = np.lexsort((ids, us))
-    ids, us = ids[order], us[order]
-    n = len(ids)
+def walk(keys: np.ndarray, t: np.ndarray, init: dict, limit: int, window_us: int):
+    """Decide rows sorted by (key, time, id), each key starting from its
+    settled (window start, used) in ``init``.  Returns window starts,
+    positions in window, and the state after every row."""
+    n = len(t)
     starts = np.empty(n, dtype=np.int64)
-    allowed = np.empty(n, dtype=bool)
-    retry = np.full(n, np.nan)
-    states = []
-    for i in range(n):
-        if w is None or us[i] - w > window_us:
-            w, used = int(us[i]), 0
-        starts[i] = w
-        if used < limit:
-            used += 1
-            allowed[i] = True
-        else:
-            allowed[i] = False
-            retry[i] = -(-(window_us - (us[i] - w)) // MINUTE_US)
-        states.append((w, used))
-    return ids, us, starts, allowed, retry, states
+    pos = np.empty(n, dtype=np.int64)
+    new_key = np.ones(n, dtype=bool)
+    new_key[1:] = keys[1:] != keys[:-1]
+    ends = np.append(np.flatnonzero(new_key[1:]) + 1, n)
+    g, i = 0, 0
+    w, used = 0, 0
+    while i < n:
+        while ends[g] <= i:
+            g += 1
+        end = ends[g]
+        if new_key[i]:
+            w, used = init.get(keys[i], (None, 0))
+        if w is None or t[i] - w > window_us:
+            w, used = int(t[i]), 0
+        j = i + int(np.searchsorted(t[i:end], w + window_us, side="right"))
+        starts[i:j] = w
+        pos[i:j] = used + np.arange(1, j - i + 1)
+        used += j - i
+        i = j
+    return starts, pos
 
 
 def throttle_function(limit: int, window: dt.timedelta):
     window_us = int(window.total_seconds() * 1_000_000)
 
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        w, used, rev, p_ids, p_us = (None, 0, 0, [], [])
+    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        wm_ms = state.getCurrentWatermarkMs()
+        wm_us = wm_ms * 1000
+        rev, settled = 0, {}
+        p_key, p_id, p_us = [], [], []
         if state.exists:
             s = state.get
-            w, used, rev = (None if s[0] is None or s[0] < 0 else int(s[0])), int(s[1]), int(s[2])
-            p_ids, p_us = list(s[3] or []), list(s[4] or [])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut and not p_ids:
-            state.remove()
-            return
-        new = [b for b in batches if len(b)]
-        ids = np.array(p_ids, dtype=np.int64)
+            rev = int(s[0])
+            settled = {k: (int(w), int(u)) for k, w, u in zip(s[1], s[2], s[3])}
+            p_key, p_id, p_us = list(s[4]), list(s[5]), list(s[6])
+        frames = [b for b in batches if len(b)]
+        keys = np.array(p_key, dtype=object)
+        ids = np.array(p_id, dtype=np.int64)
         us = np.array(p_us, dtype=np.int64)
-        if new:
-            nb = pd.concat(new)
+        if frames:
+            nb = pd.concat(frames) if len(frames) > 1 else frames[0]
             n_us = nb["us"].to_numpy(dtype=np.int64)
-            keep = n_us >= watermark_us  # rows the watermark has passed are dropped
+            keep = n_us >= wm_us  # rows the watermark has passed are dropped
+            keys = np.concatenate([keys, nb["key"].to_numpy(dtype=object)[keep]])
             ids = np.concatenate([ids, nb["attempt_id"].to_numpy(dtype=np.int64)[keep]])
             us = np.concatenate([us, n_us[keep]])
-        if len(ids) == 0:
-            if w is not None:
-                state.update((w, used, rev, [], []))
-                state.setTimeoutTimestamp(max((w + window_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-            return
-        ids, us, starts, allowed, retry, states = _decide(ids, us, w, used, limit, window_us)
-        rev += 1
-        settled = us < watermark_us
-        k = int(settled.sum())  # settled rows form a prefix of the (time, id) order
-        if k:
-            w, used = states[k - 1]
-        state.update((-1 if w is None else w, used, rev, ids[k:].tolist(), us[k:].tolist()))
-        horizon = max(int(us.max()), (w or 0) + window_us) // 1000 + 1
-        state.setTimeoutTimestamp(max(horizon, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"attempt_id": ids, "window_start_us": starts, "allowed": allowed,
-                            "retry_minutes": pd.array(retry, dtype="Int32"),
-                            "revision": np.full(len(ids), rev, dtype=np.int64)})
+        out = None
+        if len(ids):
+            order = np.lexsort((ids, us, keys.astype(str)))
+            keys, ids, us = keys[order], ids[order], us[order]
+            starts, pos = walk(keys, us, settled, limit, window_us)
+            allowed = pos <= limit
+            retry = np.where(allowed, np.nan, -((us - starts - window_us) // MINUTE_US))
+            rev += 1
+            out = pd.DataFrame({"attempt_id": ids, "window_start_us": starts, "allowed": allowed,
+                                "retry_minutes": pd.array(retry, dtype="Int32"),
+                                "revision": np.full(len(ids), rev, dtype=np.int64)})
+            # settle rows behind the watermark: the state after each key's last settled row
+            done = us < wm_us
+            if done.any():
+                d_idx = np.flatnonzero(done)
+                last = {}
+                for i in d_idx:
+                    last[keys[i]] = i
+                for k, i in last.items():
+                    settled[k] = (int(starts[i]), int(min(pos[i], limit)))
+            keys, ids, us = keys[~done], ids[~done], us[~done]
+        pending = set(keys.tolist())
+        # evict addresses whose window has expired and that wait for nothing
+        settled = {k: v for k, v in settled.items() if k in pending or v[0] + window_us >= wm_us}
+        if not settled and not len(ids):
+            state.remove()
+        else:
+            state.update((rev, list(settled), [v[0] for v in settled.values()], [v[1] for v in settled.values()],
+                          keys.tolist(), ids.tolist(), us.tolist()))
+            expiries = [v[0] + window_us for k, v in settled.items() if k not in pending]
+            nxt = (min(expiries) // 1000 + 1) if expiries else (int(us.max()) // 1000 + 1 if len(us) else wm_ms + 1)
+            state.setTimeoutTimestamp(max(nxt, wm_ms + 1))
+        if out is not None:
+            yield out
     return fn
 
 
 def throttle_stream(attempts: DataFrame, limit: int, window: dt.timedelta, lateness: str,
-                    key_col: str = "ip") -> DataFrame:
+                    key_col: str = "ip", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming decisions (with revisions) for a stream of attempts."""
     rows = (attempts.withWatermark("attempted_at", lateness)
-            .select(key_col, "attempted_at", "attempt_id", F.unix_micros("attempted_at").alias("us")))
-    return rows.groupBy(key_col).applyInPandasWithState(
+            .select(F.pmod(F.xxhash64(key_col), F.lit(buckets)).alias("bucket"), "attempted_at",
+                    F.col(key_col).cast("string").alias("key"), "attempt_id",
+                    F.unix_micros("attempted_at").alias("us")))
+    return rows.groupBy("bucket").applyInPandasWithState(
         throttle_function(limit, window), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
