@@ -26,7 +26,7 @@ def rows(tables_dir, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("categories", "products", "users", "shop_orders", "order_items", "order_requests",
-              "order_events", "entity_changes", "auth_attempts", "category_assignments"):
+              "order_events", "entity_changes", "auth_attempts", "access_log", "category_assignments"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
@@ -168,8 +168,10 @@ def slugify(name):
 
 
 def millis(ts):
-    return int(round(ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)) if ts.tzinfo is None else \
-        int(round(ts.timestamp() * 1000))
+    """Epoch milliseconds, truncated."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    return (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(milliseconds=1)
 
 
 def gen_sku(ch):
