@@ -40,7 +40,7 @@ def generated_sku(changed_at: str = "changed_at", change_id: str = "change_id")
 def assign_skus(changes: DataFrame) -> DataFrame:
     """SKUs for product creates: the given one, or a generated one when it is
     absent, null, not a string, or blank."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     sku = J.Field(v, "sku").text
     missing = sku.isNull() | (T.trim_white(sku) == "")
     rows = Q.changes_of(changes, "product", ["create"]).where(J.is_object(v))
@@ -51,7 +51,7 @@ def assign_skus(changes: DataFrame) -> DataFrame:
 def assign_slugs(changes: DataFrame) -> DataFrame:
     """Slugs generated from names for category creates and updates that bring
     a string name and no (or an empty) slug."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     name, slug = J.Field(v, "name"), J.Field(v, "slug")
     no_slug = ~slug.present | F.coalesce(slug.text == "", F.lit(False))
     rows = (Q.changes_of(changes, "category", ["create", "update"])
@@ -95,7 +95,7 @@ def decide_unique_creates(rows: DataFrame, key_fn, table: DataFrame, table_col:
 
 
 def _errors_col(rules, **kw) -> Column:
-    return Q.field_errors(F.col("body"), rules, **kw)
+    return Q.field_errors(rules, **kw)
 
 
 # ---------------------------------------------------------------------------
@@ -103,7 +103,7 @@ def _errors_col(rules, **kw) -> Column:
 
 
 def create_products(products: DataFrame, changes: DataFrame) -> DataFrame:
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rows = Q.changes_of(changes, "product", ["create"]).select(
         "change_id", "changed_at", "body", v.alias("_v"),
         (F.size(_errors_col(Q.PRODUCT_RULES)) > 0).alias("_invalid"))
@@ -132,7 +132,7 @@ def new_product_rows(decided: DataFrame, start_id: int) -> DataFrame:
 
 
 def create_users(users: DataFrame, changes: DataFrame) -> DataFrame:
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rows = Q.changes_of(changes, "user", ["create"]).select(
         "change_id", "changed_at", "body", v.alias("_v"),
         (F.size(_errors_col(Q.USER_RULES)) > 0).alias("_invalid"))
@@ -158,7 +158,7 @@ def _lcase(c: Column) -> Column:
 
 
 def create_categories(categories: DataFrame, changes: DataFrame) -> DataFrame:
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rows = Q.changes_of(changes, "category", ["create"]).select(
         "change_id", "changed_at", "body", v.alias("_v"),
         (F.size(_errors_col(Q.CATEGORY_RULES)) > 0).alias("_invalid"))
@@ -195,7 +195,7 @@ def new_category_rows(decided: DataFrame, start_id: int) -> DataFrame:
 def insert_missing(table: DataFrame, changes: DataFrame, entity: str, key: str) -> DataFrame:
     """Idempotent load: candidates whose key is new to the table and not taken
     by an earlier candidate are inserted; the first duplicate wins."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     k = J.Field(v, key).text
     rows = (Q.changes_of(changes, entity, ["create"])
             .select("change_id", "changed_at", "body", v.alias("_v"), k.alias(key))
@@ -208,7 +208,7 @@ def insert_missing(table: DataFrame, changes: DataFrame, entity: str, key: str)
 def append_rows(table: DataFrame, changes: DataFrame, start_id: int) -> DataFrame:
     """Product creates appended as given (no validation), numbered after the
     largest id, with defaults and both timestamps."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rows = (Q.changes_of(changes, "product", ["create"]).where(J.is_object(v))
             .select("change_id", "changed_at", v.alias("_v")))
     rows = number_rows(rows, "change_id", start_id)
@@ -229,7 +229,7 @@ def append_rows(table: DataFrame, changes: DataFrame, start_id: int) -> DataFram
 def load_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Bulk load: failed (bad name or price), skipped (SKU held by an active
     product or an earlier loaded row; blank SKUs never skip) or created."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     name, price, sku = J.Field(v, "name"), J.Field(v, "price"), J.Field(v, "sku").text
     name_ok = name.is_string & (F.char_length(name.text).between(1, 255))
     price_ok = price.is_number & (price.number >= 0)
@@ -261,11 +261,11 @@ def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     """Apply product updates and deactivations in change order.
 
     Returns (new products with decoded tags, decisions)."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rows = Q.changes_of(changes, "product", ["update", "deactivate"]).select(
         "change_id", "changed_at", "action", "target_id", "body", v.alias("_v"),
         F.when(F.col("action") == "update",
-               F.size(Q.field_errors(F.col("body"), Q.PRODUCT_PATCH_RULES, at_least_one=True)) > 0)
+               F.size(Q.field_errors(Q.PRODUCT_PATCH_RULES, at_least_one=True)) > 0)
         .otherwise(F.lit(False)).alias("_invalid"))
     state = products.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"),
                             F.coalesce("is_active", F.lit(False)).alias("_was_active"))
@@ -323,9 +323,9 @@ def patch_users(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     updated_at moves to the last accepted change that altered a value: the
     value before each change comes from a window over (user, field) ordered
     by change id, seeded with the stored value."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
-    keys = J.object_keys(F.col("body"))
+    keys = F.col(Q.BODY_KEYS)
     eff_keys = F.when(admin, keys).otherwise(F.array_remove(keys, "is_active"))
     allowed = F.array(*[F.lit(k) for k in Q.USER_PATCH_RULES])
     bad = [F.when(F.array_contains(eff_keys, k) & Q.broken(J.Field(v, k), r), F.lit(k))
@@ -479,7 +479,7 @@ def assign_categories(products: DataFrame, assignments: DataFrame) -> DataFrame:
 def sku_conflicts(changes: DataFrame, products: DataFrame) -> DataFrame:
     """Create and update requests whose SKU an active product other than the
     target already holds; conflict_id is the smallest such product id."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     sku = J.Field(v, "sku").text
     cands = (Q.changes_of(changes, "product", ["create", "update"])
              .select("change_id", "action", "target_id", sku.alias("sku"))
@@ -490,7 +490,7 @@ def sku_conflicts(changes: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def email_conflicts(changes: DataFrame, users: DataFrame) -> DataFrame:
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     email = J.Field(v, "email").text
     cands = (Q.changes_of(changes, "user", ["create", "update"])
              .select("change_id", "action", "target_id", email.alias("email"))
@@ -559,11 +559,11 @@ def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int
     decision of a change depends only on earlier ones, so the fixed point is
     the sequential answer, reached in as many rounds as the longest chain of
     slug hand-overs (usually two).  Returns (new categories, decisions)."""
-    v = J.parse("body")
+    v = F.col(Q.BODY)
     rules = Q.optional(Q.CATEGORY_RULES)
     rows = Q.changes_of(changes, "category", ["update"]).select(
         "change_id", "changed_at", "target_id", "body", v.alias("_v"),
-        (F.size(Q.field_errors(F.col("body"), rules, at_least_one=True)) > 0).alias("_invalid"))
+        (F.size(Q.field_errors(rules, at_least_one=True)) > 0).alias("_invalid"))
     f_slug, f_name, f_parent = (J.Field(F.col("_v"), k) for k in ("slug", "name", "parent_id"))
     given = f_slug.text
     new_slug = (F.when(f_name.is_string & (given.isNull() | (given == "")), T.slugify(f_name.text))

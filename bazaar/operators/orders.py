@@ -93,16 +93,16 @@ def priceable(v):
 
 
 def price_orders(requests: DataFrame) -> DataFrame:
-    v = J.parse("body")
-    rows = requests.select("request_id", v.alias("_v")).where(priceable(F.col("_v")))
+    rows = requests.select("request_id", J.parse("body").alias("_v")).where(priceable(F.col("_v")))
     cols = pricing_columns(F.col("_v"))
     return rows.select("request_id", *[c.alias(k) for k, c in cols.items()])
 
 
 def snapshot_items(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Requested lines with the product's current name and SKU copied on."""
-    v = J.parse("body")
-    lines = (requests.select("request_id", F.when(J.is_object(v), _lines(v)).alias("_l"))
+    parsed = requests.select("request_id", J.parse("body").alias("_v"))
+    v = F.col("_v")
+    lines = (parsed.select("request_id", F.when(J.is_object(v), _lines(v)).alias("_l"))
              .select("request_id", F.posexplode("_l").alias("line", "l"))
              .select("request_id", F.col("line").cast("int").alias("line"), "l.product_id",
                      F.col("l.quantity").try_cast("int").alias("quantity"),
@@ -116,8 +116,7 @@ def snapshot_items(requests: DataFrame, products: DataFrame) -> DataFrame:
                     F.coalesce("_found", F.lit(False)).alias("product_found")))
 
 
-def _request_invalid(v, user_id):
-    keys = J.object_keys(F.col("body"))
+def _request_invalid(v, keys, user_id):
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ORDER_REQUEST_KEYS]))) > 0
     elems = J.Field(v, "items").elements()
     item_ok = F.forall(elems, lambda e: J.is_object(e)
@@ -147,13 +146,15 @@ def place_orders(requests: DataFrame, users: DataFrame, products: DataFrame) ->
 
     Unknown products are found by exploding lines and anti-joining the
     products (shuffle on product id), then folded back per request."""
-    v = J.parse("body")
+    parsed = requests.select("request_id", "actor_id", "actor_role", J.parse("body").alias("_v"),
+                             J.object_keys(F.col("body")).alias("_keys"))
+    v = F.col("_v")
     staff_choice = F.col("actor_role").isNotNull() & (F.col("actor_role") != "customer")
     body_user = J.Field(v, "user_id").long()
     user_id = F.when(staff_choice, body_user).otherwise(F.col("actor_id"))
-    base = requests.select("request_id", "body", v.alias("_v"), F.when(J.is_object(v), user_id).alias("user_id"))
-    base = base.withColumn("_malformed", ~J.is_object(F.col("_v")))
-    base = base.withColumn("_invalid", ~F.col("_malformed") & _request_invalid(F.col("_v"), F.col("user_id")))
+    base = parsed.select("request_id", "_v", "_keys", F.when(J.is_object(v), user_id).alias("user_id"))
+    base = base.withColumn("_malformed", ~J.is_object(v))
+    base = base.withColumn("_invalid", ~F.col("_malformed") & _request_invalid(v, F.col("_keys"), F.col("user_id")))
     ok = base.where(~F.col("_malformed") & ~F.col("_invalid"))
     lines = ok.select("request_id", F.explode(_lines(F.col("_v"))).alias("l")).select(
         "request_id", F.col("l.product_id").alias("product_id"))
@@ -177,8 +178,9 @@ def place_orders(requests: DataFrame, users: DataFrame, products: DataFrame) ->
 def accepted_order_rows(decisions: DataFrame, requests: DataFrame, start_id: int) -> DataFrame:
     """New shop_orders rows for accepted requests: pending, payment pending,
     NGN, numbered after ``start_id`` in request order."""
-    v = J.parse("body")
-    acc = (decisions.where("accepted").join(requests.select("request_id", "received_at", "body"), "request_id"))
+    acc = (decisions.where("accepted")
+           .join(requests.select("request_id", "received_at", J.parse("body").alias("_v")), "request_id"))
+    v = F.col("_v")
     acc = number_rows(acc, "request_id", start_id)
     return acc.select(
         "id", "user_id", order_number("received_at", "request_id").alias("order_number"),

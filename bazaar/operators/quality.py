@@ -173,8 +173,18 @@ def broken(f: J.Field, rule: Rule) -> Column:
             .otherwise(~F.coalesce(_value_ok(f, rule), F.lit(False))))
 
 
-def unknown_keys(body: Column, allowed) -> Column:
-    return F.coalesce(F.array_except(J.object_keys(body), F.array(*[F.lit(k) for k in allowed])),
+BODY = "_v"
+BODY_KEYS = "_keys"
+
+
+def parsed(df: DataFrame, body: str = "body") -> DataFrame:
+    """Parse each request body once: its VARIANT and its top-level keys
+    become columns that every rule then reads."""
+    return df.withColumn(BODY, J.parse(body)).withColumn(BODY_KEYS, J.object_keys(F.col(body)))
+
+
+def unknown_keys(keys: Column, allowed) -> Column:
+    return F.coalesce(F.array_except(keys, F.array(*[F.lit(k) for k in allowed])),
                       F.array().cast("array<string>"))
 
 
@@ -188,10 +198,10 @@ def address_errors(obj: Column, prefix: str) -> Column:
     return F.array_compact(F.array(*flags, extra))
 
 
-def field_errors(body: Column, rules: dict, *, at_least_one: bool = False) -> Column:
-    """Sorted distinct failing fields of a JSON body; ['body'] when it is not an
-    object, ['empty'] when an update body has no key."""
-    v = J.parse(body)
+def field_errors(rules: dict, *, at_least_one: bool = False) -> Column:
+    """Sorted distinct failing fields of a parsed JSON body (see ``parsed``);
+    ['body'] when it is not an object, ['empty'] when an update body has no key."""
+    v, keys = F.col(BODY), F.col(BODY_KEYS)
     flags = []
     for key, rule in rules.items():
         f = J.Field(v, key)
@@ -202,39 +212,40 @@ def field_errors(body: Column, rules: dict, *, at_least_one: bool = False) -> Co
                          .otherwise(address_errors(f.value, key)))
         else:
             flags.append(F.when(broken(f, rule), F.array(F.lit(key))))
-    flags.append(unknown_keys(body, rules))
+    flags.append(unknown_keys(keys, rules))
     errs = F.flatten(F.array(*[F.coalesce(x, F.array().cast("array<string>")) for x in flags]))
     errs = F.array_sort(F.array_distinct(errs))
     if at_least_one:
-        errs = F.when(F.size(J.object_keys(body)) == 0, F.array(F.lit("empty"))).otherwise(errs)
+        errs = F.when(F.size(keys) == 0, F.array(F.lit("empty"))).otherwise(errs)
     return F.when(J.is_object(v), errs).otherwise(F.array(F.lit("body")))
 
 
 def validate(df: DataFrame, id_col: str, rules: dict, *, at_least_one: bool = False,
              extra: list[str] | None = None) -> DataFrame:
-    errs = field_errors(F.col("body"), rules, at_least_one=at_least_one)
-    return (df.select(id_col, *(extra or []), errs.alias("errors"))
+    errs = field_errors(rules, at_least_one=at_least_one)
+    return (parsed(df).select(id_col, *(extra or []), errs.alias("errors"))
             .select(id_col, *(extra or []), (F.size("errors") == 0).alias("valid"), "errors"))
 
 
 def changes_of(changes: DataFrame, entity: str, actions) -> DataFrame:
-    return changes.where((F.col("entity") == entity) & F.col("action").isin(*actions))
+    """The changes of one entity and some actions, bodies parsed once."""
+    return parsed(changes.where((F.col("entity") == entity) & F.col("action").isin(*actions)))
 
 
 PATCH_RULES = {"product": optional(PRODUCT_RULES), "category": optional(CATEGORY_RULES),
                "user": USER_PATCH_RULES}
 
 
-def patch_errors(entity_col: Column, body: Column) -> Column:
+def patch_errors(entity_col: Column) -> Column:
     out = F.array(F.lit("body"))
     for entity, rules in PATCH_RULES.items():
-        out = F.when(entity_col == entity, field_errors(body, rules, at_least_one=True)).otherwise(out)
+        out = F.when(entity_col == entity, field_errors(rules, at_least_one=True)).otherwise(out)
     return out
 
 
 def validate_patches(changes: DataFrame) -> DataFrame:
-    rows = changes.where(F.col("action") == "update")
-    errs = patch_errors(F.col("entity"), F.col("body"))
+    rows = parsed(changes.where(F.col("action") == "update"))
+    errs = patch_errors(F.col("entity"))
     return rows.select("change_id", "entity", errs.alias("errors")).select(
         "change_id", "entity", (F.size("errors") == 0).alias("valid"), "errors")
 

@@ -17,13 +17,15 @@ ADDRESS_TYPE = "struct<" + ",".join(f"{f}:string" for f in ADDRESS_FIELDS) + ">"
 def ingest_order_requests(requests: DataFrame) -> DataFrame:
     """Typed top-level values of each order request body; malformed bodies
     (not a JSON object) keep their text in ``corrupt_body``."""
-    v = J.parse("body")
+    parsed = requests.select("request_id", "body", J.parse("body").alias("_v"),
+                             J.object_keys(F.col("body")).alias("_keys"))
+    v = F.col("_v")
     ok = J.is_object(v)
 
     def f(k):
         return J.Field(v, k)
     items = f("items")
-    keys = J.object_keys(F.col("body"))
+    keys = F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ORDER_REQUEST_KEYS]))) > 0
     cols = {
         "user_id": f("user_id").long(),
@@ -34,7 +36,7 @@ def ingest_order_requests(requests: DataFrame) -> DataFrame:
         "shipping_amount": f("shipping_amount").decimal(10, 2),
         "has_unknown_keys": unknown,
     }
-    return requests.select(
+    return parsed.select(
         "request_id", ok.alias("parsed"),
         *[F.when(ok, c).alias(k) for k, c in cols.items()],
         F.when(~ok, F.col("body")).alias("corrupt_body"))
