@@ -237,7 +237,7 @@ def load_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     blank = sku.isNull() | (T.trim_white(sku) == "")
     rows = Q.changes_of(changes, "product", ["create"]).select(
         "change_id", failed.alias("_failed"), F.when(~blank, sku).alias("_sku"))
-    active = products.where(F.coalesce("is_active", F.lit(False)))
+    active = products.where(F.col("is_active") == F.lit(True))
     held = _existing_keys(active, "sku", T.key_text)
     rows = rows.withColumn("_claim", T.key_text(F.col("_sku"))).join(held, "_claim", "left")
     free = rows.where(~F.col("_failed") & F.col("_held").isNull() & F.col("_claim").isNotNull())
@@ -374,7 +374,7 @@ def deactivate_products(products: DataFrame, changes: DataFrame) -> tuple[DataFr
     """Soft deletes in change order; an inactive or unknown product is not found,
     so only the first request per active product succeeds."""
     rows = Q.changes_of(changes, "product", ["deactivate"]).select("change_id", "changed_at", "target_id")
-    live = products.where(F.coalesce("is_active", F.lit(False))).select(F.col("id").alias("target_id"))
+    live = products.where(F.col("is_active") == F.lit(True)).select(F.col("id").alias("target_id"))
     firsts = rows.join(live, "target_id", "left_semi").groupBy("target_id").agg(
         F.min("change_id").alias("_first"), F.min_by("changed_at", "change_id").alias("_at"))
     decided = rows.join(firsts, "target_id", "left").withColumn(
@@ -484,7 +484,7 @@ def sku_conflicts(changes: DataFrame, products: DataFrame) -> DataFrame:
     cands = (Q.changes_of(changes, "product", ["create", "update"])
              .select("change_id", "action", "target_id", sku.alias("sku"))
              .where(F.coalesce(F.col("sku") != "", F.lit(False))))
-    held = (products.where(F.coalesce("is_active", F.lit(False)) & F.col("sku").isNotNull())
+    held = (products.where((F.col("is_active") == F.lit(True)) & F.col("sku").isNotNull())
             .select(T.key_text("sku").alias("_k"), F.col("id").alias("_pid")))
     return _conflicts(cands, held, "sku")
 

@@ -37,7 +37,7 @@ def _cut(df: DataFrame) -> DataFrame:
 def category_tree(categories: DataFrame) -> DataFrame:
     """Active categories reachable from active roots through active parents,
     with depth, root-to-node path and pre-order position."""
-    nodes = categories.where(F.coalesce("is_active", F.lit(False))).select("id", "parent_id", "sort_order")
+    nodes = categories.where(F.col("is_active") == F.lit(True)).select("id", "parent_id", "sort_order")
     level = _cut(nodes.where(F.col("parent_id").isNull()).select(
         "id", F.lit(0).alias("depth"), F.array("id").alias("path"), F.array(_sort_key()).alias("sort_path")))
     levels = [level]

@@ -47,28 +47,43 @@ def _fk(name: str, child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     return _one(name, missing, F.count(F.lit(1)))
 
 
+def _row_checks(df: DataFrame, checks: dict) -> DataFrame:
+    """Several per-row constraints of one table counted in one scan, one
+    output row per constraint."""
+    agg = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, cond in enumerate(checks.values())])
+    rows = [F.struct(F.lit(name).alias("constraint_name"), F.col(f"_c{i}").cast("bigint").alias("violations"))
+            for i, name in enumerate(checks)]
+    return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def audit_constraints(categories, products, users, orders, items) -> DataFrame:
-    """Violations per constraint of the store schema, zero included."""
+    """Violations per constraint of the store schema, zero included.
+
+    Checks, enumerations and widths of a table share one scan; each unique
+    key is one grouped count; each foreign key one anti join."""
     def outside(c, values):
-        return F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values))
+        return F.col(c).isNotNull() & ~F.col(c).isin(*values)
 
     def wider(c, n):
-        return F.count_if(F.char_length(F.col(c)) > n)
+        return F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
     parts = [
         _duplicates("unique:products.sku", products, "sku"),
         _duplicates("unique:users.email", users, "email"),
         _duplicates("unique:categories.slug", categories, "slug"),
         _duplicates("unique:shop_orders.order_number", orders, "order_number"),
-        _one("check:products.price", products, F.count_if(F.col("price") < 0)),
-        _one("check:products.stock_quantity", products, F.count_if(F.col("stock_quantity") < 0)),
-        _one("enum:users.role", users, outside("role", ROLES)),
-        _one("enum:shop_orders.status", orders, outside("status", ORDER_STATUSES)),
-        _one("enum:shop_orders.payment_status", orders, outside("payment_status", PAYMENT_STATUSES)),
-        _one("width:products.name", products, wider("name", 255)),
-        _one("width:products.sku", products, wider("sku", 100)),
-        _one("width:users.first_name", users, wider("first_name", 100)),
-        _one("width:users.last_name", users, wider("last_name", 100)),
-        _one("width:users.phone", users, wider("phone", 20)),
+        _row_checks(products, {
+            "check:products.price": F.col("price") < 0,
+            "check:products.stock_quantity": F.col("stock_quantity") < 0,
+            "width:products.name": wider("name", 255),
+            "width:products.sku": wider("sku", 100)}),
+        _row_checks(users, {
+            "enum:users.role": outside("role", ROLES),
+            "width:users.first_name": wider("first_name", 100),
+            "width:users.last_name": wider("last_name", 100),
+            "width:users.phone": wider("phone", 20)}),
+        _row_checks(orders, {
+            "enum:shop_orders.status": outside("status", ORDER_STATUSES),
+            "enum:shop_orders.payment_status": outside("payment_status", PAYMENT_STATUSES)}),
         _fk("fk:products.category_id", products, "category_id", categories),
         _fk("fk:categories.parent_id", categories, "parent_id", categories),
         _fk("fk:shop_orders.user_id", orders, "user_id", users),

@@ -41,10 +41,13 @@ def text_search(df: DataFrame, columns: Sequence[str], term: str | None) -> Data
 
 def product_filter(is_active: bool | None = None, min_price=None, max_price=None,
                    tags: Sequence[str] | None = None, search: str | None = None) -> Column:
-    """AND of the given product conditions; absent ones filter nothing."""
+    """AND of the given product conditions; absent ones filter nothing.
+
+    Meant for ``where``: a NULL outcome drops the row, so plain comparisons
+    suffice and reach the Parquet scan as pushed filters."""
     cond = F.lit(True)
     if is_active is not None:
-        cond = cond & F.coalesce(F.col("is_active") == F.lit(is_active), F.lit(False))
+        cond = cond & (F.col("is_active") == F.lit(is_active))
     if min_price is not None:
         cond = cond & (F.col("price") >= F.lit(min_price))
     if max_price is not None:
@@ -79,9 +82,9 @@ def order_filter(status=None, payment_status=None, user_id=None, date_from=None,
 def user_filter(search=None, role=None, is_active=None) -> Column:
     cond = T.any_contains(["first_name", "last_name", "email"], search)
     if role is not None:
-        cond = cond & F.coalesce(F.col("role") == role, F.lit(False))
+        cond = cond & (F.col("role") == F.lit(role))
     if is_active is not None:
-        cond = cond & F.coalesce(F.col("is_active") == F.lit(is_active), F.lit(False))
+        cond = cond & (F.col("is_active") == F.lit(is_active))
     return cond
 
 
@@ -94,7 +97,7 @@ def category_filter(search=None, parent=ANY_PARENT, is_active=None) -> Column:
     children of one id."""
     cond = T.any_contains(["name", "description"], search)
     if is_active is not None:
-        cond = cond & F.coalesce(F.col("is_active") == F.lit(is_active), F.lit(False))
+        cond = cond & (F.col("is_active") == F.lit(is_active))
     if parent == ROOTS:
         cond = cond & F.col("parent_id").isNull()
     elif parent != ANY_PARENT and parent is not None:
@@ -105,11 +108,9 @@ def category_filter(search=None, parent=ANY_PARENT, is_active=None) -> Column:
 def page(df: DataFrame, order: Sequence[Column], page_no: int = 1, limit: int | None = 10) -> DataFrame:
     """One page of the sorted rows with ``position``, 1-based in the whole list.
 
-    ``limit=None`` returns every row (then the sort is a full distributed
-    sort and positions come from a running count per range partition)."""
+    ``limit=None`` returns every row: see ``number_sorted``."""
     if limit is None:
-        w = Window.orderBy(*order)
-        return df.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
+        return number_sorted(df, order)
     if not 1 <= limit <= MAX_PAGE_SIZE:
         raise ValueError(f"limit must lie in 1..{MAX_PAGE_SIZE}")
     if page_no < 1:
@@ -120,6 +121,22 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int = 1, limit: int |
     return rows.select((F.row_number().over(w) + offset).cast("int").alias("position"), *df.columns)
 
 
+def number_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Every row with its 1-based position in the sorted list, without a
+    single-task window: rows are range-partitioned and sorted, each partition
+    counts its rows, and a running sum over those few counts gives each
+    partition's offset."""
+    from bazaar.session import shared_dir
+    shared_dir(df.sparkSession)
+    # range boundaries come from sampling: materialise once so counts and rows agree
+    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
+    w = Window.partitionBy("_part").orderBy(*order)
+    numbered = ranged.withColumn("_k", F.row_number().over(w)).join(offsets, "_part")
+    return numbered.select((F.col("_off") + F.col("_k")).cast("int").alias("position"), *df.columns)
+
+
 def page_info(df: DataFrame, page_no: int, limit: int) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("total"))
     pages = F.ceil(F.col("total") / F.lit(limit)).cast("bigint")
@@ -132,7 +149,7 @@ def lookup_by_id(df: DataFrame, ids: Iterable[int], *, hide_inactive: bool = Fal
     """Rows for a set of ids (an IN list pushed to the scan)."""
     out = df.where(F.col("id").isin(sorted(set(ids))))
     if hide_inactive:
-        out = out.where(F.coalesce(F.col("is_active"), F.lit(False)))
+        out = out.where(F.col("is_active") == F.lit(True))
     return out
 
 

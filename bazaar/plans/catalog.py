@@ -98,3 +98,39 @@ WITH l AS (SELECT order_id, count(*) AS n,
 SELECT o.id, coalesce(l.n, 0)::INT AS item_count, coalesce(l.items, []) AS items
 FROM shop_orders o LEFT JOIN l ON l.order_id = o.id
 """
+
+AUDIT_CONSTRAINTS_SQL = """
+WITH dup AS (
+  SELECT 'unique:products.sku' AS c, coalesce(sum(n - 1), 0) AS v FROM
+    (SELECT count(*) AS n FROM products WHERE sku IS NOT NULL GROUP BY strip_accents(lower(rtrim(sku))))
+  UNION ALL SELECT 'unique:users.email', coalesce(sum(n - 1), 0) FROM
+    (SELECT count(*) AS n FROM users WHERE email IS NOT NULL GROUP BY strip_accents(lower(rtrim(email))))
+  UNION ALL SELECT 'unique:categories.slug', coalesce(sum(n - 1), 0) FROM
+    (SELECT count(*) AS n FROM categories WHERE slug IS NOT NULL GROUP BY strip_accents(lower(rtrim(slug))))
+  UNION ALL SELECT 'unique:shop_orders.order_number', coalesce(sum(n - 1), 0) FROM
+    (SELECT count(*) AS n FROM shop_orders WHERE order_number IS NOT NULL
+     GROUP BY strip_accents(lower(rtrim(order_number))))
+  UNION ALL SELECT 'check:products.price', count(*) FILTER (WHERE price < 0) FROM products
+  UNION ALL SELECT 'check:products.stock_quantity', count(*) FILTER (WHERE stock_quantity < 0) FROM products
+  UNION ALL SELECT 'enum:users.role', count(*) FILTER (WHERE role NOT IN ('customer', 'admin', 'manager')) FROM users
+  UNION ALL SELECT 'enum:shop_orders.status', count(*) FILTER (WHERE status NOT IN
+    ('pending', 'confirmed', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded')) FROM shop_orders
+  UNION ALL SELECT 'enum:shop_orders.payment_status', count(*) FILTER (WHERE payment_status NOT IN
+    ('pending', 'paid', 'failed', 'refunded', 'partially_refunded')) FROM shop_orders
+  UNION ALL SELECT 'width:products.name', count(*) FILTER (WHERE length(name) > 255) FROM products
+  UNION ALL SELECT 'width:products.sku', count(*) FILTER (WHERE length(sku) > 100) FROM products
+  UNION ALL SELECT 'width:users.first_name', count(*) FILTER (WHERE length(first_name) > 100) FROM users
+  UNION ALL SELECT 'width:users.last_name', count(*) FILTER (WHERE length(last_name) > 100) FROM users
+  UNION ALL SELECT 'width:users.phone', count(*) FILTER (WHERE length(phone) > 20) FROM users
+  UNION ALL SELECT 'fk:products.category_id', count(*) FROM products
+    WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM categories)
+  UNION ALL SELECT 'fk:categories.parent_id', count(*) FROM categories
+    WHERE parent_id IS NOT NULL AND parent_id NOT IN (SELECT id FROM categories)
+  UNION ALL SELECT 'fk:shop_orders.user_id', count(*) FROM shop_orders
+    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users)
+  UNION ALL SELECT 'fk:order_items.order_id', count(*) FROM order_items
+    WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders)
+  UNION ALL SELECT 'fk:order_items.product_id', count(*) FROM order_items
+    WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products))
+SELECT c AS constraint_name, v::BIGINT AS violations FROM dup
+"""

@@ -9,6 +9,7 @@ CASES = [
     ("missing_references", P.missing_references, P.MISSING_REFERENCES_SQL),
     ("orders_with_customer", P.orders_with_customer, P.ORDERS_WITH_CUSTOMER_SQL),
     ("orders_with_items", P.orders_with_items, P.ORDERS_WITH_ITEMS_SQL),
+    ("audit_constraints", P.audit_constraints, P.AUDIT_CONSTRAINTS_SQL),
 ]
 
 

@@ -95,3 +95,13 @@ def test_pages_concatenate_to_sorted_list(spark):
     expected = sorted(range(1, 53), key=lambda i: (-(i % 7), i))
     assert [i for _, i in pages] == expected
     assert [pos for pos, _ in pages] == list(range(1, 53))
+
+
+def test_unlimited_listing_numbers_every_row(spark):
+    from pyspark.sql import functions as F
+    from bazaar.operators.search import page
+    df = spark.createDataFrame([(i, (i * 37) % 11) for i in range(1, 500)], "id bigint, v int").repartition(7)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = [(r.position, r.id) for r in page(df, order, 1, None).collect()]
+    expected = sorted(range(1, 500), key=lambda i: (-((i * 37) % 11), i))
+    assert sorted(got) == list(enumerate(expected, start=1))
