@@ -621,9 +621,8 @@ def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a small intermediate result in the shared folder."""
-    from bazaar.session import shared_dir
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from bazaar.session import materialise
+    return materialise(df, "slug_round")
 
 
 # ---------------------------------------------------------------------------

@@ -29,7 +29,8 @@ def _sort_key():
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one level so the next level's plan starts from it."""
+    """Checkpoint one level (a small frontier) to the shared folder so the
+    next level's plan starts from it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -78,7 +79,7 @@ def category_breadcrumbs(categories: DataFrame) -> DataFrame:
         stepped = walking.join(links.withColumn("_found", F.lit(True)), "cur", "left")
         broken = stepped.where(F.col("_found").isNull()).select(
             "id", "trail", F.lit(False).alias("has_cycle"), F.lit(True).alias("broken"))
-        done.append(_cut(finished_root.unionByName(looped).unionByName(broken)))
+        done.append(finished_root.unionByName(looped).unionByName(broken))
         state = _cut(stepped.where(F.col("_found")).select(
             "id", F.concat(F.array("cur"), F.col("trail")).alias("trail"), F.col("next_parent").alias("cur")))
         if state.isEmpty():

@@ -126,10 +126,9 @@ def number_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     single-task window: rows are range-partitioned and sorted, each partition
     counts its rows, and a running sum over those few counts gives each
     partition's offset."""
-    from bazaar.session import shared_dir
-    shared_dir(df.sparkSession)
+    from bazaar.session import materialise
     # range boundaries come from sampling: materialise once so counts and rows agree
-    ranged = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = materialise(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "sorted_listing")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_off"))
     w = Window.partitionBy("_part").orderBy(*order)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import auth as AU
 from bazaar.operators import events as EV
-from bazaar.session import new_output_dir
+from bazaar.session import materialise, new_output_dir
 from bazaar.sources.tables import Tables
 
 # Attempt limits per address and kind, within 15 minutes.
@@ -19,8 +19,7 @@ THROTTLE_WINDOW = dt.timedelta(minutes=15)
 
 
 def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    new_output_dir(spark, "probe")
-    return df.checkpoint(eager=True)
+    return materialise(df, "auth_stage")
 
 
 def _events_job(spark, tables_dir, kinds, name, columns):
@@ -71,7 +70,7 @@ def process_auth_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     users snapshot with last logins from successful allowed attempts."""
     t = Tables(spark, tables_dir)
     attempts = t.auth_attempts
-    decisions = AU.throttle(attempts, ["ip", "kind"], attempt_limits(), THROTTLE_WINDOW)
+    decisions = _checkpointed(spark, AU.throttle(attempts, ["ip", "kind"], attempt_limits(), THROTTLE_WINDOW))
     allowed_logins = (attempts.join(decisions.where("allowed").select("attempt_id"), "attempt_id", "left_semi")
                       .where(F.col("kind") == "login"))
     outcomes = _checkpointed(spark, AU.login_outcomes(allowed_logins, t.users)

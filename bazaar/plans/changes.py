@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import changes as C
 from bazaar.operators import ids as IDS
-from bazaar.session import new_output_dir
+from bazaar.session import materialise, new_output_dir
 from bazaar.sources.tables import Tables
 
 
@@ -27,9 +27,9 @@ def _rejects(decided: DataFrame, changes: DataFrame, path: str) -> None:
 
 
 def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage before a result is both written and returned."""
-    new_output_dir(spark, "probe")  # makes sure the shared folder is configured
-    return df.checkpoint(eager=True)
+    """Compute a result once, in the shared folder, before it is both written
+    and returned."""
+    return materialise(df, "change_stage")
 
 
 def create_products(spark: SparkSession, tables_dir: str) -> DataFrame:

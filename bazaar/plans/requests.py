@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import ids as IDS
 from bazaar.operators import orders as O
 from bazaar.operators import quality as Q
-from bazaar.session import new_output_dir
+from bazaar.session import materialise, new_output_dir
 from bazaar.sources import jsonio as JS
 from bazaar.sources.tables import Tables, scan_report
 
@@ -92,12 +92,12 @@ def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     req, orders, items, products = t.order_requests, t.shop_orders, t.order_items, t.products
     decisions = O.place_orders(req, t.users, products)
-    decisions = decisions.checkpoint(eager=True) if _has_checkpoint(spark) else decisions
+    decisions = materialise(decisions, "order_decisions")
     out = new_output_dir(spark, "place_orders")
     rejects = (decisions.where(~F.col("accepted")).select("request_id", "reason")
                .join(req, "request_id"))
     JS.write_quarantine(rejects, out + "/rejected_requests")
-    new_orders = O.accepted_order_rows(decisions, req, IDS.max_id(orders))
+    new_orders = materialise(O.accepted_order_rows(decisions, req, IDS.max_id(orders)), "new_orders")
     lines = (O.snapshot_items(req.join(new_orders.select("request_id"), "request_id", "left_semi"), products)
              .join(new_orders.select("request_id", F.col("id").alias("order_id"), "created_at"), "request_id"))
     lines = lines.withColumn("_seq", F.col("order_id") * 100000 + F.col("line"))
@@ -108,8 +108,3 @@ def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders.unionByName(new_orders.drop("request_id")).write.parquet(out + "/shop_orders")
     items.unionByName(new_items).write.parquet(out + "/order_items")
     return decisions
-
-
-def _has_checkpoint(spark: SparkSession) -> bool:
-    from bazaar.session import shared_dir
-    return bool(shared_dir(spark))

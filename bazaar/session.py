@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,3 +47,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the
     shared folder; the writer that uses it creates it."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the whole plan) and computes the result once, in one job."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
