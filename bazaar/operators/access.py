@@ -152,3 +152,34 @@ def public_products(products: DataFrame) -> DataFrame:
         F.coalesce("sku", F.lit("")).alias("sku"),
         F.coalesce("stock_quantity", F.lit(0)).cast("int").alias("stock_quantity"),
         "is_active", "created_at", "updated_at")
+
+
+# Documented defaults of the published order and category views.
+ORDER_DEFAULTS = {"status": "pending", "payment_status": "pending", "currency": "NGN", "notes": "",
+                  "payment_method": ""}
+CATEGORY_DEFAULTS = {"description": "", "image_url": "", "meta_title": "", "meta_description": ""}
+
+
+def public_orders(orders: DataFrame) -> DataFrame:
+    """Orders as published: decoded addresses, defaults for missing values;
+    the payment reference is not published."""
+    from bazaar.sources.jsonio import address
+    return orders.select(
+        "id", "user_id", "order_number",
+        *[F.coalesce(c, F.lit(v)).alias(c) for c, v in ORDER_DEFAULTS.items() if c in ("status", "payment_status")],
+        "total_amount", "subtotal", "tax_amount", "shipping_amount", "discount_amount",
+        F.coalesce("currency", F.lit(ORDER_DEFAULTS["currency"])).alias("currency"),
+        F.coalesce("payment_method", F.lit("")).alias("payment_method"),
+        address("shipping_address").alias("shipping_address"),
+        address("billing_address").alias("billing_address"),
+        F.coalesce("notes", F.lit("")).alias("notes"),
+        "shipped_at", "delivered_at", "created_at", "updated_at")
+
+
+def public_categories(categories: DataFrame) -> DataFrame:
+    """Categories as published: empty text for missing text, sort order 0."""
+    return categories.select(
+        "id", "name", F.coalesce("description", F.lit("")).alias("description"), "slug", "parent_id",
+        "is_active", F.coalesce("sort_order", F.lit(0)).cast("int").alias("sort_order"),
+        *[F.coalesce(c, F.lit(v)).alias(c) for c, v in CATEGORY_DEFAULTS.items() if c != "description"],
+        "created_at", "updated_at")

@@ -173,3 +173,28 @@ def nested_children(categories: DataFrame, fields: Sequence[str] = ("id",)) -> D
     else:
         kids = F.transform("_kids", lambda k: F.struct(*[k[f"f_{f}"].alias(f) for f in fields]))
     return grouped.select("id", kids.alias("children"))
+
+
+# Sort keys each listing accepts, and its default key and direction.
+SORT_KEYS = {
+    "products": (("id", "name", "price", "created_at"), "id", "asc"),
+    "orders": (("created_at", "id", "order_number", "total_amount"), "created_at", "desc"),
+    "users": (("created_at", "id", "first_name", "last_name", "email"), "created_at", "desc"),
+    "categories": (("sort_order", "id", "name", "created_at", "updated_at"), "sort_order", "asc"),
+}
+TEXT_SORT_KEYS = ("name", "first_name", "last_name", "email", "order_number")
+
+
+def sort_order(listing: str, sort_by: str | None = None, direction: str | None = None) -> list[Column]:
+    """Typed sort arguments of a listing: a listed key (text compared without
+    case or accents), a direction, and id ascending to break ties."""
+    keys, default_key, default_dir = SORT_KEYS[listing]
+    key = sort_by or default_key
+    if key not in keys:
+        raise ValueError(f"{listing} can be sorted by {', '.join(keys)}")
+    d = (direction or default_dir).lower()
+    if d not in ("asc", "desc"):
+        raise ValueError("direction must be asc or desc")
+    col = T.search_text(key) if key in TEXT_SORT_KEYS else F.col(key)
+    first = col.asc_nulls_first() if d == "asc" else col.desc_nulls_last()
+    return [first] if key == "id" else [first, F.col("id").asc()]

@@ -96,3 +96,45 @@ def read_json_lines(spark: SparkSession, path: str, id_field: str = "id") -> Dat
 def read_json_typed(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read exported records back with the table schema."""
     return spark.read.schema(schema).option("timestampFormat", JSON_WRITE_OPTIONS["timestampFormat"]).json(path)
+
+
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_json_records(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
+    """Read JSON-lines files against a fixed schema (no inference).
+
+    Returns (typed rows, malformed lines with the first field if readable).  Lines that do not parse or do not
+    fit the schema keep their original text in the second result, so they can
+    be set aside instead of failing the job or turning into silent nulls."""
+    from pyspark.sql.types import StringType, StructField, StructType
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
+    raw = (spark.read.schema(with_corrupt)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+           .option("timestampFormat", JSON_WRITE_OPTIONS["timestampFormat"]).json(path))
+    good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    # a scan may not read the corrupt-record column alone: the first field (as
+    # far as it could be read) comes along, which also helps to trace the line
+    first = schema.fields[0].name
+    bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"), first)
+    return good, bad
+
+
+def encode_for_storage(df: DataFrame, name: str) -> DataFrame:
+    """Rows in the stored layout of table ``name``: decoded lists and address
+    structs turned back into compact JSON text, other columns as they are,
+    in the stored column order (credential columns are never written)."""
+    from bazaar.sources.tables import CREDENTIAL_COLUMNS, schema_of
+    cols = []
+    for field in schema_of(name).fields:
+        if field.name in CREDENTIAL_COLUMNS:
+            continue
+        if field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        dtype = df.schema[field.name].dataType.simpleString()
+        if field.name in ("tags", "shipping_address", "billing_address") and dtype != "string":
+            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+        else:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -105,3 +105,23 @@ def test_unlimited_listing_numbers_every_row(spark):
     got = [(r.position, r.id) for r in page(df, order, 1, None).collect()]
     expected = sorted(range(1, 500), key=lambda i: (-((i * 37) % 11), i))
     assert sorted(got) == list(enumerate(expected, start=1))
+
+
+def test_sort_arguments_are_checked(spark):
+    from bazaar.operators.search import sort_order
+    assert len(sort_order("products")) == 1
+    assert len(sort_order("orders", "total_amount", "asc")) == 2
+    with pytest.raises(ValueError):
+        sort_order("users", "password")
+    with pytest.raises(ValueError):
+        sort_order("products", "price", "sideways")
+
+
+def test_public_order_and_category_views(spark, sf001):
+    from bazaar.operators.access import public_categories, public_orders
+    from bazaar.sources.tables import read_table
+    o = public_orders(read_table(spark, sf001, "shop_orders"))
+    assert "payment_reference" not in o.columns
+    assert o.where("status IS NULL OR currency IS NULL OR notes IS NULL").count() == 0
+    c = public_categories(read_table(spark, sf001, "categories"))
+    assert c.where("sort_order IS NULL OR image_url IS NULL").count() == 0

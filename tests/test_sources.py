@@ -112,8 +112,35 @@ def test_evolving_product_layouts(spark, sf001, tmp_path):
     p = read_table(spark, sf001, "products")
     p.where(F.col("id") % 2 == 1).drop("category_id").write.parquet(str(tmp_path / "old"))
     p.where(F.col("id") % 2 == 0).write.parquet(str(tmp_path / "new"))
+    from bazaar.sources.tables import schema_matches
     both = read_products_any_layout(spark, [str(tmp_path / "old"), str(tmp_path / "new")])
-    assert both.schema == schema_of("products")
+    assert schema_matches(schema_of("products"), both.schema)
     got = {r.id: (r.category_id, r.name, r.price) for r in both.collect()}
     exp = {r.id: (None if r.id % 2 == 1 else r.category_id, r.name, r.price) for r in p.collect()}
     assert got == exp
+
+
+def test_json_records_keep_bad_lines_aside(spark, sf001, tmp_path):
+    path = tmp_path / "orders.json"
+    orders = read_table(spark, sf001, "shop_orders")
+    JS.export_json(orders, str(path / "good"))
+    # a made-up truncated line and a line of the wrong shape, added for the test
+    (path / "bad").mkdir()
+    (path / "bad" / "part-bad.json").write_text('{"id": 1, "user_id": \n{"id": "x", "total_amount": "lots"}\n')
+    good, bad = JS.read_json_records(spark, str(path / "*"), schema_of("shop_orders"))
+    assert good.count() == orders.count()
+    assert bad.count() == 2
+    back = {r.id: r for r in good.collect()}
+    for o in orders.limit(200).collect():
+        assert back[o.id] == o
+
+
+def test_encode_for_storage_round_trip(spark, sf001):
+    from bazaar.operators.access import public_products
+    products = read_table(spark, sf001, "products")
+    from bazaar.sources.tables import schema_matches
+    stored = JS.encode_for_storage(public_products(products), "products")
+    assert schema_matches(schema_of("products"), stored.schema)
+    again = {r.id: r.tags for r in JS.decode_tags(stored).collect()}
+    first = {r.id: r.tags for r in JS.decode_tags(products).collect()}
+    assert again == first
