@@ -104,7 +104,7 @@ CORRUPT_COLUMN = "_corrupt_record"
 def read_json_records(spark: SparkSession, path: str, schema) -> tuple[DataFrame, DataFrame]:
     """Read JSON-lines files against a fixed schema (no inference).
 
-    Returns (typed rows, malformed lines with the first field if readable).  Lines that do not parse or do not
+    Returns (typed rows, malformed lines).  Lines that do not parse or do not
     fit the schema keep their original text in the second result, so they can
     be set aside instead of failing the job or turning into silent nulls."""
     from pyspark.sql.types import StringType, StructField, StructType
@@ -112,11 +112,12 @@ def read_json_records(spark: SparkSession, path: str, schema) -> tuple[DataFrame
     raw = (spark.read.schema(with_corrupt)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .option("timestampFormat", JSON_WRITE_OPTIONS["timestampFormat"]).json(path))
-    good = raw.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    # a scan may not read the corrupt-record column alone: the first field (as
-    # far as it could be read) comes along, which also helps to trace the line
-    first = schema.fields[0].name
-    bad = raw.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"), first)
+    # a raw JSON scan may not be queried for the corrupt-record column alone:
+    # parse once into the shared folder, then split
+    from bazaar.session import materialise
+    parsed = materialise(raw, "json_records")
+    good = parsed.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    bad = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line"))
     return good, bad
 
 
