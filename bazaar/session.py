@@ -58,3 +58,31 @@ def materialise(df: DataFrame, job: str = "stage") -> DataFrame:
     path = new_output_dir(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Session settings the jobs are written for.  Adaptive execution re-plans
+# joins from runtime sizes (broadcasting a side only when it is measured to
+# be small), merges small shuffle partitions and splits skewed join
+# partitions - the hot products, buyers and addresses of the shop's data.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder.  Size
+    ``shuffle_partitions`` to the data (about 128-256 MB per partition)."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
