@@ -33,11 +33,13 @@ def json_type(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
+    """A JSON object: a struct cast succeeds only for objects and, unlike the
+    full type name, does not walk the whole value."""
+    return F.try_variant_get(v, "$", "struct<k: variant>").isNotNull()
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def object_keys(text) -> Column:
@@ -54,9 +56,12 @@ class Field:
 
     ``present`` means the key exists (its value may be JSON null)."""
 
-    def __init__(self, obj: Column, key: str):
+    def __init__(self, obj: Column, key: str, parent: str | None = None):
         self.key = key
-        self.value = F.variant_get(obj, path_of(key), "variant")
+        # a nested key is read by one path from the root, without copying
+        # the parent object out first
+        path = path_of(key) if parent is None else path_of(parent) + path_of(key)[1:]
+        self.value = F.variant_get(obj, path, "variant")
         self.type = json_type(self.value)
 
     def get(self, spark_type: str) -> Column:
@@ -127,6 +132,83 @@ class Field:
         return F.when(self.is_array, self.get("array<variant>"))
 
 
+def decoded_elements(elems: Column, keys) -> Column:
+    """Array elements with the type name and text of ``keys`` decoded once
+    per element: array<struct<_object, _keys, <key>: struct<t, s>>>.
+
+    Inside array lambdas Spark does not share repeated subexpressions, so
+    rules over elements should read these parts instead of re-reading the
+    element for every check."""
+    return F.transform(elems, lambda e: F.struct(
+        is_object(e).alias("_object"), object_keys(F.to_json(e)).alias("_keys"),
+        *[F.struct(json_type(F.variant_get(e, path_of(k), "variant")).alias("t"),
+                   F.try_variant_get(e, path_of(k), "string").alias("s")).alias(k) for k in keys]))
+
+
+class Parts:
+    """A decoded element field (see ``decoded_elements``) with the rule
+    readings of ``Field``: number, integer, boolean, text."""
+
+    def __init__(self, part, value: Column | None = None):
+        self.type, self.raw, self.value = part["t"], part["s"], value
+
+    present = Field.present
+    is_null = Field.is_null
+    is_string = Field.is_string
+
+    @property
+    def text(self) -> Column:
+        return F.when(self.is_string, self.raw)
+
+    @property
+    def is_number(self) -> Column:
+        t = self.type
+        native = (t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"))
+        return F.coalesce(native | ((t == "STRING") & self.raw.rlike(NUMERIC_TEXT)), F.lit(False))
+
+    @property
+    def number(self) -> Column:
+        return F.when(self.is_number, F.trim(self.raw).cast("double"))
+
+    @property
+    def is_integer(self) -> Column:
+        n = self.number
+        return F.coalesce(n == F.floor(n), F.lit(False))
+
+    def long(self) -> Column:
+        return F.when(self.is_integer, self.number.try_cast("bigint"))
+
+    def decimal(self, precision: int = 12, scale: int = 2) -> Column:
+        exact = F.trim(self.raw).try_cast("decimal(38,10)")
+        return F.when(self.is_number, F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
+
+    @property
+    def is_boolean(self) -> Column:
+        t = self.type
+        textual = (t == "STRING") & F.lower(F.trim(self.raw)).isin("true", "false")
+        return F.coalesce((t == "BOOLEAN") | textual, F.lit(False))
+
+    @property
+    def boolean(self) -> Column:
+        return F.when(self.is_boolean, F.lower(F.trim(self.raw)) == "true")
+
+    is_object = Field.is_object
+    is_array = Field.is_array
+
+    def elements(self) -> Column:
+        return F.when(self.is_array, F.try_variant_get(self.value, "$", "array<variant>"))
+
+
+def kind(v: Column) -> Column:
+    """Type name without walking composite values: 'OBJECT', 'ARRAY', 'VOID'
+    (JSON null), the scalar type, or NULL when absent."""
+    return (F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(F.is_variant_null(v), F.lit("VOID"))
+            .when(is_object(v), F.lit("OBJECT"))
+            .when(is_array(v), F.lit("ARRAY"))
+            .otherwise(json_type(v)))
+
+
 def string_elements(arr_text) -> Column:
     """String elements of a JSON array text, in order, repeats kept.
 

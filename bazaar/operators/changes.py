@@ -94,19 +94,15 @@ def decide_unique_creates(rows: DataFrame, key_fn, table: DataFrame, table_col:
         .drop("_claim", "_held", "_after", "_first")
 
 
-def _errors_col(rules, **kw) -> Column:
-    return Q.field_errors(rules, **kw)
-
-
 # ---------------------------------------------------------------------------
 # Creates
 
 
 def create_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     v = F.col(Q.BODY)
-    rows = Q.changes_of(changes, "product", ["create"]).select(
+    rows = Q.with_errors(Q.changes_of(changes, "product", ["create"]), Q.PRODUCT_RULES, "_errs").select(
         "change_id", "changed_at", "body", v.alias("_v"),
-        (F.size(_errors_col(Q.PRODUCT_RULES)) > 0).alias("_invalid"))
+        (F.size("_errs") > 0).alias("_invalid"))
     sku = J.Field(F.col("_v"), "sku").text
     final_sku = F.when(J.is_object(F.col("_v")),
                        F.when(sku.isNull() | (T.trim_white(sku) == ""), generated_sku()).otherwise(sku))
@@ -133,9 +129,9 @@ def new_product_rows(decided: DataFrame, start_id: int) -> DataFrame:
 
 def create_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     v = F.col(Q.BODY)
-    rows = Q.changes_of(changes, "user", ["create"]).select(
+    rows = Q.with_errors(Q.changes_of(changes, "user", ["create"]), Q.USER_RULES, "_errs").select(
         "change_id", "changed_at", "body", v.alias("_v"),
-        (F.size(_errors_col(Q.USER_RULES)) > 0).alias("_invalid"))
+        (F.size("_errs") > 0).alias("_invalid"))
     rows = rows.withColumn("_claim_value", J.Field(F.col("_v"), "email").text)
     return decide_unique_creates(rows, T.key_text, users, "email", "email_taken")
 
@@ -159,9 +155,9 @@ def _lcase(c: Column) -> Column:
 
 def create_categories(categories: DataFrame, changes: DataFrame) -> DataFrame:
     v = F.col(Q.BODY)
-    rows = Q.changes_of(changes, "category", ["create"]).select(
+    rows = Q.with_errors(Q.changes_of(changes, "category", ["create"]), Q.CATEGORY_RULES, "_errs").select(
         "change_id", "changed_at", "body", v.alias("_v"),
-        (F.size(_errors_col(Q.CATEGORY_RULES)) > 0).alias("_invalid"))
+        (F.size("_errs") > 0).alias("_invalid"))
     slug, name = J.Field(F.col("_v"), "slug"), J.Field(F.col("_v"), "name")
     given = slug.text
     final = F.when(J.is_object(F.col("_v")),
@@ -262,11 +258,10 @@ def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame,
 
     Returns (new products with decoded tags, decisions)."""
     v = F.col(Q.BODY)
-    rows = Q.changes_of(changes, "product", ["update", "deactivate"]).select(
+    rows = Q.with_errors(Q.changes_of(changes, "product", ["update", "deactivate"]), Q.PRODUCT_PATCH_RULES,
+                         "_errs", at_least_one=True).select(
         "change_id", "changed_at", "action", "target_id", "body", v.alias("_v"),
-        F.when(F.col("action") == "update",
-               F.size(Q.field_errors(Q.PRODUCT_PATCH_RULES, at_least_one=True)) > 0)
-        .otherwise(F.lit(False)).alias("_invalid"))
+        F.when(F.col("action") == "update", F.size("_errs") > 0).otherwise(F.lit(False)).alias("_invalid"))
     state = products.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"),
                             F.coalesce("is_active", F.lit(False)).alias("_was_active"))
     rows = rows.join(state, "target_id", "left")
@@ -561,9 +556,9 @@ def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int
     slug hand-overs (usually two).  Returns (new categories, decisions)."""
     v = F.col(Q.BODY)
     rules = Q.optional(Q.CATEGORY_RULES)
-    rows = Q.changes_of(changes, "category", ["update"]).select(
+    rows = Q.with_errors(Q.changes_of(changes, "category", ["update"]), rules, "_errs", at_least_one=True).select(
         "change_id", "changed_at", "target_id", "body", v.alias("_v"),
-        (F.size(Q.field_errors(rules, at_least_one=True)) > 0).alias("_invalid"))
+        (F.size("_errs") > 0).alias("_invalid"))
     f_slug, f_name, f_parent = (J.Field(F.col("_v"), k) for k in ("slug", "name", "parent_id"))
     given = f_slug.text
     new_slug = (F.when(f_name.is_string & (given.isNull() | (given == "")), T.slugify(f_name.text))

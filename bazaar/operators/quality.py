@@ -149,20 +149,19 @@ def _value_ok(f: J.Field, rule: Rule) -> Column:
         each = F.forall(elems, lambda e: F.coalesce(
             (J.json_type(e) == "STRING") & _text_ok(F.try_variant_get(e, "$", "string"), rule), F.lit(False)))
         return f.is_array & (F.size(elems) <= rule.max_items) & each
-    if k == "address":
-        return f.is_object & ~F.exists(address_errors(f.value, ""), lambda x: F.lit(True))
     if k == "items":
-        elems = f.elements()
-        return f.is_array & (F.size(elems) >= 1) & F.forall(elems, _item_ok)
+        elems = J.decoded_elements(f.elements(), ITEM_RULES)
+        return f.is_array & F.coalesce((F.size(elems) >= 1) & F.forall(elems, _item_ok), F.lit(False))
     raise ValueError(k)
 
 
-def _item_ok(e: Column) -> Column:
-    keys = J.object_keys(F.to_json(e))
-    known = F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(x) for x in ITEM_RULES]))) == 0, F.lit(False))
-    ok = J.is_object(e) & known
+def _item_ok(d: Column) -> Column:
+    """One decoded order line (see ``json.decoded_elements``) meets the line rules."""
+    known = F.coalesce(F.size(F.array_except(d["_keys"], F.array(*[F.lit(x) for x in ITEM_RULES]))) == 0,
+                       F.lit(False))
+    ok = d["_object"] & known
     for key, rule in ITEM_RULES.items():
-        ok = ok & ~broken(J.Field(e, key), rule)
+        ok = ok & ~broken(J.Parts(d[key]), rule)
     return F.coalesce(ok, F.lit(False))
 
 
@@ -188,28 +187,33 @@ def unknown_keys(keys: Column, allowed) -> Column:
                       F.array().cast("array<string>"))
 
 
-def address_errors(obj: Column, prefix: str) -> Column:
-    """Failing address fields as '<prefix>.<field>'; unknown keys as '<prefix>'."""
-    keys = J.object_keys(F.to_json(obj))
-    flags = [F.when(broken(J.Field(obj, k), r), F.lit(f"{prefix}.{k}" if prefix else k))
-             for k, r in ADDRESS_RULES.items()]
+def address_errors(v: Column, key: str, reader=None) -> Column:
+    """Failing fields of the body's address ``key`` as '<key>.<field>'
+    (read by paths from the root); unknown keys as '<key>'."""
+    keys = J.object_keys(F.to_json(F.variant_get(v, J.path_of(key), "variant")))
+    read = reader or (lambda k: J.Field(v, k, parent=key))
+    flags = [F.when(broken(read(k), r), F.lit(f"{key}.{k}")) for k, r in ADDRESS_RULES.items()]
     extra = F.when(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ADDRESS_FIELDS]))) > 0,
-                   F.lit(prefix or "address"))
+                   F.lit(key))
     return F.array_compact(F.array(*flags, extra))
 
 
-def field_errors(rules: dict, *, at_least_one: bool = False) -> Column:
+def field_errors(rules: dict, *, at_least_one: bool = False, decoded: bool = False) -> Column:
     """Sorted distinct failing fields of a parsed JSON body (see ``parsed``);
-    ['body'] when it is not an object, ['empty'] when an update body has no key."""
+    ['body'] when it is not an object, ['empty'] when an update body has no key.
+
+    With ``decoded`` the fields are read from the columns ``decode_fields``
+    added, instead of from the body."""
     v, keys = F.col(BODY), F.col(BODY_KEYS)
     flags = []
     for key, rule in rules.items():
-        f = J.Field(v, key)
+        f = _decoded_field(key) if decoded else J.Field(v, key)
         if rule.kind == "address":
+            reader = (lambda k, a=key: _decoded_field(k, a)) if decoded else None
             flags.append(F.when(~f.present, F.when(F.lit(rule.required), F.array(F.lit(key))))
                          .when(f.is_null, F.when(F.lit(not rule.nullable), F.array(F.lit(key))))
                          .when(~f.is_object, F.array(F.lit(key)))
-                         .otherwise(address_errors(f.value, key)))
+                         .otherwise(address_errors(v, key, reader)))
         else:
             flags.append(F.when(broken(f, rule), F.array(F.lit(key))))
     flags.append(unknown_keys(keys, rules))
@@ -220,11 +224,59 @@ def field_errors(rules: dict, *, at_least_one: bool = False) -> Column:
     return F.when(J.is_object(v), errs).otherwise(F.array(F.lit("body")))
 
 
+def _names(key: str, parent: str | None = None) -> tuple[str, str]:
+    base = key if parent is None else f"{parent}__{key}"
+    return f"_t_{base}", f"_s_{base}"
+
+
+def _decoded_field(key: str, parent: str | None = None) -> J.Parts:
+    t, s = _names(key, parent)
+    path = J.path_of(key) if parent is None else J.path_of(parent) + J.path_of(key)[1:]
+    return J.Parts({"t": F.col(t), "s": F.col(s)}, F.variant_get(F.col(BODY), path, "variant"))
+
+
+def _decode_cols(rule_sets) -> list[Column]:
+    cols, seen = [], set()
+    v = F.col(BODY)
+    for rules in rule_sets:
+        for key, rule in rules.items():
+            todo = [(key, None, rule)]
+            if rule.kind == "address":
+                todo += [(k, key, r) for k, r in ADDRESS_RULES.items()]
+            for k, parent, r in todo:
+                t, s = _names(k, parent)
+                if t in seen:
+                    continue
+                seen.add(t)
+                path = J.path_of(k) if parent is None else J.path_of(parent) + J.path_of(k)[1:]
+                val = F.variant_get(v, path, "variant")
+                composite = r.kind in ("address", "items", "string_list")
+                cols += [(J.kind(val) if composite else J.json_type(val)).alias(t),
+                         F.try_variant_get(val, "$", "string").alias(s)]
+    return cols
+
+
+def decode_fields(df: DataFrame, *rule_sets) -> DataFrame:
+    """Add, for the fields of ``rule_sets``, the JSON type name and text as
+    columns, read once per row; rules checked with ``decoded=True`` then
+    read these columns instead of reading the body again in every check."""
+    return df.select("*", *_decode_cols(rule_sets))
+
+
+def drop_decoded(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_t_") or c.startswith("_s_")])
+
+
+def with_errors(df: DataFrame, rules: dict, out: str = "errors", *, at_least_one: bool = False) -> DataFrame:
+    """``df`` (parsed) with the failing fields of each body in column ``out``."""
+    d = decode_fields(parsed(df), rules)
+    return drop_decoded(d.withColumn(out, field_errors(rules, at_least_one=at_least_one, decoded=True)))
+
+
 def validate(df: DataFrame, id_col: str, rules: dict, *, at_least_one: bool = False,
              extra: list[str] | None = None) -> DataFrame:
-    errs = field_errors(rules, at_least_one=at_least_one)
-    return (parsed(df).select(id_col, *(extra or []), errs.alias("errors"))
-            .select(id_col, *(extra or []), (F.size("errors") == 0).alias("valid"), "errors"))
+    checked = with_errors(df, rules, at_least_one=at_least_one)
+    return checked.select(id_col, *(extra or []), (F.size("errors") == 0).alias("valid"), "errors")
 
 
 def changes_of(changes: DataFrame, entity: str, actions) -> DataFrame:
@@ -237,14 +289,16 @@ PATCH_RULES = {"product": optional(PRODUCT_RULES), "category": optional(CATEGORY
 
 
 def patch_errors(entity_col: Column) -> Column:
+    """Failing fields of update bodies; needs ``decode_fields`` with every
+    entity's patch rules."""
     out = F.array(F.lit("body"))
     for entity, rules in PATCH_RULES.items():
-        out = F.when(entity_col == entity, field_errors(rules, at_least_one=True)).otherwise(out)
+        out = F.when(entity_col == entity, field_errors(rules, at_least_one=True, decoded=True)).otherwise(out)
     return out
 
 
 def validate_patches(changes: DataFrame) -> DataFrame:
-    rows = parsed(changes.where(F.col("action") == "update"))
+    rows = decode_fields(parsed(changes.where(F.col("action") == "update")), *PATCH_RULES.values())
     errs = patch_errors(F.col("entity"))
     return rows.select("change_id", "entity", errs.alias("errors")).select(
         "change_id", "entity", (F.size("errors") == 0).alias("valid"), "errors")

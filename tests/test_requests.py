@@ -1,6 +1,5 @@
 """Order requests, feeds and keyed lookups against plain-Python models."""
 
-import re
 
 import pytest
 

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from bazaar.plans import activity, streams
 from bazaar.sources.tables import read_table
