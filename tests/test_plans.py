@@ -41,7 +41,7 @@ def test_no_python_in_plan(spark, sf001, plan):
 
 
 def formatted(spark, df) -> str:
-    mode = getattr(spark._jvm.org.apache.spark.sql.execution, "FormattedMode$").MODULE$
+    mode = getattr(getattr(spark._jvm.org.apache.spark.sql.execution, "FormattedMode$"), "MODULE$")
     return df._jdf.queryExecution().explainString(mode)
 
 
