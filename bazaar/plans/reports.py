@@ -82,7 +82,7 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_customers(t.users, t.shop_orders, 10)
 
 
-# Reference SQL (DuckDB) for the reports above.  Times are turned into UTC
+# The reports above in SQL (DuckDB), for the tests.  Times are turned into UTC
 # wall-clock values with timezone('UTC', ts) before taking dates.
 
 PRODUCT_STATS_SQL = """

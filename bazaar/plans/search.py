@@ -151,7 +151,7 @@ def search_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *rows.columns)
 
 
-# Reference SQL (DuckDB).  Case- and accent-blind matching is written with
+# The same results in SQL (DuckDB), for the tests.  Case- and accent-blind matching is written with
 # strip_accents(lower(...)).
 
 ORDER_FLAGS_SQL = """

@@ -84,7 +84,7 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def schema_matches(expected: StructType, stored: StructType) -> bool:
-    """Names, order and types equal; nullability is not part of the contract."""
+    """Names, order and types equal; nullability is not compared."""
     return [(f.name, f.dataType) for f in expected.fields] == \
         [(f.name, f.dataType) for f in stored.fields]
 
