@@ -92,3 +92,22 @@ def test_process_auth_attempts_matches_model(spark, sf001):
             else:
                 exp = (True, "success", u[0])
         assert res[aid] == exp, aid
+
+
+def test_throttle_matches_model_on_random_timelines(spark):
+    from hypothesis import given, settings, strategies as st
+
+    minute = 60_000_000
+    base = dt.datetime(2026, 5, 1)
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(st.sampled_from(["10.0.0.1", "10.0.0.2"]),
+                              st.integers(min_value=0, max_value=90 * minute)), min_size=1, max_size=40))
+    def check(events):
+        rows = [(i + 1, ip, base + dt.timedelta(microseconds=us)) for i, (ip, us) in enumerate(events)]
+        df = spark.createDataFrame(rows, "attempt_id long, ip string, attempted_at timestamp")
+        got = {r.attempt_id: (to_us(r.window_start), r.allowed, r.retry_minutes)
+               for r in throttle(df, ["ip"], F.lit(3), dt.timedelta(minutes=15)).collect()}
+        model = sequential_throttle([(a, ip, to_us(ts), "login") for a, ip, ts in rows], lambda k: 3)
+        assert got == model
+    check()
