@@ -205,3 +205,16 @@ def test_lookup_and_listing_helpers(spark, tables):
              or has(f"{u['first_name']} {u['last_name']}")]
     assert len(found) == min(50, len(match))
     assert {r.id for r in found} <= {u["id"] for u in match}
+
+
+def test_loading_users_twice_adds_nothing(spark, tables):
+    from bazaar.operators import changes as CH
+    from bazaar.operators.ids import max_id
+    from bazaar.sources.tables import read_table
+    users = read_table(spark, tables, "users")
+    feed = read_table(spark, tables, "entity_changes")
+    first = CH.insert_missing(users, feed, "user", "email")
+    loaded = users.unionByName(CH.new_user_rows(first, max_id(users)))
+    again = CH.insert_missing(loaded, feed, "user", "email")
+    assert first.where("inserted").count() > 0
+    assert again.where("inserted").count() == 0
