@@ -72,7 +72,15 @@ def test_order_events_stream_equals_batch_across_restart(spark, sf001):
 
 def test_hourly_counts_equal_batch_counts(spark, sf001, attempts_feed):
     out = tempfile.mkdtemp(prefix="hourly-")
-    got = streams.run_attempt_counts_stream(spark, attempts_feed, out, max_files=2)
+    # stop after half the files, then resume from the saved progress with the rest
+    live = tempfile.mkdtemp(prefix="hourly-live-")
+    files = sorted(os.listdir(attempts_feed))
+    for f in files[:3]:
+        os.link(os.path.join(attempts_feed, f), os.path.join(live, f))
+    streams.run_attempt_counts_stream(spark, live, out, max_files=2)
+    for f in files[3:]:
+        os.link(os.path.join(attempts_feed, f), os.path.join(live, f))
+    got = streams.run_attempt_counts_stream(spark, live, out, max_files=2)
     got = {(r.ip, r.window_start): (r.attempts, r.registrations, r.failed_logins) for r in got.collect()}
     # attempts arrive at most two hours late, so with three hours of lateness none is dropped
     exp = {}
