@@ -144,3 +144,29 @@ def test_encode_for_storage_round_trip(spark, sf001):
     again = {r.id: r.tags for r in JS.decode_tags(stored).collect()}
     first = {r.id: r.tags for r in JS.decode_tags(products).collect()}
     assert again == first
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_public_products_and_addresses_match_model(spark, request, folder):
+    from bazaar.plans import search as S
+    d = request.getfixturevalue(folder)
+    got = {r.id: r for r in S.public_view_products(spark, d).collect()}
+    for p in M.rows(d, "SELECT id, tags, description, sku, stock_quantity FROM products"):
+        v = M.parse(p["tags"])
+        tags = [t for t in v if isinstance(t, str)] if isinstance(v, list) else []
+        g = got[p["id"]]
+        assert g.tags == tags
+        assert g.description == (p["description"] or "") and g.sku == (p["sku"] or "")
+        assert g.stock_quantity == (p["stock_quantity"] if p["stock_quantity"] is not None else 0)
+    addr = {r.id: r for r in R.decode_order_addresses(spark, d).collect()}
+    for o in M.rows(d, "SELECT id, shipping_address, billing_address FROM shop_orders"):
+        for col in ("shipping_address", "billing_address"):
+            v = M.parse(o[col])
+            v = v if isinstance(v, dict) else {}
+            got_addr = getattr(addr[o["id"]], col).asDict()
+            for k in JS.ADDRESS_FIELDS:
+                x = v.get(k)
+                exp = None if x is None else (x if isinstance(x, str) else got_addr[k])
+                assert got_addr[k] == exp, (o["id"], col, k)
+        ship = M.parse(o["shipping_address"])
+        assert addr[o["id"]].shipping_keys_ok == (isinstance(ship, dict) and set(ship) == set(JS.ADDRESS_FIELDS))
