@@ -57,3 +57,28 @@ def test_children_in_display_order(spark):
     assert rows[9] == [9]
     assert rows[5] == [6]
     assert rows[2] == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_breadcrumbs_and_children_match_model(spark, request, folder):
+    from tests import models as M
+    d = request.getfixturevalue(folder)
+    cats = {c["id"]: c for c in M.rows(d, "SELECT id, name, slug, parent_id, is_active, sort_order FROM categories")}
+    got = {r.id: (r.trail, r.has_cycle, r.broken) for r in P.category_breadcrumbs(spark, d).collect()}
+    for cid in cats:
+        trail, cur, cycle, broken = [cid], cats[cid]["parent_id"], False, False
+        while cur is not None:
+            if cur in trail:
+                cycle = True
+                break
+            if cur not in cats:
+                broken = True
+                break
+            trail.insert(0, cur)
+            cur = cats[cur]["parent_id"]
+        assert got[cid] == (trail, cycle, broken), cid
+    kids = {r.id: [c.id for c in r.children] for r in P.categories_with_children(spark, d).collect()}
+    for cid in cats:
+        exp = sorted((c for c in cats.values() if c["parent_id"] == cid and c["is_active"]),
+                     key=lambda c: (c["sort_order"] is not None, c["sort_order"] or 0, c["id"]))
+        assert kids[cid] == [c["id"] for c in exp]
