@@ -296,3 +296,32 @@ def test_price_orders(spark, tables):
         g = got[r["request_id"]]
         assert (g["subtotal"], g["tax_amount"], g["total_amount"]) == (sub, tax, sub + tax + ship - disc), r
     assert seen == set(got)
+
+
+def test_slug_hand_over_within_one_batch(spark):
+    import datetime as dt
+    from bazaar.operators.changes import patch_categories
+    from bazaar.sources.tables import schema_of
+    t = dt.datetime(2026, 5, 2)
+    cats = spark.createDataFrame(
+        [(1, "Alpha", None, "x", None, True, 0, None, None, None, t, t),
+         (2, "Beta", None, "y", None, True, 0, None, None, None, t, t),
+         (3, "Gamma", None, "z", None, True, 0, None, None, None, t, t)], schema_of("categories"))
+    changes = spark.createDataFrame([
+        # 3 asks for 'y' while 2 still holds it: refused
+        (10, t, "category", "update", 3, 1, "admin", '{"slug": "y"}'),
+        # 2 moves to 'w', freeing 'y'
+        (11, t, "category", "update", 2, 1, "admin", '{"slug": "w"}'),
+        # 1 takes 'y' after it was freed: accepted, freeing 'x'
+        (12, t, "category", "update", 1, 1, "admin", '{"slug": "y"}'),
+        # 3 takes 'x' after 1 left it: accepted
+        (13, t, "category", "update", 3, 1, "admin", '{"slug": "x"}'),
+        # 2 wants 'y' back, but 1 holds it now: refused
+        (14, t, "category", "update", 2, 1, "admin", '{"slug": "y"}'),
+        # a name without a slug regenerates it
+        (15, t, "category", "update", 2, 1, "admin", '{"name": "New Beta!"}'),
+    ], schema_of("entity_changes"))
+    new, decided = patch_categories(cats, changes)
+    reasons = {r.change_id: r.reason for r in decided.collect()}
+    assert reasons == {10: "slug_taken", 11: None, 12: None, 13: None, 14: "slug_taken", 15: None}
+    assert {r.id: r.slug for r in new.collect()} == {1: "y", 2: "new-beta", 3: "x"}
