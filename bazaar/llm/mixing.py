@@ -147,7 +147,7 @@ def _closer(rows: DataFrame) -> DataFrame:
     mends = (rows.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("of"))).where(may & (off < F.abs("gap")))
              .groupBy("source").agg(F.min_by(F.struct("row", F.signum("gap").cast("int").alias("step")), F.struct(off, "row")).alias("mend"))
              .select(F.col("mend.row").alias("at"), "mend.step"))
-    return rows.join(F.broadcast(mends), F.col("row") == F.col("at"), "left").withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0)))
+    return rows.join(F.broadcast(mends), F.col("row") == F.col("at"), "left").withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0))).drop("at", "step")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
