@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -53,10 +54,16 @@ def materialise(df: DataFrame, job: str = "stage") -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     Cuts the lineage (a lost executor re-reads the files instead of
-    recomputing the whole plan) and computes the result once, in one job."""
+    recomputing the whole plan) and computes the result once, in one job.
+    The job's shuffle files go when it ends, since nothing reads them again."""
     spark = df.sparkSession
     path = new_output_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(path)
 
 
