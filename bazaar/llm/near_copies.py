@@ -7,7 +7,7 @@ pairs without their texts, and only what survives is compared exactly.
 
 One tree over the whole corpus would have to visit most of its leaves.  So
 texts first meet by a part of their shingles: similar sets differ in few
-shingles, and with more parts than that one part must be wholly the same.
+shingles, and with more parts than that some part must be wholly the same.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from bazaar.llm.components import connected_components
 from bazaar.llm.text import mix, shingle_sets
 from bazaar.session import materialise
 
-GROUPS = 32
+GROUP_BITS = 6
+GROUPS = 1 << GROUP_BITS
 LEAF = 32
 CLASS_RATIO = 1.5
 
@@ -55,40 +56,59 @@ class Likeness:
 
 
 def _part_keys(shingles: np.ndarray, like: Likeness, classes: dict[int, list[tuple[int, int]]]) -> np.ndarray:
-    """One key for each part of a set: equal parts of sets in one size class have equal keys."""
+    """Keys of a set's parts: equal parts of sets in one size class have equal keys.
+
+    There are ``spare`` more parts than linked sets need to have one in common,
+    so they have more than ``spare`` in common.  Hence each set may leave out up
+    to ``spare`` of its smallest parts, all of a size or none: empty parts and
+    those with a widespread shingle or two would bring together unlike texts."""
     n = len(shingles)
     if n not in classes:
         classes[n] = like.size_classes(n)
     sums, out = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))]), []
     for k, largest in classes[n]:
-        parts = like.most_different(2 * largest) + 1
-        if parts == 1:  # so small that linked sets are equal
+        differ = like.most_different(2 * largest)
+        if not differ:  # so small that linked sets are equal
             continue
+        spare = (differ + 1) // 3 + 1
+        parts = differ + 1 + spare
         edges = np.searchsorted(shingles, (np.arange(parts) * (2.0 ** 64 / parts)).astype(np.uint64))
         edges = np.append(edges, n)
-        out.append(mix((sums[edges[1:]] - sums[edges[:-1]]) + mix(np.arange(parts, dtype=np.uint64) + np.uint64(k << 32))))
+        held = np.diff(edges)
+        small = np.searchsorted(np.cumsum(np.bincount(held)), spare, "right")  # parts below this size are few enough to leave out
+        keep = np.flatnonzero(held >= small)
+        out.append(mix((sums[edges[keep + 1]] - sums[edges[keep]]) + mix(keep.astype(np.uint64) + np.uint64(k << 32))))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _signatures(docs: DataFrame, words: int, like: Likeness, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, size, set_id, keys, counts) of every row; equal sets have equal ids."""
+def _set_id(shingles: np.ndarray) -> int:
+    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
+
+
+def _point(shingles: np.ndarray) -> bytes:
+    """Counts of the groups, in one byte each unless one is larger."""
+    counts = np.bincount((mix(shingles) >> np.uint64(64 - GROUP_BITS)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def _points(column: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(c, np.uint8 if len(c) == GROUPS else np.uint32) for c in column.to_pylist()]).astype(np.int64)
+
+
+def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, size, set_id, counts) of every row; equal sets have equal ids."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes: dict[int, list[tuple[int, int]]] = {}
         for b in batches:
-            size, ids, keys, counts = [], [], [], []
+            size, ids, counts = [], [], []
             for _, s in shingle_sets(b.column(1), words):
                 size.append(len(s))
-                ids.append(int(mix(np.array([s.sum() + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) if len(s) else None)
-                keys.append(_part_keys(s, like, classes).view(np.int64))
-                counts.append(np.bincount((mix(s) >> np.uint64(59)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes())
-            ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            flat = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(size, pa.int64()), pa.array(ids, pa.int64()), flat, pa.array(counts, pa.binary())],
-                                             ["doc_id", "size", "set_id", "keys", "counts"])
+                ids.append(_set_id(s) if len(s) else None)
+                counts.append(_point(s))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.array(counts, pa.binary())],
+                                             ["doc_id", "size", "set_id", "counts"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        signed, f"doc_id {kind}, size bigint, set_id bigint, keys array<bigint>, counts binary"), "shingles")
+    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_id bigint, counts binary"), "shingles")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -112,8 +132,18 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def _shared_parts(signatures: DataFrame) -> DataFrame:
+def _shared_parts(docs: DataFrame, words: int, like: Likeness, text_col: str) -> DataFrame:
     """(key, set_id) of the parts that more than one set has."""
+    def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes: dict[int, list[tuple[int, int]]] = {}
+        for b in batches:
+            keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for _, s in shingle_sets(b.column(0), words):
+                if len(s):
+                    keys.append(_part_keys(s, like, classes))
+                    ids.append(np.full(len(keys[-1]), _set_id(s)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple[int, int, bool] | None = None  # key, set, whether it was given out
         for b in batches:
@@ -137,8 +167,8 @@ def _shared_parts(signatures: DataFrame) -> DataFrame:
             last = (key[-1], own[-1], bool(keep[-1]))
             yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(own[keep])], ["key", "set_id"])
 
-    parts = signatures.select(F.explode("keys").alias("key"), "set_id")
-    return parts.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(repeated, "key bigint, set_id bigint")
+    parts = docs.select(text_col).mapInArrow(parted, "key bigint, set_id bigint")
+    return materialise(parts.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(repeated, "key bigint, set_id bigint"), "parts")
 
 
 def box_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +211,7 @@ def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFra
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _runs(batches, "key"):
             key, own, label = (b.column(c).to_numpy() for c in ("key", "set_id", "label"))
-            points = np.frombuffer(b"".join(b.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+            points = _points(b.column("counts"))
             edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
             two = edges[:-1][np.diff(edges) == 2]
             like_two = np.minimum(points[two], points[two + 1]).sum(1) >= like.least_shared(points[two].sum(1), points[two + 1].sum(1))
@@ -241,16 +271,20 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     similar partner in every place where they meet, which joins most groups; the
     second compares all texts that may be similar and are still apart."""
     like = Likeness(percent)
-    signatures = _signatures(docs, words, like, id_col, text_col)
+    signatures = _signatures(docs, words, id_col, text_col)
     known = signatures.where("doc_id is not null and set_id is not null")
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     points = known.groupBy("set_id").agg(F.first("counts").alias("counts"))
-    shared = _shared_parts(known)
-    parts = materialise(shared.join(points, "set_id"), "parts")
-    links = _linked(docs, _candidates(parts.withColumn("label", F.col("set_id")), like, True), firsts, words, like, id_col, text_col)
+    parts = _shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col)
+    first_pairs = _candidates(parts.withColumn("label", F.col("set_id")).join(points, "set_id"), like, True)
+    links = _linked(docs, first_pairs, firsts, words, like, id_col, text_col)
+
     groups = connected_components(links)
-    labelled = parts.join(groups, F.col("set_id") == F.col("vertex"), "left").withColumn("label", F.coalesce("root", "set_id")).drop("vertex", "root")
-    more = _linked(docs, _candidates(labelled, like, False), firsts, words, like, id_col, text_col)
+    labelled = materialise(parts.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
+    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+    more_pairs = _candidates(labelled.join(apart, "key", "left_semi").join(points, "set_id"), like, False)
+    # what the first round compared and found too different need not be compared again
+    more = _linked(docs, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), firsts, words, like, id_col, text_col)
     groups = connected_components(links.union(more))
     members = firsts.join(groups, F.col("set_id") == F.col("vertex"), "left").select(
         F.col("set_id").alias("of"), "first_id", F.coalesce("root", "set_id").alias("root"))
