@@ -22,8 +22,13 @@ def _col(c) -> Column:
 
 
 def parse(c) -> Column:
-    """VARIANT of JSON text; NULL when the text is null, empty or unreadable."""
-    return F.try_parse_json(_col(c))
+    """VARIANT of JSON text; NULL when the text is null, empty or unreadable.
+
+    The parser stops after the first value.  Only a text that is one whole
+    value can stand both in a list and in an object."""
+    listed = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")))
+    return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def json_type(v: Column) -> Column:
@@ -51,6 +56,11 @@ def path_of(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
+def _whole(text: Column, number: Column) -> Column:
+    """A whole number from its text, since a double does not hold all digits of a long one."""
+    return F.coalesce(F.trim(text).try_cast("decimal(38,6)").try_cast("bigint"), number.try_cast("bigint"))
+
+
 class Field:
     """One key of a JSON object held as VARIANT.
 
@@ -98,7 +108,7 @@ class Field:
 
     def decimal(self, precision: int = 12, scale: int = 2) -> Column:
         """The value rounded half up to ``scale`` decimals, or NULL."""
-        exact = F.trim(self.get("string")).try_cast("decimal(38,10)")
+        exact = F.trim(self.get("string")).try_cast("decimal(38,20)")
         return F.when(self.is_number, F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
 
     @property
@@ -107,7 +117,7 @@ class Field:
         return F.coalesce(self.is_number & (n == F.floor(n)), F.lit(False))
 
     def long(self) -> Column:
-        return F.when(self.is_integer, self.number.try_cast("bigint"))
+        return F.when(self.is_integer, _whole(self.get("string"), self.number))
 
     @property
     def is_boolean(self) -> Column:
@@ -176,10 +186,10 @@ class Parts:
         return F.coalesce(n == F.floor(n), F.lit(False))
 
     def long(self) -> Column:
-        return F.when(self.is_integer, self.number.try_cast("bigint"))
+        return F.when(self.is_integer, _whole(self.raw, self.number))
 
     def decimal(self, precision: int = 12, scale: int = 2) -> Column:
-        exact = F.trim(self.raw).try_cast("decimal(38,10)")
+        exact = F.trim(self.raw).try_cast("decimal(38,20)")
         return F.when(self.is_number, F.round(exact, scale).try_cast(f"decimal({precision},{scale})"))
 
     @property

@@ -16,6 +16,8 @@ from bazaar.functions import json as J
 from bazaar.functions import text as T
 from bazaar.operators.reports import ORDER_STATUSES, PAYMENT_STATUSES, ROLES
 
+LARGEST_PRICE = 99_999_999.99
+LARGEST_INT = 2_147_483_647
 PAYMENT_METHODS = ("card", "bank_transfer", "cash_on_delivery", "wallet")
 
 
@@ -29,6 +31,7 @@ class Rule:
     pattern: str | None = None
     empty_ok: bool = False     # '' passes the pattern
     minimum: float | None = None
+    maximum: float | None = None   # the largest value that the table's column holds
     values: tuple = ()
     max_items: int | None = None
 
@@ -60,11 +63,11 @@ def optional(rules: dict) -> dict:
 
 PRODUCT_RULES = {
     "name": text(1, 255, required=True),
-    "price": number(0, required=True),
+    "price": number(0, maximum=LARGEST_PRICE, required=True),
     "tags": Rule("string_list", max_items=10, min_len=1, max_len=50),
     "description": text(0, 1000),
     "sku": text(0, 100),
-    "stock_quantity": integer(0),
+    "stock_quantity": integer(0, maximum=LARGEST_INT),
     "is_active": boolean(),
 }
 PRODUCT_PATCH_RULES = optional(PRODUCT_RULES)
@@ -86,7 +89,7 @@ CATEGORY_RULES = {
     "description": text(0, 1000),
     "slug": text(0, 255, pattern=T.SLUG_PATTERN, empty_ok=True),
     "parent_id": integer(1, nullable=True),
-    "sort_order": integer(0),
+    "sort_order": integer(0, maximum=LARGEST_INT),
     "image_url": text(pattern=T.URI_PATTERN, empty_ok=True),
     "meta_title": text(0, 255),
     "meta_description": text(0, 500),
@@ -131,15 +134,20 @@ def _text_ok(s: Column, rule: Rule) -> Column:
     return ok
 
 
+def _in_range(value: Column, rule: Rule) -> Column:
+    low = value >= rule.minimum if rule.minimum is not None else F.lit(True)
+    return low & (value <= rule.maximum) if rule.maximum is not None else low
+
+
 def _value_ok(f: J.Field, rule: Rule) -> Column:
     """True when a present, non-null value satisfies the rule."""
     k = rule.kind
     if k == "text":
         return f.is_string & _text_ok(f.text, rule)
     if k == "number":
-        return f.is_number & ((f.number >= rule.minimum) if rule.minimum is not None else F.lit(True))
+        return f.is_number & _in_range(f.number, rule)
     if k == "integer":
-        return f.is_integer & ((f.number >= rule.minimum) if rule.minimum is not None else F.lit(True))
+        return f.is_integer & _in_range(f.number, rule)
     if k == "boolean":
         return f.is_boolean
     if k == "enum":

@@ -12,7 +12,11 @@ SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """All store times are UTC instants; dates and months are taken in UTC."""
+    """All store times are UTC instants; dates and months are taken in UTC.
+
+    Also lets a JSON object repeat a key, the last value counting, as request
+    bodies may."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
