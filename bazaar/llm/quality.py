@@ -8,6 +8,7 @@ bad.  Vectors and layer are trained together by stochastic gradient descent.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +58,8 @@ class SubwordClassifier:
     def __init__(self, texts: np.ndarray, labels: np.ndarray, epochs: int = 20, rate: float = 0.5, batch: int = 32):
         rng = np.random.default_rng(0)
         # frequent buckets would drown the others: a vector's scale is learned from its bucket's spread
-        self.scale = 1 / (texts.std(0) + 1e-4)
+        spread = np.einsum("ij,ij->j", texts, texts) / len(texts) - texts.mean(0) ** 2
+        self.scale = 1 / (np.sqrt(np.maximum(spread, 0)) + np.float32(1e-4))
         texts *= self.scale / np.sqrt(WIDTH)
         vectors = rng.normal(0, 1 / np.sqrt(WIDTH), (WIDTH, DIMENSIONS)).astype(np.float32)
         layer, bias = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
@@ -93,15 +95,18 @@ def fit(texts: DataFrame) -> SubwordClassifier | None:
     """Fit on (text, label 0 or 1); None unless both labels occur."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [row.tobytes() for _, _, data, offsets in text_slices(b.column(0)) for row in histograms(data, offsets).astype(np.float16)]
+            rows = [zlib.compress(row.tobytes(), 1) for _, _, data, offsets in text_slices(b.column(0)) for row in histograms(data, offsets).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), b.column(1)], ["shares", "label"])
 
     rows = texts.withColumn("label", F.col("label").cast("int")).mapInArrow(counted, "shares binary, label int").collect()
-    rows.sort(key=lambda r: (bytes(r[0]), r[1]))
+    rows.sort(key=lambda r: (zlib.crc32(r[0]), r[1]))
     labels = np.array([r[1] for r in rows], int)
     if len(set(labels.tolist())) < 2:
         return None
-    return SubwordClassifier(np.frombuffer(b"".join(r[0] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32), labels)
+    shares = np.empty((len(rows), WIDTH), np.float32)
+    for k, r in enumerate(rows):  # one at a time: the driver holds the sample only once
+        shares[k] = np.frombuffer(zlib.decompress(r[0]), np.float16)
+    return SubwordClassifier(shares, labels)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
