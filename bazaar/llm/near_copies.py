@@ -26,6 +26,7 @@ from bazaar.session import materialise
 
 GROUP_BITS = 6
 GROUPS = 1 << GROUP_BITS
+FINE_BITS = 9
 LEAF = 32
 CLASS_RATIO = 1.5
 
@@ -85,30 +86,45 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def _point(shingles: np.ndarray) -> bytes:
-    """Counts of the groups, in one byte each unless one is larger."""
-    counts = np.bincount((mix(shingles) >> np.uint64(64 - GROUP_BITS)).astype(np.int64), minlength=GROUPS)
-    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+def _point(shingles: np.ndarray) -> tuple[bytes, bytes]:
+    """Counts of the groups, in one byte each unless one is larger; and one bit for each of eight finer groups, whether its count is odd."""
+    fine = np.bincount((mix(shingles) >> np.uint64(64 - FINE_BITS)).astype(np.int64), minlength=1 << FINE_BITS)
+    counts = fine.reshape(GROUPS, -1).sum(1)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes(), np.packbits(fine & 1).tobytes()
 
 
 def _points(column: pa.Array) -> np.ndarray:
     return np.stack([np.frombuffer(c, np.uint8 if len(c) == GROUPS else np.uint32) for c in column.to_pylist()]).astype(np.int64)
 
 
+def _odd_counts(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def most_shared(points: np.ndarray, odd: np.ndarray, i, j) -> np.ndarray:
+    """Shingles that sets ``i`` and ``j`` can share at most.
+
+    They share no more than the sum of the smaller counts, and wherever one
+    count is odd and the other even, a shingle is in one of them only."""
+    differ = np.bitwise_count(odd[i] ^ odd[j]).sum(-1, dtype=np.int64)
+    return np.minimum(np.minimum(points[i], points[j]).sum(-1), (points[i].sum(-1) + points[j].sum(-1) - differ) // 2)
+
+
 def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, size, set_id, counts) of every row; equal sets have equal ids."""
+    """(doc_id, size, set_id, counts, odd) of every row; equal sets have equal ids."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            size, ids, counts = [], [], []
+            size, ids, points = [], [], []
             for _, s in shingle_sets(b.column(1), words):
                 size.append(len(s))
                 ids.append(_set_id(s) if len(s) else None)
-                counts.append(_point(s))
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(size, pa.int64()), pa.array(ids, pa.int64()), pa.array(counts, pa.binary())],
-                                             ["doc_id", "size", "set_id", "counts"])
+                points.append(_point(s))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(size, pa.int64()), pa.array(ids, pa.int64()),
+                                              *(pa.array([p[k] for p in points], pa.binary()) for k in (0, 1))],
+                                             ["doc_id", "size", "set_id", "counts", "odd"])
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_id bigint, counts binary"), "shingles")
+    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_id bigint, counts binary, odd binary"), "shingles")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -177,13 +193,13 @@ def box_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.maximum.reduceat(points[order], np.arange(0, len(points), LEAF), axis=0)
 
 
-def similar_points(points: np.ndarray, group: np.ndarray, like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
+def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of points of different groups that may be similar: all of them, or for each point its most similar only.
 
     The overlap of two texts is at most the sum of the smaller coordinates; for
     a whole leaf, its upper corner stands in for each of its points."""
     order, corner = box_tree(points)
-    points, group = points[order], group[order]
+    points, odd, group = points[order], odd[order], group[order]
     size = points.sum(1)
     left, right = [], []
     for i in range(len(points) - 1):
@@ -196,7 +212,7 @@ def similar_points(points: np.ndarray, group: np.ndarray, like: Likeness, neares
         others = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         others = others[(others > i) & (others < len(points))]
         others = others[group[others] != group[i]]
-        spare = np.minimum(points[i], points[others]).sum(1) - like.least_shared(size[i], size[others])
+        spare = most_shared(points, odd, i, others) - like.least_shared(size[i], size[others])
         others = others[spare >= 0]
         if nearest_only and len(others):
             others = others[[int(np.argmax(spare[spare >= 0]))]]
@@ -207,19 +223,19 @@ def similar_points(points: np.ndarray, group: np.ndarray, like: Likeness, neares
 
 
 def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFrame:
-    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, counts) that may be linked."""
+    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, counts, odd) that may be linked."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _runs(batches, "key"):
             key, own, label = (b.column(c).to_numpy() for c in ("key", "set_id", "label"))
-            points = _points(b.column("counts"))
+            points, odd = _points(b.column("counts")), _odd_counts(b.column("odd"))
             edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
             two = edges[:-1][np.diff(edges) == 2]
-            like_two = np.minimum(points[two], points[two + 1]).sum(1) >= like.least_shared(points[two].sum(1), points[two + 1].sum(1))
+            like_two = most_shared(points, odd, two, two + 1) >= like.least_shared(points[two].sum(1), points[two + 1].sum(1))
             two = two[like_two & (label[two] != label[two + 1])]
             a, c = [own[two]], [own[two + 1]]
             for s, e in zip(edges[:-1], edges[1:]):
                 if e - s > 2 and (label[s:e] != label[s]).any():
-                    i, j = similar_points(points[s:e], label[s:e], like, nearest_only)
+                    i, j = similar_points(points[s:e], odd[s:e], label[s:e], like, nearest_only)
                     a.append(own[s + i])
                     c.append(own[s + j])
             a, c = np.concatenate(a), np.concatenate(c)
@@ -274,7 +290,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     signatures = _signatures(docs, words, id_col, text_col)
     known = signatures.where("doc_id is not null and set_id is not null")
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    points = known.groupBy("set_id").agg(F.first("counts").alias("counts"))
+    points = known.groupBy("set_id").agg(F.first("counts").alias("counts"), F.first("odd").alias("odd"))
     parts = _shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col)
     first_pairs = _candidates(parts.withColumn("label", F.col("set_id")).join(points, "set_id"), like, True)
     links = _linked(docs, first_pairs, firsts, words, like, id_col, text_col)
