@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import json as J
@@ -160,20 +160,17 @@ ORDER_DEFAULTS = {"status": "pending", "payment_status": "pending", "currency":
 CATEGORY_DEFAULTS = {"description": "", "image_url": "", "meta_title": "", "meta_description": ""}
 
 
+def order_defaults() -> dict[str, Column]:
+    """Order columns with their defaults in place of null and empty text."""
+    return {c: F.when(F.coalesce(c, F.lit("")) == "", F.lit(v)).otherwise(F.col(c)) for c, v in ORDER_DEFAULTS.items()}
+
+
 def public_orders(orders: DataFrame) -> DataFrame:
     """Orders as published: decoded addresses, defaults for missing values;
     the payment reference is not published."""
     from bazaar.sources.jsonio import address
-    return orders.select(
-        "id", "user_id", "order_number",
-        *[F.coalesce(c, F.lit(v)).alias(c) for c, v in ORDER_DEFAULTS.items() if c in ("status", "payment_status")],
-        "total_amount", "subtotal", "tax_amount", "shipping_amount", "discount_amount",
-        F.coalesce("currency", F.lit(ORDER_DEFAULTS["currency"])).alias("currency"),
-        F.coalesce("payment_method", F.lit("")).alias("payment_method"),
-        address("shipping_address").alias("shipping_address"),
-        address("billing_address").alias("billing_address"),
-        F.coalesce("notes", F.lit("")).alias("notes"),
-        "shipped_at", "delivered_at", "created_at", "updated_at")
+    new = order_defaults() | {c: address(c) for c in ("shipping_address", "billing_address")}
+    return orders.select(*[new.get(c, F.col(c)).alias(c) for c in orders.columns if c != "payment_reference"])
 
 
 def public_categories(categories: DataFrame) -> DataFrame:

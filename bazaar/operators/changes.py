@@ -64,34 +64,43 @@ def _first_claims(candidates: DataFrame, key: Column) -> DataFrame:
     return candidates.groupBy(key.alias("_claim")).agg(F.min("change_id").alias("_first"))
 
 
-def _existing_keys(table: DataFrame, col: str, key_fn) -> DataFrame:
-    return table.where(F.col(col).isNotNull()).select(key_fn(F.col(col)).alias("_claim")).distinct() \
-        .withColumn("_held", F.lit(True))
+NEVER = (1 << 63) - 1
 
 
-def decide_unique_creates(rows: DataFrame, key_fn, table: DataFrame, table_col: str,
-                          taken_reason: str, later_reject: Column | None = None) -> DataFrame:
+def _existing_keys(table: DataFrame, col: str, key_fn, removed: DataFrame | None = None) -> DataFrame:
+    """Keys of the table's rows, each with the change that frees it: the last
+    one in ``removed`` (target_id, change_id) to remove a row with that key."""
+    rows = table.where(F.col(col).isNotNull()).withColumn("_until", F.lit(NEVER))
+    if removed is not None:
+        ends = removed.select(F.col("target_id").alias("id"), F.col("change_id").alias("_removed_at"))
+        rows = rows.join(ends, "id", "left").withColumn("_until", F.coalesce("_removed_at", "_until"))
+    return rows.groupBy(key_fn(F.col(col)).alias("_claim")).agg(F.max("_until").alias("_held_until"))
+
+
+def decide_unique_creates(rows: DataFrame, key_fn, table: DataFrame, table_col: str, taken_reason: str,
+                          later_reject: Column | None = None, removed: DataFrame | None = None) -> DataFrame:
     """Decide create requests that claim a unique key.
 
     ``rows`` carries change_id, ``_claim_value`` and ``_invalid``.  A valid
     row whose key a table row holds is ``taken_reason``; otherwise the first
     accepted row per key wins and later rows with that key are also
     ``taken_reason``.  ``later_reject`` (a column on ``rows``) is a reason
-    checked after the key, e.g. a missing parent."""
+    checked after the key, e.g. a missing parent.  Table rows in ``removed``
+    (target_id, change_id) hold their key only until that change."""
     rows = rows.withColumn("_claim", key_fn(F.col("_claim_value")))
-    held = _existing_keys(table, table_col, key_fn)
-    rows = rows.join(held, "_claim", "left")
+    rows = rows.join(_existing_keys(table, table_col, key_fn, removed), "_claim", "left")
+    rows = rows.withColumn("_held", F.coalesce(F.col("_held_until") > F.col("change_id"), F.lit(False)))
     after = later_reject if later_reject is not None else F.lit(None).cast("string")
     rows = rows.withColumn("_after", after)
-    free = rows.where(~F.col("_invalid") & F.col("_held").isNull() & F.col("_after").isNull())
+    free = rows.where(~F.col("_invalid") & ~F.col("_held") & F.col("_after").isNull())
     firsts = _first_claims(free, F.col("_claim"))
     rows = rows.join(firsts, "_claim", "left")
     reason = (F.when(F.col("_invalid"), F.lit("invalid"))
-              .when(F.col("_held").isNotNull(), F.lit(taken_reason))
+              .when(F.col("_held"), F.lit(taken_reason))
               .when(F.col("_first").isNotNull() & (F.col("_first") < F.col("change_id")), F.lit(taken_reason))
               .when(F.col("_after").isNotNull(), F.col("_after")))
     return rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()) \
-        .drop("_claim", "_held", "_after", "_first")
+        .drop("_claim", "_held", "_held_until", "_after", "_first")
 
 
 # ---------------------------------------------------------------------------
@@ -127,13 +136,14 @@ def new_product_rows(decided: DataFrame, start_id: int) -> DataFrame:
         F.col("changed_at").alias("created_at"), F.col("changed_at").alias("updated_at"))
 
 
-def create_users(users: DataFrame, changes: DataFrame) -> DataFrame:
+def create_users(users: DataFrame, changes: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """Decide registrations; users in ``removed`` free their address at that change."""
     v = F.col(Q.BODY)
     rows = Q.with_errors(Q.changes_of(changes, "user", ["create"]), Q.USER_RULES, "_errs").select(
         "change_id", "changed_at", "body", v.alias("_v"),
         (F.size("_errs") > 0).alias("_invalid"))
     rows = rows.withColumn("_claim_value", J.Field(F.col("_v"), "email").text)
-    return decide_unique_creates(rows, T.key_text, users, "email", "email_taken")
+    return decide_unique_creates(rows, T.key_text, users, "email", "email_taken", removed=removed)
 
 
 def new_user_rows(decided: DataFrame, start_id: int) -> DataFrame:
@@ -236,10 +246,10 @@ def load_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     active = products.where(F.col("is_active") == F.lit(True))
     held = _existing_keys(active, "sku", T.key_text)
     rows = rows.withColumn("_claim", T.key_text(F.col("_sku"))).join(held, "_claim", "left")
-    free = rows.where(~F.col("_failed") & F.col("_held").isNull() & F.col("_claim").isNotNull())
+    free = rows.where(~F.col("_failed") & F.col("_held_until").isNull() & F.col("_claim").isNotNull())
     rows = rows.join(_first_claims(free, F.col("_claim")), "_claim", "left")
     skipped = ~F.col("_failed") & F.col("_claim").isNotNull() & (
-        F.col("_held").isNotNull() | (F.col("_first") < F.col("change_id")))
+        F.col("_held_until").isNotNull() | (F.col("_first") < F.col("change_id")))
     outcome = F.when(F.col("_failed"), "failed").when(skipped, "skipped").otherwise("created")
     return rows.select("change_id", outcome.alias("outcome"))
 
@@ -312,14 +322,17 @@ def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     return out, decided.select("change_id", "target_id", "action", "accepted", "reason")
 
 
-def patch_users(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def patch_users(users: DataFrame, changes: DataFrame, actions=("update",)) -> tuple[DataFrame, DataFrame]:
     """Apply profile updates in change order; ``is_active`` only from admins.
 
-    updated_at moves to the last accepted change that altered a value: the
+    updated_at moves to the last accepted update that altered a value: the
     value before each change comes from a window over (user, field) ordered
-    by change id, seeded with the stored value."""
+    by change id, seeded with the stored value.  With "deactivate" among
+    ``actions`` soft deletes take their turn too; they leave updated_at.
+    Returns (the whole new users table, decisions)."""
     v = F.col(Q.BODY)
     admin = F.coalesce(F.col("actor_role") == "admin", F.lit(False))
+    off = F.col("action") == "deactivate"
     keys = F.col(Q.BODY_KEYS)
     eff_keys = F.when(admin, keys).otherwise(F.array_remove(keys, "is_active"))
     allowed = F.array(*[F.lit(k) for k in Q.USER_PATCH_RULES])
@@ -327,20 +340,23 @@ def patch_users(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
            for k, r in Q.USER_PATCH_RULES.items()]
     problems = F.concat(F.array_compact(F.array(*bad)), F.coalesce(F.array_except(eff_keys, allowed), empty_strings()))
     invalid = ~J.is_object(v) | F.coalesce(F.size(eff_keys) == 0, F.lit(True)) | (F.size(problems) > 0)
-    rows = Q.changes_of(changes, "user", ["update"]).select(
-        "change_id", "changed_at", "target_id", v.alias("_v"), eff_keys.alias("_keys"), invalid.alias("_invalid"))
+    rows = Q.changes_of(changes, "user", list(actions)).select(
+        "change_id", "changed_at", "action", "target_id", v.alias("_v"),
+        F.when(off, F.array(F.lit("is_active"))).otherwise(eff_keys).alias("_keys"),
+        (~off & invalid).alias("_invalid"))
     known = users.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
     rows = rows.join(known, "target_id", "left")
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown")).when(F.col("_invalid"), F.lit("invalid"))
+    reason = (F.when(F.col("_known").isNull(), F.when(off, F.lit("not_found")).otherwise(F.lit("unknown")))
+              .when(F.col("_invalid"), F.lit("invalid")))
     decided = rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     fields = ["first_name", "last_name", "phone", "is_active"]
 
     def value_text(k):
         f = J.Field(F.col("_v"), k)
-        return f.boolean.cast("string") if k == "is_active" else f.text
+        return F.when(off, F.lit("false")).otherwise(f.boolean.cast("string")) if k == "is_active" else f.text
     # one row per accepted change and supplied field, values as text for comparison
     sets = decided.where("accepted").select(
-        "target_id", "change_id", "changed_at",
+        "target_id", "change_id", F.when(~off, F.col("changed_at")).alias("changed_at"),
         F.explode(F.array(*[F.when(F.array_contains("_keys", k),
                                    F.struct(F.lit(k).alias("field"), value_text(k).alias("value")))
                             for k in fields])).alias("s")).where(F.col("s").isNotNull()) \
@@ -355,14 +371,17 @@ def patch_users(users: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFr
     touched = seq.groupBy("target_id").agg(
         *[F.max_by("value", F.when(F.col("field") == k, F.col("change_id"))).alias(f"n_{k}") for k in fields],
         *[F.max(F.col("field") == k).alias(f"g_{k}") for k in fields],
-        F.max_by("changed_at", F.when(F.col("_altered"), F.col("change_id"))).alias("n_updated_at"))
+        F.max_by("changed_at", F.when(F.col("_altered") & F.col("changed_at").isNotNull(), F.col("change_id")))
+        .alias("n_updated_at"))
     u = users.join(touched.withColumnRenamed("target_id", "id"), "id", "left")
 
     def pick(k, typ="string"):
         return F.when(F.coalesce(F.col(f"g_{k}"), F.lit(False)), F.col(f"n_{k}").cast(typ)).otherwise(F.col(k)).alias(k)
-    out = u.select("id", pick("first_name"), pick("last_name"), pick("phone"), pick("is_active", "boolean"),
-                   F.coalesce("n_updated_at", "updated_at").alias("updated_at"))
-    return out, decided.select("change_id", "target_id", "accepted", "reason")
+    new = {"first_name": pick("first_name"), "last_name": pick("last_name"), "phone": pick("phone"),
+           "is_active": pick("is_active", "boolean"),
+           "updated_at": F.coalesce("n_updated_at", "updated_at").alias("updated_at")}
+    return (u.select(*[new.get(c, F.col(c)) for c in users.columns]),
+            decided.select("change_id", "action", "target_id", "accepted", "reason"))
 
 
 def deactivate_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -494,6 +513,18 @@ def email_conflicts(changes: DataFrame, users: DataFrame) -> DataFrame:
     return _conflicts(cands, held, "email")
 
 
+def slug_conflicts(changes: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category create and update requests whose slug, given or made from the
+    name, another category already has."""
+    v = F.col(Q.BODY)
+    given, name = J.Field(v, "slug").text, J.Field(v, "name").text
+    slug = F.when(F.coalesce(given, F.lit("")) != "", given).otherwise(T.slugify(name))
+    cands = (Q.changes_of(changes, "category", ["create", "update"]).where(J.is_object(v))
+             .select("change_id", "action", "target_id", slug.alias("slug")).where(F.coalesce("slug", F.lit("")) != ""))
+    held = categories.where(F.col("slug").isNotNull()).select(T.key_text("slug").alias("_k"), F.col("id").alias("_pid"))
+    return _conflicts(cands, held, "slug")
+
+
 def _conflicts(cands: DataFrame, held: DataFrame, col: str) -> DataFrame:
     """Join candidates to holders of the same key; holders are few per key
     (the key is unique up to its dirty duplicates), so the join stays narrow."""
@@ -669,18 +700,15 @@ def apply_user_feed(users: DataFrame, orders: DataFrame, items: DataFrame, chang
     Returns (decisions, users, orders, items)."""
     purge_dec, _, new_orders, new_items = purge_users(users, orders, items, changes)
     removed = purge_dec.where("accepted").select("target_id", "change_id")
-    upd, dropped_upd = _after_removal(changes, removed, "user", ["update"])
-    deact, dropped_deact = _after_removal(changes, removed, "user", ["deactivate"])
-    patched, patch_dec = patch_users(users, upd)
-    patched_full = users.drop("first_name", "last_name", "phone", "is_active", "updated_at").join(patched, "id")
-    deactivated, deact_dec = deactivate_users(patched_full, deact)
-    created = create_users(users, changes)
+    actions = ["update", "deactivate"]
+    live, dropped = _after_removal(changes, removed, "user", actions)
+    patched, patch_dec = patch_users(users, live, actions)
+    created = create_users(users, changes, removed)
     new_rows = new_user_rows(created, start_id)
-    out_users = (deactivated.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
+    out_users = (patched.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
                  .select(*users.columns).unionByName(new_rows, allowMissingColumns=True))
-    decisions = (_decisions(created, "create").unionByName(_decisions(patch_dec, "update"))
-                 .unionByName(_decisions(deact_dec, "deactivate"))
-                 .unionByName(_decisions(dropped_upd)).unionByName(_decisions(dropped_deact))
+    decisions = (_decisions(created, "create").unionByName(_decisions(patch_dec))
+                 .unionByName(_decisions(dropped))
                  .unionByName(_decisions(purge_dec.drop("orders_removed", "items_removed"), "delete")))
     return decisions, out_users, new_orders, new_items
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import json as J
+from bazaar.operators import quality as Q
 from bazaar.operators.ids import number_rows
-from bazaar.sources.jsonio import ORDER_REQUEST_KEYS
 
 ITEM_FIELDS = ("id", "product_id", "product_name", "quantity", "unit_price", "total_price")
 
@@ -41,7 +41,7 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 TAX_RATE = Decimal("0.075")
 MONEY = "decimal(12,2)"
-ADDRESS_REQUIRED = ("first_name", "last_name", "address_line_1", "city", "state", "postal_code")
+LARGEST_AMOUNT = Decimal("99999999.99")  # what the amount columns of the order tables hold
 
 
 def order_number(ts_col: str, id_col: str):
@@ -64,22 +64,23 @@ def _lines(v):
 
 
 def _money_sum(lines):
-    zero = F.lit(Decimal("0.00")).cast(MONEY)
-    return F.aggregate(lines, zero, lambda acc, x: F.try_add(
-        acc, F.round(x["unit_price"] * x["quantity"].cast("decimal(20,4)"), 2)).cast(MONEY))
+    """Sum of price x quantity; null when it is too large for an amount."""
+    return F.aggregate(lines, F.lit(0).cast("decimal(38,2)"), lambda acc, x: F.try_add(
+        acc, F.round(x["unit_price"] * x["quantity"].try_cast("decimal(20,4)"), 2)).try_cast("decimal(38,2)")).try_cast(MONEY)
 
 
 def _amount(v, key):
-    return F.coalesce(J.Field(v, key).decimal(12, 2), F.lit(Decimal("0.00")).cast(MONEY))
+    f = J.Field(v, key)
+    return F.when(f.is_number, f.decimal(12, 2)).otherwise(F.lit(Decimal("0.00")).cast(MONEY))
 
 
 def pricing_columns(v):
     """subtotal, tax (7.5% of the subtotal before discount, half up), shipping,
-    discount and total, all in exact decimals."""
+    discount and total, all in exact decimals; null beyond 12 digits."""
     subtotal = _money_sum(_lines(v))
-    tax = F.round(subtotal * F.lit(TAX_RATE), 2).cast(MONEY)
+    tax = F.round(subtotal * F.lit(TAX_RATE), 2).try_cast(MONEY)
     shipping, discount = _amount(v, "shipping_amount"), _amount(v, "discount_amount")
-    total = (subtotal + tax + shipping - discount).cast(MONEY)
+    total = (subtotal + tax + shipping - discount).try_cast(MONEY)
     return {"subtotal": subtotal, "tax_amount": tax, "shipping_amount": shipping,
             "discount_amount": discount, "total_amount": total}
 
@@ -111,68 +112,48 @@ def snapshot_items(requests: DataFrame, products: DataFrame) -> DataFrame:
                             F.col("sku").alias("product_sku"), F.lit(True).alias("_found"))
     return (lines.join(prods, "product_id", "left")
             .select("request_id", "line", "product_id", "quantity", "unit_price",
-                    (F.col("unit_price") * F.col("quantity")).cast(MONEY).alias("total_price"),
+                    (F.col("unit_price") * F.col("quantity")).try_cast(MONEY).alias("total_price"),
                     "product_name", "product_sku",
                     F.coalesce("_found", F.lit(False)).alias("product_found")))
 
 
-def _request_invalid(v, keys, user_id):
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ORDER_REQUEST_KEYS]))) > 0
-    elems = J.Field(v, "items").elements()
-    item_ok = F.forall(elems, lambda e: J.is_object(e)
-                       & J.Field(e, "product_id").is_integer & (J.Field(e, "product_id").number >= 1)
-                       & J.Field(e, "quantity").is_integer & (J.Field(e, "quantity").number >= 1)
-                       & J.Field(e, "price").is_number & (J.Field(e, "price").number >= 0))
-    items_ok = F.coalesce((F.size(elems) >= 1) & item_ok, F.lit(False))
-    pm = J.Field(v, "payment_method")
-    pm_ok = F.coalesce(pm.text.isin("card", "bank_transfer", "cash_on_delivery", "wallet"), F.lit(False))
-    ship = J.Field(v, "shipping_address")
-    ship_ok = ship.is_object
-    for k in ADDRESS_REQUIRED:
-        s = J.Field(ship.value, k).text
-        ship_ok = ship_ok & F.coalesce(F.char_length(s) > 0, F.lit(False))
-
-    def amount_bad(key):
-        f = J.Field(v, key)
-        return f.present & ~f.is_null & ~F.coalesce(f.is_number & (f.number >= 0), F.lit(False))
-    user_ok = F.coalesce(user_id >= 1, F.lit(False))
-    return unknown | ~user_ok | ~items_ok | ~pm_ok | ~F.coalesce(ship_ok, F.lit(False)) \
-        | amount_bad("discount_amount") | amount_bad("shipping_amount")
-
-
 def place_orders(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Decide every order request, all or nothing: malformed, invalid,
     unknown_user, unknown_product or accepted with its amounts.
 
+    The order form's rules hold, but the buyer is the requester unless staff
+    ordered for a user.  Amounts and quantities must fit the order tables.
     Unknown products are found by exploding lines and anti-joining the
     products (shuffle on product id), then folded back per request."""
-    parsed = requests.select("request_id", "actor_id", "actor_role", J.parse("body").alias("_v"),
-                             J.object_keys(F.col("body")).alias("_keys"))
-    v = F.col("_v")
+    v = F.col(Q.BODY)
     staff_choice = F.col("actor_role").isNotNull() & (F.col("actor_role") != "customer")
-    body_user = J.Field(v, "user_id").long()
-    user_id = F.when(staff_choice, body_user).otherwise(F.col("actor_id"))
-    base = parsed.select("request_id", "_v", "_keys", F.when(J.is_object(v), user_id).alias("user_id"))
-    base = base.withColumn("_malformed", ~J.is_object(v))
-    base = base.withColumn("_invalid", ~F.col("_malformed") & _request_invalid(v, F.col("_keys"), F.col("user_id")))
-    ok = base.where(~F.col("_malformed") & ~F.col("_invalid"))
-    lines = ok.select("request_id", F.explode(_lines(F.col("_v"))).alias("l")).select(
-        "request_id", F.col("l.product_id").alias("product_id"))
+    body_user = J.Field(v, "user_id")
+    user_id = F.when(staff_choice, body_user.long()).otherwise(F.col("actor_id"))
+    amounts = pricing_columns(v)
+    base = Q.with_errors(requests, Q.ORDER_RULES).select(
+        "request_id", F.when(J.is_object(v), user_id).cast("bigint").alias("user_id"), (~J.is_object(v)).alias("_malformed"),
+        _lines(v).alias("_lines"), *[c.alias(k) for k, c in amounts.items()],
+        (F.size(F.array_remove("errors", "user_id")) > 0).alias("_bad_form"), body_user.is_null.alias("_null_user"))
+    fits = F.forall("_lines", lambda x: x["quantity"] <= Q.LARGEST_INT)
+    for k in amounts:
+        fits = fits & (F.abs(k) <= F.lit(LARGEST_AMOUNT))
+    invalid = (F.col("_bad_form") | F.col("_null_user") | ~F.coalesce(F.col("user_id") >= 1, F.lit(False))
+               | ~F.coalesce(fits, F.lit(False)))
+    base = base.withColumn("_invalid", invalid)
+    lines = (base.where(~F.col("_malformed") & ~F.col("_invalid"))
+             .select("request_id", F.explode("_lines").alias("l")).select("request_id", "l.product_id"))
     unknown_prod = (lines.join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti")
                     .select("request_id").distinct().withColumn("_unknown_product", F.lit(True)))
     known_user = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known_user"))
-    dec = (base.join(known_user, "user_id", "left").join(unknown_prod, "request_id", "left"))
+    dec = base.join(known_user, "user_id", "left").join(unknown_prod, "request_id", "left")
     reason = (F.when(F.col("_malformed"), F.lit("malformed"))
               .when(F.col("_invalid"), F.lit("invalid"))
               .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
               .when(F.col("_unknown_product").isNotNull(), F.lit("unknown_product")))
-    dec = dec.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    cols = pricing_columns(F.col("_v"))
-    acc = F.col("accepted")
-    return dec.select(
-        "request_id", "accepted", "reason", F.col("user_id").cast("bigint").alias("user_id"),
-        F.when(acc, F.size(J.Field(F.col("_v"), "items").elements())).cast("int").alias("item_count"),
-        *[F.when(acc, c).cast(MONEY).alias(k) for k, c in cols.items()])
+    acc = F.col("reason").isNull()
+    return dec.withColumn("reason", reason).select(
+        "request_id", acc.alias("accepted"), "reason", "user_id", F.when(acc, F.size("_lines")).alias("item_count"),
+        *[F.when(acc, F.col(k)).alias(k) for k in amounts])
 
 
 def accepted_order_rows(decisions: DataFrame, requests: DataFrame, start_id: int) -> DataFrame:
@@ -194,4 +175,4 @@ def accepted_order_rows(decisions: DataFrame, requests: DataFrame, start_id: int
                    F.lit("{}")).alias("billing_address"),
         F.coalesce(J.Field(v, "notes").text, F.lit("")).alias("notes"),
         F.lit(None).cast("timestamp").alias("shipped_at"), F.lit(None).cast("timestamp").alias("delivered_at"),
-        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"), "request_id")
+        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"), "request_id", "item_count")

@@ -103,7 +103,7 @@ ADDRESS_RULES = {
     "city": text(1, 100, required=True),
     "state": text(1, 100, required=True),
     "postal_code": text(1, 20, required=True),
-    "country": text(0, 100),
+    "country": text(1, 100),
     "phone": text(pattern=T.PHONE_PATTERN, empty_ok=True),
 }
 ADDRESS_FIELDS = tuple(ADDRESS_RULES)

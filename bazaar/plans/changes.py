@@ -116,9 +116,11 @@ def patch_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     new, decided = C.patch_users(t.users, t.entity_changes)
-    new = _materialise(spark, new)
-    _rejects(decided, t.entity_changes, new_output_dir(spark, "patch_users") + "/rejected")
-    return new
+    out = new_output_dir(spark, "patch_users")
+    _rejects(decided, t.entity_changes, out + "/rejected")
+    _write(new, out + "/users")
+    return spark.read.parquet(out + "/users").select(
+        "id", "first_name", "last_name", "phone", "is_active", "updated_at")
 
 
 def deactivate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,6 +185,9 @@ def email_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.email_conflicts(t.entity_changes, t.users)
 
 
+def slug_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return C.slug_conflicts(t.entity_changes, t.categories)
 
 
 def patch_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,14 +97,14 @@ def place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = (decisions.where(~F.col("accepted")).select("request_id", "reason")
                .join(req, "request_id"))
     JS.write_quarantine(rejects, out + "/rejected_requests")
-    new_orders = materialise(O.accepted_order_rows(decisions, req, IDS.max_id(orders)), "new_orders")
+    new_orders = O.accepted_order_rows(decisions, req, IDS.max_id(orders))
+    new_orders = materialise(IDS.sum_before(new_orders, "id", F.col("item_count"), "lines_before"), "new_orders")
     lines = (O.snapshot_items(req.join(new_orders.select("request_id"), "request_id", "left_semi"), products)
-             .join(new_orders.select("request_id", F.col("id").alias("order_id"), "created_at"), "request_id"))
-    lines = lines.withColumn("_seq", F.col("order_id") * 100000 + F.col("line"))
-    new_items = IDS.number_rows(lines, "_seq", IDS.max_id(items)).select(
-        "id", "order_id", "product_id", "product_name", "product_sku", "quantity", "unit_price",
+             .join(new_orders.select("request_id", F.col("id").alias("order_id"), "created_at", "lines_before"), "request_id"))
+    new_items = lines.select(
+        (F.lit(IDS.max_id(items)) + F.col("lines_before") + F.col("line") + 1).alias("id"), "order_id", "product_id", "product_name", "product_sku", "quantity", "unit_price",
         F.col("total_price").cast("decimal(10,2)").alias("total_price"), "created_at",
         F.col("created_at").alias("updated_at"))
-    orders.unionByName(new_orders.drop("request_id")).write.parquet(out + "/shop_orders")
+    orders.unionByName(new_orders.drop("request_id", "item_count", "lines_before")).write.parquet(out + "/shop_orders")
     items.unionByName(new_items).write.parquet(out + "/order_items")
     return decisions

@@ -140,6 +140,14 @@ def public_view_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.public_products(Tables(spark, tables_dir).products)
 
 
+def public_view_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.public_orders(Tables(spark, tables_dir).shop_orders)
+
+
+def public_view_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.public_categories(Tables(spark, tables_dir).categories)
+
+
 def search_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     u = Tables(spark, tables_dir).users
     term = "ren"

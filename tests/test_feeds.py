@@ -72,3 +72,41 @@ def test_category_feed(spark, tables):
     deletes = {r.change_id: (r.accepted, r.reason) for r in P.delete_categories(spark, tables).collect()}
     for cid, exp in deletes.items():
         assert got[cid][1:] == exp
+
+
+def test_users_return_and_addresses_are_freed_in_order(spark):
+    from bazaar.operators.changes import apply_user_feed
+    from bazaar.sources.tables import schema_of
+    # made-up users and changes
+    users = spark.createDataFrame([(1, "a@x.org", True), (2, "b@x.org", True)], "id long, email string, is_active boolean")
+    users = users.select(*[F.col(f.name) if f.name in users.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in schema_of("users").fields if "password" not in f.name and "token" not in f.name])
+    new = '{"email": "b@x.org", "first_name": "C", "last_name": "D"}'
+    feed = spark.createDataFrame([
+        (1, "deactivate", 1, "admin", None), (2, "update", 1, "admin", '{"is_active": true}'), (3, "create", None, None, new),
+        (4, "delete", 2, "admin", None), (5, "create", None, None, new), (6, "create", None, None, new)],
+        "change_id long, action string, target_id long, actor_role string, body string").selectExpr(
+        "*", "timestamp'2026-01-01' AS changed_at", "'user' AS entity")
+    orders = spark.createDataFrame([], schema_of("shop_orders"))
+    items = spark.createDataFrame([], schema_of("order_items"))
+    decisions, out, _, _ = apply_user_feed(users, orders, items, feed, 2)
+    assert {r.change_id: r.reason for r in decisions.collect()} == {
+        1: None, 2: None, 3: "email_taken", 4: None, 5: None, 6: "email_taken"}
+    assert sorted((r.id, r.email, r.is_active) for r in out.collect()) == [(1, "a@x.org", True), (3, "b@x.org", True)]
+
+
+def test_slug_conflicts(spark, tables):
+    got = {r.change_id: (r.slug, r.conflict_id) for r in P.slug_conflicts(spark, tables).collect()}
+    held = M.rows(tables, "SELECT id, slug FROM categories WHERE slug IS NOT NULL")
+    want = {}
+    for ch in M.changes(tables, "category", ["create", "update"]):
+        b = M.parse(ch["body"])
+        if not isinstance(b, dict):
+            continue
+        slug = b.get("slug") if isinstance(b.get("slug"), str) and b["slug"] else (
+            M.slugify(b["name"]) if isinstance(b.get("name"), str) else "")
+        if slug:
+            hits = [c["id"] for c in held if M.fold(c["slug"]) == M.fold(slug)
+                    and (ch["action"] == "create" or c["id"] != ch["target_id"])]
+            want[ch["change_id"]] = (slug, min(hits, default=None))
+    assert got == want

@@ -1,5 +1,7 @@
 """Order requests, feeds and keyed lookups against plain-Python models."""
 
+import json
+import os
 
 import pytest
 
@@ -63,6 +65,13 @@ def test_place_orders(spark, tables):
     got = {r.request_id: r.asDict() for r in R.place_orders(spark, tables).collect()}
     users = {r["id"] for r in M.rows(tables, "SELECT id FROM users")}
     products = {r["id"] for r in M.rows(tables, "SELECT id FROM products")}
+    def address_bad(a):
+        sizes = {"first_name": 100, "last_name": 100, "address_line_1": 255, "city": 100, "state": 100, "postal_code": 20}
+        return (not isinstance(a, dict) or set(a) - {*sizes, "address_line_2", "country", "phone"}
+                or not all(M.text_ok(a.get(k), 1, n) for k, n in sizes.items())
+                or not M.text_ok(a.get("address_line_2", ""), 0, 255) or not M.text_ok(a.get("country", "x"), 1, 100)
+                or a.get("phone", "") is None or not M.user_field_ok("phone", a.get("phone", "")))
+
     allowed = {"user_id", "items", "shipping_address", "billing_address", "payment_method", "notes",
                "discount_amount", "shipping_amount"}
     for r in M.rows(tables, "SELECT * FROM order_requests"):
@@ -74,19 +83,19 @@ def test_place_orders(spark, tables):
         staff = r["actor_role"] not in (None, "customer")
         uid = b.get("user_id") if staff else r["actor_id"]
         items = b.get("items")
-        ship = b.get("shipping_address")
 
         def amount_bad(k):
-            return k in b and b[k] is not None and not (M.is_number(b[k]) and M.num(b[k]) >= 0)
+            return k in b and not (M.is_number(b[k]) and M.num(b[k]) >= 0)
         invalid = (bool(set(b) - allowed) or not (uid is not None and M.is_int(uid) and M.num(uid) >= 1)
-                   or not isinstance(items, list) or not items
-                   or not all(isinstance(i, dict) and M.is_int(i.get("product_id")) and M.num(i["product_id"]) >= 1
-                              and M.is_int(i.get("quantity")) and M.num(i["quantity"]) >= 1
-                              and M.is_number(i.get("price")) and M.num(i["price"]) >= 0 for i in items)
+                   or b.get("user_id", 1) is None or not isinstance(items, list) or not items
+                   or not all(isinstance(i, dict) and set(i) == {"product_id", "quantity", "price"}
+                              and M.is_int(i["product_id"]) and M.num(i["product_id"]) >= 1
+                              and M.is_int(i["quantity"]) and M.num(i["quantity"]) >= 1
+                              and M.is_number(i["price"]) and M.num(i["price"]) >= 0 for i in items)
                    or b.get("payment_method") not in ("card", "bank_transfer", "cash_on_delivery", "wallet")
-                   or not isinstance(ship, dict)
-                   or not all(isinstance(ship.get(k), str) and ship[k] != "" for k in
-                              ("first_name", "last_name", "address_line_1", "city", "state", "postal_code"))
+                   or address_bad(b.get("shipping_address"))
+                   or (b.get("billing_address") is not None and address_bad(b["billing_address"]))
+                   or not M.text_ok(b.get("notes", ""), 0, 1000)
                    or amount_bad("discount_amount") or amount_bad("shipping_amount"))
         if invalid:
             exp = "invalid"
@@ -218,3 +227,29 @@ def test_loading_users_twice_adds_nothing(spark, tables):
     again = CH.insert_missing(loaded, feed, "user", "email")
     assert first.where("inserted").count() > 0
     assert again.where("inserted").count() == 0
+
+
+def test_orders_too_large_for_their_columns_are_rejected_alone(spark):
+    from bazaar.operators.orders import place_orders
+    # made-up buyer, address and amounts
+    def body(price, quantity=1):
+        return json.dumps({"items": [{"product_id": 1, "quantity": quantity, "price": price}], "payment_method": "card",
+                           "shipping_address": {"first_name": "A", "last_name": "B", "address_line_1": "1 Road", "city": "C",
+                                                "state": "D", "postal_code": "1"}})
+    rows = [(1, 7, None, body(2)), (2, 7, None, body(99999999.99)), (3, 7, None, body(1e30)), (4, 7, None, body(5, 10 ** 12)),
+            (5, 7, None, body(0, 3 * 10 ** 9))]
+    ids = spark.createDataFrame([(7,)], "id long"), spark.createDataFrame([(1,)], "id long")
+    got = place_orders(spark.createDataFrame(rows, "request_id long, actor_id long, actor_role string, body string"), *ids)
+    assert {r.request_id: (r.reason, r.total_amount) for r in got.collect()} == {
+        1: (None, M.Decimal("2.15")), **{k: ("invalid", None) for k in (2, 3, 4, 5)}}
+
+
+def test_placed_lines_are_numbered_by_order_and_line(spark, tables):
+    R.place_orders(spark, tables)
+    base = spark.conf.get("spark.checkpoint.dir")
+    out = max((os.path.join(base, d) for d in os.listdir(base) if d.startswith("place_orders-")), key=os.path.getmtime)
+    before = M.rows(tables, "SELECT max(id) AS last FROM order_items")[0]["last"]
+    new = spark.read.parquet(out + "/order_items").where(f"id > {before}").orderBy("id").collect()
+    assert [r.id for r in new] == list(range(before + 1, before + 1 + len(new)))
+    assert [r.order_id for r in new] == sorted(r.order_id for r in new)
+    assert all(r.total_price == r.unit_price * r.quantity for r in new)
