@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm import bloom
@@ -29,6 +29,7 @@ GROUPS = 1 << GROUP_BITS
 FINE_BITS = 9
 LEAF = 32
 CLASS_RATIO = 1.5
+WIDESPREAD = 4096
 
 
 class Likeness:
@@ -56,13 +57,14 @@ class Likeness:
         return classes
 
 
-def _part_keys(shingles: np.ndarray, like: Likeness, classes: dict[int, list[tuple[int, int]]]) -> np.ndarray:
-    """Keys of a set's parts: equal parts of sets in one size class have equal keys.
+def _part_keys(shingles: np.ndarray, like: Likeness, classes: dict[int, list[tuple[int, int]]]) -> list[tuple[np.ndarray, int]]:
+    """For each size class of a set: keys of its parts, and how many more of them it may leave out.
 
-    There are ``spare`` more parts than linked sets need to have one in common,
-    so they have more than ``spare`` in common.  Hence each set may leave out up
-    to ``spare`` of its smallest parts, all of a size or none: empty parts and
-    those with a widespread shingle or two would bring together unlike texts."""
+    Equal parts of sets in one class have equal keys, whose lowest bit tells
+    the class from its neighbours.  There are ``spare`` more parts than linked
+    sets need to have one in common, so they have more than ``spare`` in common.
+    Hence each set may leave out ``spare`` parts, as long as all sets choose by
+    one order: empty parts first, then those that most sets have."""
     n = len(shingles)
     if n not in classes:
         classes[n] = like.size_classes(n)
@@ -75,11 +77,11 @@ def _part_keys(shingles: np.ndarray, like: Likeness, classes: dict[int, list[tup
         parts = differ + 1 + spare
         edges = np.searchsorted(shingles, (np.arange(parts) * (2.0 ** 64 / parts)).astype(np.uint64))
         edges = np.append(edges, n)
-        held = np.diff(edges)
-        small = np.searchsorted(np.cumsum(np.bincount(held)), spare, "right")  # parts below this size are few enough to leave out
-        keep = np.flatnonzero(held >= small)
-        out.append(mix((sums[edges[keep + 1]] - sums[edges[keep]]) + mix(keep.astype(np.uint64) + np.uint64(k << 32))))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        empty = np.flatnonzero(edges[1:] == edges[:-1])[:spare]
+        keep = np.delete(np.arange(parts), empty)
+        keys = mix((sums[edges[keep + 1]] - sums[edges[keep]]) + mix(keep.astype(np.uint64) + np.uint64(k << 32)))
+        out.append((keys & ~np.uint64(1) | np.uint64(k & 1), spare - len(empty)))
+    return out
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -110,6 +112,19 @@ def most_shared(points: np.ndarray, odd: np.ndarray, i, j) -> np.ndarray:
     return np.minimum(np.minimum(points[i], points[j]).sum(-1), (points[i].sum(-1) + points[j].sum(-1) - differ) // 2)
 
 
+def _odd_groups(shingles: np.ndarray) -> bytes:
+    """One bit for each of about as many groups as the set has shingles: whether its count is odd."""
+    bits = max(3, len(shingles).bit_length())
+    return np.packbits(np.bincount((mix(shingles) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
+
+
+def surely_different(x: bytes, y: bytes) -> int:
+    """Shingles that are surely in only one of two sets, by their ``_odd_groups``."""
+    x, y = (np.unpackbits(np.frombuffer(v, np.uint8)) for v in (x, y))
+    groups = min(len(x), len(y))
+    return int(((x.reshape(groups, -1).sum(1) ^ y.reshape(groups, -1).sum(1)) & 1).sum())
+
+
 def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, size, set_id, counts, odd) of every row; equal sets have equal ids."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,43 +163,64 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordB
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+def _part_rows(*values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["key", "set_id", "spare", "sets"][:len(values)])
+
+
+def count_sets(batches: Iterator[pa.RecordBatch], widespread: int = WIDESPREAD) -> Iterator[pa.RecordBatch]:
+    """Distinct rows (key, set_id, spare) whose key more than one set has, with the number of its sets.
+
+    Rows come sorted by key and set.  ``widespread`` stands for that many sets
+    or more, so that no more rows than that are ever held back."""
+    held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]  # the last key, while its sets are still few
+    many: tuple[int, int] | None = None  # the last key and set, once its sets are many
+    for b in batches:
+        rows = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, b.columns, strict=True)]
+        if not len(rows[0]):
+            continue
+        new = np.ones(len(rows[0]), bool)
+        new[1:] = (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])
+        new[0] = (rows[0][0], rows[1][0]) != many
+        rows = [r[new] for r in rows]
+        if not len(rows[0]):
+            continue
+        key = rows[0]
+        times = np.diff(np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])))
+        sets = np.minimum(times, widespread)
+        if many and many[0] == key[0]:
+            sets[0] = widespread
+        done = len(key)
+        many = (key[-1], rows[1][-1])
+        if sets[-1] < widespread:
+            done, many = done - times[-1], None
+        held = [r[done:] for r in rows]
+        sets = np.repeat(sets, times)[:done]
+        yield _part_rows(*(r[:done][sets > 1] for r in rows), sets[sets > 1].astype(np.int32))
+    if len(held[0]) > 1:
+        yield _part_rows(*held, np.full(len(held[0]), len(held[0]), np.int32))
+
+
 def _shared_parts(docs: DataFrame, words: int, like: Likeness, text_col: str) -> DataFrame:
-    """(key, set_id) of the parts that more than one set has."""
+    """(key, set_id) of the parts by which sets may find their partners.
+
+    Parts that only one set has are of no use.  Of the others every set leaves
+    out as many as it may, the most widespread first; so texts that merely quote
+    the same passages do not meet."""
     def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[int, list[tuple[int, int]]] = {}
         for b in batches:
-            keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            keys, ids, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for _, s in shingle_sets(b.column(0), words):
-                if len(s):
-                    keys.append(_part_keys(s, like, classes))
-                    ids.append(np.full(len(keys[-1]), _set_id(s)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                for found, spare in _part_keys(s, like, classes) if len(s) else ():
+                    keys.append(found)
+                    ids.append(np.full(len(found), _set_id(s)))
+                    spares.append(np.full(len(found), spare, np.int32))
+            yield _part_rows(np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(spares))
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last: tuple[int, int, bool] | None = None  # key, set, whether it was given out
-        for b in batches:
-            if not b.num_rows:
-                continue
-            key, own = b.column(0).to_numpy(), b.column(1).to_numpy()
-            new = np.ones(len(key), bool)
-            new[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
-            new[0] = last is None or (key[0], own[0]) != last[:2]
-            key, own = key[new], own[new]
-            if not len(key):
-                continue
-            same = key[1:] == key[:-1]
-            keep = np.zeros(len(key), bool)
-            keep[1:] |= same
-            keep[:-1] |= same
-            if last is not None and last[0] == key[0]:
-                keep[0] = True
-                if not last[2]:
-                    yield pa.RecordBatch.from_arrays([pa.array([last[0]], pa.int64()), pa.array([last[1]], pa.int64())], ["key", "set_id"])
-            last = (key[-1], own[-1], bool(keep[-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(own[keep])], ["key", "set_id"])
-
-    parts = docs.select(text_col).mapInArrow(parted, "key bigint, set_id bigint")
-    return materialise(parts.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(repeated, "key bigint, set_id bigint"), "parts")
+    parts = docs.select(text_col).mapInArrow(parted, "key bigint, set_id bigint, spare int")
+    shared = parts.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(count_sets, "key bigint, set_id bigint, spare int, sets int")
+    order = Window.partitionBy("set_id", F.col("key").bitwiseAND(1)).orderBy(F.desc("sets"), "key")
+    return materialise(shared.withColumn("place", F.row_number().over(order)).where("place > spare").select("key", "set_id"), "parts")
 
 
 def box_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,8 +285,16 @@ def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, li
     """The pairs whose texts, compared whole, are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            whole = [s.tobytes() for _, s in shingle_sets(b.column(1), words)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(whole, pa.binary())], ["id", "shingles"])
+            found = [(len(s), _odd_groups(s), s.tobytes()) for _, s in shingle_sets(b.column(1), words)]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.int64()),
+                                              *(pa.array([f[k] for f in found], pa.binary()) for k in (1, 2))], ["id", "size", "odd", "shingles"])
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            sizes = b.column("m").to_numpy() + b.column("n").to_numpy()
+            differ = [surely_different(x, y) for x, y in zip(b.column("x").to_pylist(), b.column("y").to_pylist(), strict=True)]
+            keep = pa.array([d <= like.most_different(int(s)) for d, s in zip(differ, sizes, strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([b.column(c).filter(keep) for c in ("a", "b")], ["a", "b"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -267,9 +311,15 @@ def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, li
     texts = bloom.passes(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("hash", F.xxhash64("id")), "hash",
                          bloom.build(asked, "hash"), "maybe").where("maybe").select("id", "text")
     shingles = materialise(texts.join(asked.select(F.col("first_id").alias("id"), "set_id"), "id").select("set_id", "text")
-                           .mapInArrow(sets, "id bigint, shingles binary"), "sets")
-    one = pairs.join(shingles.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-    both = one.join(shingles.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y")
+                           .mapInArrow(sets, "id bigint, size bigint, odd binary, shingles binary"), "sets")
+
+    def beside(pairs: DataFrame, column: str) -> DataFrame:
+        one = pairs.join(shingles.select(F.col("id").alias("a"), F.col("size").alias("m"), F.col(column).alias("x")), "a")
+        return one.join(shingles.select(F.col("id").alias("b"), F.col("size").alias("n"), F.col(column).alias("y")), "b")
+
+    # whole sets travel only for pairs that their odd counts, a fiftieth as large, leave possible
+    close = materialise(beside(pairs, "odd").select("a", "b", "m", "n", "x", "y").mapInArrow(likely, "a bigint, b bigint"), "close")
+    both = beside(close, "shingles").select("a", "b", "x", "y")
     return materialise(both.mapInArrow(compared, "u bigint, v bigint"), "links")
 
 
