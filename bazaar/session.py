@@ -8,7 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While an intermediate result is written: drop its shuffle files after the
+# job, and hand Python workers small batches, so that long texts do not pile up.
+_WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -62,12 +67,14 @@ def materialise(df: DataFrame, job: str = "stage") -> DataFrame:
     The job's shuffle files go when it ends, since nothing reads them again."""
     spark = df.sparkSession
     path = new_output_dir(spark, job)
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
-    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    before = {k: spark.conf.get(k) for k in _WRITE_CONF}
+    for k, v in _WRITE_CONF.items():
+        spark.conf.set(k, v)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
     return spark.read.parquet(path)
 
 
