@@ -12,7 +12,7 @@ shingles, and with more parts than that some part must be wholly the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ FINE_BITS = 9
 LEAF = 32
 CLASS_RATIO = 1.5
 WIDESPREAD = 4096
+LUMP = 1 << 19
 
 
 class Likeness:
@@ -84,6 +85,19 @@ def _part_keys(shingles: np.ndarray, like: Likeness, classes: dict[int, list[tup
     return out
 
 
+def _lumps(sets: Iterable[np.ndarray], shingles: int) -> Iterator[list[np.ndarray]]:
+    """Successive sets in lists of about so many shingles, so that output stays small however many rows a batch has."""
+    some, held = [], 0
+    for s in sets:
+        some.append(s)
+        held += len(s)
+        if held >= shingles:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
@@ -209,13 +223,13 @@ def _shared_parts(docs: DataFrame, words: int, like: Likeness, text_col: str) ->
     def parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes: dict[int, list[tuple[int, int]]] = {}
         for b in batches:
-            keys, ids, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            for _, s in shingle_sets(b.column(0), words):
-                for found, spare in _part_keys(s, like, classes) if len(s) else ():
-                    keys.append(found)
-                    ids.append(np.full(len(found), _set_id(s)))
-                    spares.append(np.full(len(found), spare, np.int32))
-            yield _part_rows(np.concatenate(keys).view(np.int64), np.concatenate(ids), np.concatenate(spares))
+            for some in _lumps((s for _, s in shingle_sets(b.column(0), words)), LUMP):
+                rows = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
+                for s in some:
+                    for keys, spare in _part_keys(s, like, classes) if len(s) else ():
+                        rows.append((keys, np.full(len(keys), _set_id(s)), np.full(len(keys), spare, np.int32)))
+                keys, ids, spares = map(np.concatenate, zip(*rows, strict=True))
+                yield _part_rows(keys.view(np.int64), ids, spares)
 
     parts = docs.select(text_col).mapInArrow(parted, "key bigint, set_id bigint, spare int")
     shared = parts.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(count_sets, "key bigint, set_id bigint, spare int, sets int")
@@ -285,9 +299,12 @@ def _linked(docs: DataFrame, pairs: DataFrame, firsts: DataFrame, words: int, li
     """The pairs whose texts, compared whole, are similar enough."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(len(s), _odd_groups(s), s.tobytes()) for _, s in shingle_sets(b.column(1), words)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.int64()),
-                                              *(pa.array([f[k] for f in found], pa.binary()) for k in (1, 2))], ["id", "size", "odd", "shingles"])
+            at = 0
+            for some in _lumps((s for _, s in shingle_sets(b.column(1), words)), LUMP):
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, len(some)), pa.array([len(s) for s in some], pa.int64()),
+                                                  pa.array(map(_odd_groups, some), pa.binary()), pa.array((s.tobytes() for s in some), pa.binary())],
+                                                 ["id", "size", "odd", "shingles"])
+                at += len(some)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
