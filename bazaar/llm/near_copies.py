@@ -8,6 +8,10 @@ pairs without their texts, and only what survives is compared exactly.
 One tree over the whole corpus would have to visit most of its leaves.  So
 texts first meet by a part of their shingles: similar sets differ in few
 shingles, and with more parts than that some part must be wholly the same.
+
+A part that very many texts share is dealt out in blocks, so that no task holds
+them all.  There each text first meets a few leads of the part, which joins most
+of a large group; then blocks meet whose texts are still apart.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ LEAF = 32
 CLASS_RATIO = 1.5
 WIDESPREAD = 4096
 LUMP = 1 << 19
+BLOCK = 2048
+LEADS = 8
+# How a set meets the others of its block: all of them, those of the other side, or as a lead that all are compared with.
+ALL, LEFT, RIGHT, LEAD = range(4)
 
 
 class Likeness:
@@ -243,13 +251,24 @@ def box_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.maximum.reduceat(points[order], np.arange(0, len(points), LEAF), axis=0)
 
 
-def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points of different groups that may be similar: all of them, or for each point its most similar only.
+def points_near_leads(points: np.ndarray, odd: np.ndarray, lead: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points that may be similar: each point with its most similar lead, and all leads with each other."""
+    size, every = points.sum(1), np.arange(len(points))
+    leads = np.flatnonzero(lead)
+    spare = np.stack([most_shared(points, odd, every, k) - like.least_shared(size, size[k]) for k in leads], 1)
+    nearest = spare.argmax(1)
+    near = np.flatnonzero(spare[every, nearest] >= 0)
+    one, other = np.nonzero(spare[leads] >= 0)
+    return np.concatenate([near, leads[one]]), np.concatenate([leads[nearest[near]], leads[other]])
+
+
+def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, role: np.ndarray, like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points of different groups, and of different sides if there are two, that may be similar: all of them, or for each point its most similar only.
 
     The overlap of two texts is at most the sum of the smaller coordinates; for
     a whole leaf, its upper corner stands in for each of its points."""
     order, corner = box_tree(points)
-    points, odd, group = points[order], odd[order], group[order]
+    points, odd, group, role = points[order], odd[order], group[order], role[order]
     size = points.sum(1)
     left, right = [], []
     for i in range(len(points) - 1):
@@ -261,7 +280,7 @@ def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, like:
             continue
         others = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         others = others[(others > i) & (others < len(points))]
-        others = others[group[others] != group[i]]
+        others = others[(group[others] != group[i]) & ((role[others] == ALL) | (role[others] != role[i]))]
         spare = most_shared(points, odd, i, others) - like.least_shared(size[i], size[others])
         others = others[spare >= 0]
         if nearest_only and len(others):
@@ -272,11 +291,57 @@ def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, like:
     return order[np.concatenate([none, *left])], order[np.concatenate([none, *right])]
 
 
+def meet_leads(parts: DataFrame) -> DataFrame:
+    """(key, set_id, label, role) of sets that meet by ``parts`` (key, set_id), each set with a label of its own.
+
+    The sets of a part that more than ``BLOCK`` have are dealt out in blocks,
+    each of which also gets the part's leads: sets with the smallest hashes, so
+    that most parts of a group have the same."""
+    sets = parts.select("key", "set_id", F.col("set_id").alias("label"), F.lit(ALL).alias("role"))
+    slots = parts.groupBy("key", F.pmod(F.xxhash64("set_id"), F.lit(LEADS)).alias("slot")).agg(
+        F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("lead"), F.count("*").alias("n"))
+    large = materialise(slots.groupBy("key").agg(F.collect_list("lead.set_id").alias("leads"), F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+                        .where("blocks > 1"), "large")
+    if large.isEmpty():
+        return sets
+    dealt = parts.join(large, "key").select(F.xxhash64("key", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("key"), "set_id", F.lit(ALL).alias("role"))
+    leads = (large.select("key", "leads", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+             .select(F.xxhash64("key", "block").alias("key"), F.explode("leads").alias("set_id"), F.lit(LEAD).alias("role")))
+    return sets.join(large, "key", "left_anti").union(dealt.union(leads).select("key", "set_id", F.col("set_id").alias("label"), "role"))
+
+
+def meet_apart(labelled: DataFrame) -> DataFrame:
+    """(key, set_id, label, role) of sets that meet by ``labelled`` parts (key, set_id, label), so that all with different labels do.
+
+    The sets of a part that more than ``BLOCK`` have are dealt out in blocks, and
+    blocks meet two by two.  Labels with many sets have blocks of their own,
+    which need not meet each other."""
+    sets = labelled.select("key", "set_id", "label", F.lit(ALL).alias("role"))
+    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
+    large = materialise(sizes.groupBy("key").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK).select("key"), "large")
+    if large.isEmpty():
+        return sets
+    # home: the label whose own blocks a set is in, null for the blocks that small labels share
+    own = materialise(sizes.join(large, "key").where(F.col("n") >= BLOCK).select("key", "label", F.col("label").alias("home")), "own")
+    homed = materialise(labelled.join(large, "key").join(own, ["key", "label"], "left"), "homed")
+    homes = homed.groupBy("key", "home").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = materialise(homes.select("key", "home", "blocks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+                         .withColumn("id", F.xxhash64("key", F.col("home").isNull(), "home", "block")), "blocks")
+    x, y = (blocks.select("key", F.col("home").alias(f"{c}_home"), F.col("id").alias(c)) for c in "xy")
+    pairs = x.join(y, "key").where("x <= y and not (x_home <=> y_home and x_home is not null)").withColumn("meeting", F.xxhash64("x", "y"))
+    sides = (pairs.where("x < y").select("meeting", F.explode(F.array(F.struct(F.col("x").alias("id"), F.lit(LEFT).alias("role")),
+                                                                      F.struct(F.col("y").alias("id"), F.lit(RIGHT).alias("role")))).alias("side"))
+             .select("meeting", "side.*").union(pairs.where("x = y").select("meeting", "x", F.lit(ALL))))
+    placed = (homed.join(homes.select("key", F.col("home").alias("of"), "blocks"), ["key"]).where("home <=> of")
+              .select(F.xxhash64("key", F.col("home").isNull(), "home", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("id"), "set_id", "label"))
+    return sets.join(large, "key", "left_anti").union(placed.join(sides, "id").select(F.col("meeting").alias("key"), "set_id", "label", "role"))
+
+
 def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFrame:
-    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, counts, odd) that may be linked."""
+    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, role, counts, odd) that may be linked."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _runs(batches, "key"):
-            key, own, label = (b.column(c).to_numpy() for c in ("key", "set_id", "label"))
+            key, own, label, role = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role"))
             points, odd = _points(b.column("counts")), _odd_counts(b.column("odd"))
             edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
             two = edges[:-1][np.diff(edges) == 2]
@@ -285,7 +350,11 @@ def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFra
             a, c = [own[two]], [own[two + 1]]
             for s, e in zip(edges[:-1], edges[1:]):
                 if e - s > 2 and (label[s:e] != label[s]).any():
-                    i, j = similar_points(points[s:e], odd[s:e], label[s:e], like, nearest_only)
+                    if (role[s:e] == LEAD).any():
+                        i, j = points_near_leads(points[s:e], odd[s:e], role[s:e] == LEAD, like)
+                        i, j = i[own[s + i] != own[s + j]], j[own[s + i] != own[s + j]]
+                    else:
+                        i, j = similar_points(points[s:e], odd[s:e], label[s:e], role[s:e], like, nearest_only)
                     a.append(own[s + i])
                     c.append(own[s + j])
             a, c = np.concatenate(a), np.concatenate(c)
@@ -351,7 +420,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     linked and its component is null.  Rows that share an id share a component.
 
     Links are found in two rounds.  The first compares each text with its most
-    similar partner in every place where they meet, which joins most groups; the
+    similar partner in every place where they meet, or with a few leads where very
+    many meet, which joins most groups; the
     second compares all texts that may be similar and are still apart."""
     like = Likeness(percent)
     signatures = _signatures(docs, words, id_col, text_col)
@@ -359,13 +429,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     points = known.groupBy("set_id").agg(F.first("counts").alias("counts"), F.first("odd").alias("odd"))
     parts = _shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col)
-    first_pairs = _candidates(parts.withColumn("label", F.col("set_id")).join(points, "set_id"), like, True)
+    first_pairs = _candidates(meet_leads(parts).join(points, "set_id"), like, True)
     links = _linked(docs, first_pairs, firsts, words, like, id_col, text_col)
 
     groups = connected_components(links)
     labelled = materialise(parts.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    more_pairs = _candidates(labelled.join(apart, "key", "left_semi").join(points, "set_id"), like, False)
+    more_pairs = _candidates(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")).join(points, "set_id"), like, False)
     # what the first round compared and found too different need not be compared again
     more = _linked(docs, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), firsts, words, like, id_col, text_col)
     groups = connected_components(links.union(more))
