@@ -3,11 +3,13 @@
 One automaton holds all templates.  Reading a text word by word, it knows at
 every place the longest run of words up to there that stands in any template.
 Long runs of one template are then chained into spans that may skip a few
-changed words, such as names and years.
+changed words, such as names and years, but not the words that tell a licence
+from its neighbours.  Where spans overlap, the best covered one counts.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,24 +24,36 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Customary notices of each licence.
+_GNU = [("gpl-2", "General", "2"), ("gpl-3", "General", "3"), ("lgpl-2.1", "Lesser General", "2.1"), ("lgpl-3", "Lesser General", "3"),
+        ("agpl-3", "Affero General", "3")]
+_COMMONS = [("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nd", "Attribution-NoDerivatives"),
+            ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")]
+_COMMONS_VERSIONS = ["4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"]
+
+# Customary notices of each licence.  Words in <> decide which licence it is: a text must have them with nothing put between.
 NOTICES = [
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
             " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"
             " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
+    ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES"
+            " OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE <AUTHORS OR COPYRIGHT HOLDERS> BE"
+            " LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"),
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
                  " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-              " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    *((label, f"This work is licensed under the <GNU {name} Public License, version {version}>.") for label, name, version in _GNU),
+    *((label, f"<GNU {name} Public License version {version}> as published by the Free Software Foundation") for label, name, version in _GNU),
+    *((label, f"This program is free software: you can redistribute it and/or modify it under the terms of the <GNU {name} Public License>"
+              f" as published by the Free Software Foundation, either <version {version} of> the License, or (at your option) any later version.")
+      for label, name, version in _GNU),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
             " following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *((label, f"Licensed under <{label.replace('-', ' ')} {version.split()[0]}>.") for label, _ in _COMMONS for version in _COMMONS_VERSIONS),
+    *((label, f"This work is licensed under a <Creative Commons {name} {version.split()[0]}> {version.split()[1]} License.")
+      for label, name in _COMMONS for version in _COMMONS_VERSIONS),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
@@ -55,11 +69,21 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
+def _deciding(text: str) -> frozenset[tuple[int, int]]:
+    """Places (start, end), in words, of what stands in <>."""
+    ends = [0]
+    for part in text.replace(">", "<").split("<"):
+        ends.append(ends[-1] + len(words_of(part.encode())))
+    return frozenset(zip(ends[1:-1:2], ends[2::2]))
+
+
 class PhraseAutomaton:
     """Suffix automaton of several word sequences; state 0 is the empty run."""
 
     def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str]]):
-        self.templates = [(label, words_of(text.encode())) for label, text in [*((v, k) for k, v in phrases.items()), *notices]]
+        texts = [*((v, k) for k, v in phrases.items()), *notices]
+        self.templates = [(label, words_of(text.encode())) for label, text in texts]
+        self.deciding = [_deciding(text) for _, text in texts]
         self.longest, self.shorter, self.step = [0], [-1], [{}]
         self.ends: list[dict[int, int]] = [{}]
         for t, (_, words) in enumerate(self.templates):
@@ -143,28 +167,34 @@ class PhraseAutomaton:
         return phrases, runs
 
     def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """(start, end, label, covered share) of chains of runs that cover enough of a template."""
-        chains: dict[int, list[int]] = {}
+        """(start, end, label, covered share) of chains of runs that cover enough of a template, its deciding words included."""
+        chains: dict[int, tuple[int, int, int, int, frozenset[tuple[int, int]]]] = {}
         found = []
 
         def close(t: int) -> None:
-            start, end, _, covered = chains.pop(t)
+            start, end, _, covered, missing = chains.pop(t)
             label, words = self.templates[t]
-            if covered >= LEAST_COVER * len(words):
-                found.append((start, end, label, covered / len(words)))
+            if covered >= LEAST_COVER * len(words) and not missing:
+                found.append((covered / len(words), covered, start, end, label))
 
         for start, end, state in runs:
             for t, place in self.ends[state].items():
                 begin = place + 1 - (end - start)
                 if t in chains and (start - chains[t][1] > LARGEST_SKIP or begin < chains[t][2]):
                     close(t)
-                if t in chains:
-                    chains[t] = [chains[t][0], end, place + 1, chains[t][3] + end - start]
-                else:
-                    chains[t] = [start, end, place + 1, end - start]
+                first, _, _, covered, missing = chains.get(t, (start, 0, 0, 0, self.deciding[t]))
+                missing = frozenset((a, b) for a, b in missing if a < begin or b > place + 1)
+                chains[t] = (first, end, place + 1, covered + end - start, missing)
         for t in list(chains):
             close(t)
-        return sorted(found)
+        best: list[tuple[int, int, str, float]] = []
+        taken: list[int] = []  # starts and ends of the best spans, in order
+        for cover, _, start, end, label in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+            at = bisect_right(taken, start)
+            if at % 2 == 0 and at == bisect_left(taken, end):
+                taken[at:at] = [start, end]
+                best.append((start, end, label, cover))
+        return sorted(best)
 
 
 @lru_cache(maxsize=1)
