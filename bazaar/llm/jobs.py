@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import exact_copies, language, licences, mixing, near_copies, neighbours, packing, quality, secrets_scan, sharding
+from bazaar.llm import (
+    exact_copies, language, licences, minhash, mixing, near_copies, neighbours, packing, quality, ranked_search, secrets_scan, sharding,
+)
 
 SHARDS = 24
 
@@ -19,6 +21,25 @@ SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size, doc
 FROM t WINDOW w AS (PARTITION BY text_sha256)
 """
 
+RANKED_SEARCH_SQL = r"""
+WITH term_lists AS (
+    SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+') AS terms FROM documents),
+totals AS (SELECT count(*)::BIGINT AS docs, sum(len(terms))::BIGINT AS words FROM term_lists WHERE len(terms) > 0),
+counted AS (
+    SELECT doc_id, term, count(*)::BIGINT AS tf, 50 + (50 * any_value(n) * any_value(docs)) // any_value(words) AS m
+    FROM (SELECT doc_id, unnest(terms) AS term, len(terms)::BIGINT AS n FROM term_lists), totals GROUP BY doc_id, term),
+weights AS (SELECT term, floor(1000 * ln((2 * any_value(docs) + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM counted, totals GROUP BY term),
+asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                       '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark),
+scored AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN counted USING (term) JOIN weights USING (term) GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -84,6 +105,15 @@ def quality_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document; a third of them is held out from learning and marked."""
     docs = _table(spark, tables_dir, "documents")
-    scored = quality.score_quality(docs.select("doc_id", "text"), quality_labels(spark, tables_dir))
-    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), F.col("quality_score").alias("score"),
-                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), quality.quality_of(docs, quality_labels(spark, tables_dir)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their words."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their runs of two words, and which of them stays."""
+    return minhash.near_copy_groups(_table(spark, tables_dir, "documents"))

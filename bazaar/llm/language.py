@@ -20,7 +20,6 @@ from bazaar.llm.text import LOWER, ngram_buckets, text_slices
 
 BITS = 13
 LENGTHS = (1, 2, 3)
-SLICE_BYTES = 1 << 19
 UNKNOWN = "und"
 
 # A-Z and a-z, and all bytes of other scripts; everything else separates words.
@@ -74,7 +73,7 @@ def fit(texts: DataFrame, landmarks: int) -> KernelClassifier | None:
     """Fit on (text, label); None without any labelled text that has a letter."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            bits = [np.packbits(row.astype(bool)).tobytes() for _, _, data, offsets in text_slices(b.column(0), SLICE_BYTES)
+            bits = [np.packbits(row.astype(bool)).tobytes() for _, _, data, offsets in text_slices(b.column(0))
                     for row in presence(data, offsets)]
             yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), b.column(1)], ["bits", "label"])
 
@@ -104,7 +103,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
         model = shared.value
         for b in batches:
             lang, value = [], []
-            for first, end, data, offsets in text_slices(b.column(1), SLICE_BYTES):
+            for first, end, data, offsets in text_slices(b.column(1)):
                 if model is None:
                     lang += [UNKNOWN] * (end - first)
                     value += [0.0] * (end - first)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.numbering import number_rows
 from bazaar.llm.text import count_words, mix
 from bazaar.session import materialise
 
@@ -151,12 +152,22 @@ def _closer(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with every row as often as the mix takes it; all columns unchanged."""
-    chosen = (copies_to_take(docs, id_col, text_col, source_col).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"))
-              .agg(F.sum("copies").alias("mix_copies"), F.count("*").alias("mix_rows")))
+    """``docs`` with every row as often as the mix takes it; all columns unchanged.
+
+    Rows that share id and text count as one document, whose copies are dealt
+    out to them as evenly as goes."""
+    chosen = materialise(copies_to_take(docs, id_col, text_col, source_col)
+                         .groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"))
+                         .agg(F.sum("copies").alias("mix_copies"), F.count("*").alias("mix_rows")).where("mix_copies > 0"), "chosen")
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    # rows that share id and text are the same document: their copies are spread over them as evenly as goes
-    return (whole.join(chosen, F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("hash") == F.col("mix_hash")))
-            .withColumn("mix_times", F.ceil(F.col("mix_copies") / F.col("mix_rows")).cast("int"))
-            .select("whole", F.explode(F.sequence(F.lit(1), "mix_times"))).select("whole.*"))
+
+    def taken(rows: DataFrame) -> DataFrame:
+        return whole.join(rows, F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("hash") == F.col("mix_hash")))
+
+    out = taken(chosen.where("mix_rows = 1")).select("whole", F.col("mix_copies").alias("times"))
+    repeated = chosen.where("mix_rows > 1")
+    if not repeated.isEmpty():
+        rows = materialise(taken(repeated).withColumns({"document": F.xxhash64("id", "hash"), "row": F.monotonically_increasing_id()}), "repeated")
+        out = out.union(number_rows(rows, "document", ["row"], "number").select(
+            "whole", F.floor(F.col("mix_copies") / F.col("mix_rows")) + (F.col("number") < F.col("mix_copies") % F.col("mix_rows")).cast("long")))
+    return out.where("times > 0").select("whole", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("whole.*")

@@ -164,7 +164,7 @@ def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> Data
     return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_id bigint, counts binary, odd binary"), "shingles")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Batches of sorted rows cut anew so that no value of ``column`` is spread over two."""
     held: list[pa.RecordBatch] = []
     for b in batches:
@@ -340,7 +340,7 @@ def meet_apart(labelled: DataFrame) -> DataFrame:
 def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFrame:
     """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, role, counts, odd) that may be linked."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _runs(batches, "key"):
+        for b in whole_runs(batches, "key"):
             key, own, label, role = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role"))
             points, odd = _points(b.column("counts")), _odd_counts(b.column("odd"))
             edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))

@@ -38,7 +38,8 @@ class WordTokens:
     same ids wherever it stands.  Words are known by 64-bit hashes.  New ones
     of Western letters with marks behind them are split by the vocabulary model
     directly, which gives the same ids as the whole tokenizer.  A table that is
-    half full is emptied and learns again."""
+    half full is emptied and learns again.  Texts that hold one of the
+    tokenizer's special markers, even inside a word, are encoded as a whole."""
 
     slots = 1 << 22
 
@@ -47,7 +48,7 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.markers = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.marks: dict[str, list[int]] = {"": []}
         self._clear()
@@ -94,6 +95,18 @@ class WordTokens:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of a slice of texts, and where each text's begin."""
+        text = data.tobytes()
+        if not any(m in text for m in self.markers):
+            return self._encode_words(data, offsets)
+        found = []
+        for s, e in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            if any(m in text[s:e] for m in self.markers):
+                found.append(np.array(self.tokenizer.encode(text[s:e].decode(), add_special_tokens=False).ids, np.uint32))
+            else:
+                found.append(self._encode_words(data[s:e], np.array([0, e - s]))[0])
+        return np.concatenate(found), np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, at = word_hashes(data, offsets)
         hashes |= np.uint64(1)
         slot = self._slot(hashes)

@@ -12,9 +12,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.sampling import sample_per_label, texts_of
@@ -109,9 +108,9 @@ def fit(texts: DataFrame) -> SubwordClassifier | None:
     return SubwordClassifier(shares, labels)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
-                  id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
-    """``docs`` with a column ``quality_score``: how likely the label is 1, by the text alone.
+def quality_of(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
+               id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Column:
+    """A column of ``docs``: how likely the label of a row is 1, by the text alone.
 
     Learns from at most ``per_label`` rows of each label (0 and 1) that
     ``labels`` gives for ids of ``docs``.  Null and empty texts get the score of a text without
@@ -121,11 +120,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1000,
     model = fit(texts_of(docs, sample_per_label(present, id_col, label_col, per_label), id_col, text_col))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        model, texts = shared.value, pa.array(texts, pa.string(), from_pandas=True)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        model = shared.value
         if model is None:
-            return pd.Series(np.ones(len(texts)))
-        return pd.Series(np.concatenate([np.zeros(0), *(model.score(data, offsets) for _, _, data, offsets in text_slices(texts))]))
+            return pa.array(np.ones(len(texts)))
+        return pa.array(np.concatenate([np.zeros(0), *(model.score(data, offsets) for _, _, data, offsets in text_slices(texts))]))
 
-    return docs.withColumn("quality_score", score(F.col(text_col)))
+    return score(F.col(text_col))

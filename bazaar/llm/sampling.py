@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm.ranking import first_rows
+
 
 def sample_per_label(labelled: DataFrame, id_col: str, label_col: str, most: int) -> DataFrame:
     """(id, label) of at most ``most`` rows of each label, chosen by a hash of the id; null ids and labels take no part.
 
-    Reads only these two columns, so the whole table is considered.  Every task
-    keeps no more than ``most`` rows of a label before anything is shuffled."""
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    return (labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place"))
+    Reads only these two columns, so the whole table is considered."""
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
+    return first_rows(rows, "label", [F.xxhash64("id"), F.col("id")], most).drop("rank")
 
 
 def texts_of(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
