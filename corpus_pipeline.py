@@ -8,7 +8,6 @@ before kept, written as Parquet and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaar.llm import exact_copies, jobs, mixing, near_copies, packing, quality
 from bazaar.session import materialise
@@ -16,7 +15,7 @@ from bazaar.session import materialise
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return quality.score_quality(docs, jobs.quality_labels(spark, tables_dir)).where("quality_score >= 0.5").drop("quality_score")
+    return docs.where(quality.quality_of(docs, jobs.quality_labels(spark, tables_dir)) >= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
