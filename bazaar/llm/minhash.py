@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm import bloom
@@ -32,6 +32,8 @@ FACTORS = np.random.default_rng(11).integers(1, 1 << 63, MINHASHES, dtype=np.uin
 # Pairs agree in fewer minhashes than expected by this many standard deviations once in 300,000 times.
 DEVIATIONS = 4.5
 ROWS_AT_ONCE = 256
+ODD_BITS = 10
+LEADS = 4
 
 
 def minhashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -48,10 +50,29 @@ def bands_of(least: np.ndarray) -> np.ndarray:
     return mix((rows * weights).sum(2) + np.arange(2 * BANDS, dtype=np.uint64))
 
 
-def least_agreeing(percent: int) -> int:
-    """Minhashes in which two sets of this similarity agree, but for rare cases."""
-    share = percent / 100
-    return int(MINHASHES * share - DEVIATIONS * np.sqrt(MINHASHES * share * (1 - share)))
+def sketch_of(least: np.ndarray, shingles: np.ndarray) -> bytes:
+    """The size of a set, one byte of each of its minhashes, and for 1024 groups of shingles whether their number is odd."""
+    odd = np.bincount((mix(shingles) >> np.uint64(64 - ODD_BITS)).astype(np.int64), minlength=1 << ODD_BITS) & 1
+    return np.int64(len(shingles)).tobytes() + (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes() + np.packbits(odd).tobytes()
+
+
+class Sketches:
+    """Sketches of many sets, to tell which pairs may be linked."""
+
+    def __init__(self, column: pa.Array, like: Likeness):
+        rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), 8 + MINHASHES + (1 << ODD_BITS) // 8)
+        self.size = rows[:, :8].copy().view(np.int64)[:, 0]
+        self.marks, self.odd = rows[:, 8:8 + MINHASHES], rows[:, 8 + MINHASHES:].copy().view(np.uint64)
+        self.like, share = like, like.percent / 100
+        self.least = int(MINHASHES * share - DEVIATIONS * np.sqrt(MINHASHES * share * (1 - share)))
+
+    def may_link(self, i: np.ndarray, other: "Sketches", j: np.ndarray) -> np.ndarray:
+        """Whether sets ``i`` may be linked with the others' ``j``: they agree in enough minhashes, and the odd groups of one set
+        that are even in the other, each of which has a shingle in one set only, are not too many."""
+        likely = (self.marks[i] == other.marks[j]).sum(1) >= self.least
+        differ = np.bitwise_count(self.odd[i[likely]] ^ other.odd[j[likely]]).sum(1, dtype=np.int64)
+        likely[likely] = differ <= self.like.most_different(self.size[i[likely]] + other.size[j[likely]])
+        return likely
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -60,20 +81,20 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, size, set_key, bands, marks) of every row; marks are one byte of each minhash."""
-    names = ["doc_id", "size", "set_key", "bands", "marks"]
+    """(doc_id, size, set_key, bands, sketch) of every row."""
+    names = ["doc_id", "size", "set_key", "bands", "sketch"]
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for first in range(0, b.num_rows, ROWS_AT_ONCE):
                 some = b.slice(first, ROWS_AT_ONCE)
-                size, keys, bands, marks, held = [], [], [], [], []
+                size, keys, bands, sketches, held = [], [], [], [], []
 
                 def flush() -> None:
                     if held:
                         least = minhashes(held)
                         bands.extend(r.tobytes() for r in bands_of(least))
-                        marks.extend(r.tobytes() for r in (mix(least) >> np.uint64(56)).astype(np.uint8))
+                        sketches.extend(map(sketch_of, least, held))
                         held.clear()
 
                 for _, s in shingle_sets(some.column(1), words):
@@ -84,14 +105,14 @@ def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> Data
                     else:
                         flush()
                         bands.append(None)
-                        marks.append(None)
+                        sketches.append(None)
                     if sum(map(len, held)) > 1 << 14:
                         flush()
                 flush()
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(size, pa.int64()), *(pa.array(c, pa.binary()) for c in (keys, bands, marks))], names)
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(size, pa.int64()), *(pa.array(c, pa.binary()) for c in (keys, bands, sketches))], names)
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_key binary, bands binary, marks binary"), "minhashes")
+    return materialise(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(signed, f"doc_id {kind}, size bigint, set_key binary, bands binary, sketch binary"), "minhashes")
 
 
 def _table_keys(sets: DataFrame) -> DataFrame:
@@ -116,12 +137,10 @@ def _table_keys(sets: DataFrame) -> DataFrame:
 
 def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, like: Likeness, id_col: str, text_col: str) -> DataFrame:
     """(u, v) of the ``pairs`` (a, b) whose whole sets are similar enough."""
-    least = least_agreeing(like.percent)
-
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x, y = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint8).reshape(-1, MINHASHES) for c in (2, 3))
-            keep = pa.array((x == y).sum(1) >= least)
+            every = np.arange(b.num_rows)
+            keep = pa.array(Sketches(b.column(2), like).may_link(every, Sketches(b.column(3), like), every))
             yield pa.RecordBatch.from_arrays([b.column(0).filter(keep), b.column(1).filter(keep)], ["a", "b"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +163,7 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, l
         one = pairs.join(values.select(F.col("set_id").alias("a"), F.col(column).alias("x")), "a")
         return one.join(values.select(F.col("set_id").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
 
-    close = materialise(beside(pairs, sets, "marks").mapInArrow(agree, "a bigint, b bigint"), "close")
+    close = materialise(beside(pairs, sets, "sketch").mapInArrow(agree, "a bigint, b bigint"), "close")
     asked = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
     asked = materialise(sets.join(asked, "set_id", "left_semi").select("set_id", "set_key", "first_id", F.xxhash64("first_id").alias("hash")), "asked")
     # few texts are asked for: the filter keeps all others out of the shuffle
@@ -154,26 +173,24 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, l
     return materialise(beside(close, whole, "shingles").mapInArrow(compare, "u bigint, v bigint"), "links")
 
 
-def _similar_apart(parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of sets with different labels that meet in ``parts`` (key, set_id, label, role) and agree in enough minhashes."""
-    least = least_agreeing(percent)
-
+def _similar_apart(parts: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
+    """Distinct pairs (a, b) of sets with different labels that meet in ``parts`` (key, set_id, label, role) and may be linked."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in whole_runs(batches, "key"):
             key, own, label, role = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role"))
-            marks = np.frombuffer(b"".join(b.column("marks").to_pylist()), np.uint8).reshape(len(key), -1)
+            sketches = Sketches(b.column("sketch"), like)
             at, end = np.arange(len(key)), np.searchsorted(key, key, "right")
             step = 1
             while len(at := at[at + step < end[at]]):  # each row with the row ``step`` further on under its key
                 other = at + step
                 near = at[(label[at] != label[other]) & ((role[at] == ALL) | (role[at] != role[other]))]
-                near = near[(marks[near] == marks[near + step]).sum(1) >= least]
+                near = near[sketches.may_link(near, sketches, near + step)]
                 if len(near):
                     x, y = own[near], own[near + step]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
                 step += 1
 
-    rows = parts.join(sets.select("set_id", "marks"), "set_id").repartition("key").sortWithinPartitions("key")
+    rows = parts.join(sets.select("set_id", "sketch"), "set_id").repartition("key").sortWithinPartitions("key")
     return materialise(rows.mapInArrow(paired, "a bigint, b bigint").distinct(), "pairs")
 
 
@@ -187,23 +204,26 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 2, id_col:
     ``kept``.  Texts without words are linked with nothing.  Ids are whole
     numbers; a row with a null id is not linked, has no component and is kept.
 
-    Equal sets count once.  Under each key all sets are first compared with the
-    one of the smallest number, which joins most groups however large they are;
-    then those that are still apart, in blocks."""
+    Equal sets count once.  Each key is led by its set of the smallest number, and
+    each set is first compared with the few leads that it shares most keys with,
+    which joins most groups however large they are; then all sets under a key that
+    are still apart are compared, in blocks."""
     like = Likeness(percent)
     signatures = _signatures(docs, words, id_col, text_col)
     sets = materialise(signatures.where("doc_id is not null and set_key is not null").groupBy("set_key")
-                       .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
+                       .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
                        .withColumn("set_id", F.monotonically_increasing_id()), "distinct")
     keys = _table_keys(sets)
     leads = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last")
-    first_pairs = materialise(keys.join(leads, "key").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct(), "pairs")
+    met = keys.join(leads, "key").where("a < set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
+    nearest = Window.partitionBy("b").orderBy(F.desc("times"), "a")
+    first_pairs = materialise(met.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= LEADS).select("a", "b"), "pairs")
     links = _confirmed(docs, sets, first_pairs, words, like, id_col, text_col)
 
     groups = connected_components(links)
     labelled = materialise(keys.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    more_pairs = _similar_apart(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")), sets, percent)
+    more_pairs = _similar_apart(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")), sets, like)
     more = _confirmed(docs, sets, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), words, like, id_col, text_col)
     groups = connected_components(links.union(more))
     members = sets.join(groups, F.col("set_id") == F.col("vertex"), "left").select("set_key", "first_id", F.coalesce("root", "set_id").alias("root"))
