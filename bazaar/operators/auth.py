@@ -5,27 +5,29 @@ key's first attempt and again at the first attempt more than ``window``
 after the current window's start; the first ``limit`` attempts of a window
 are allowed, later ones are blocked and neither count nor move the window.
 
-Window starts depend only on the times, so the work splits into sessions:
-an attempt more than ``window`` after the key's previous attempt always
-opens a window.  Sessions are found with per-hour buckets (no window over a
-whole key), and whole sessions are then walked in sorted order by
-``mapInPandas`` with the key state carried across Arrow batches, so a busy
-key is spread over many tasks and no task holds more than one batch.
+Window starts depend only on the times.  An address's attempts are cut into
+blocks of a few windows.  A block alone tells, for each moment at which the
+window before it may end, which window is open when the block ends; these few
+facts of its blocks are then joined up for each address, and every block is
+decided by itself.  So an address that sends most attempts, even without a
+pause, is spread over many tasks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions import text as T
 
 MINUTE_US = 60_000_000
-BUCKET_US = 3_600_000_000
+WINDOWS_PER_BLOCK = 4
+NEVER_US = -(1 << 62)
 
 
 def email_key(c) -> Column:
@@ -61,75 +63,119 @@ def last_logins(users: DataFrame, outcomes: DataFrame) -> DataFrame:
             .drop("_last"))
 
 
-def _sessions(df: DataFrame, keys: list[str], window_us: int) -> DataFrame:
-    """Add ``_session``: the time (µs) of the attempt that opens the session.
-
-    The previous attempt of each row is found inside its (key, hour) bucket;
-    for a bucket's first row, it is the last attempt of the key's previous
-    non-empty bucket, taken from a small per-bucket summary."""
-    us = F.unix_micros("_ts")
-    d = df.withColumn("_us", us).withColumn("_b", F.floor(F.col("_us") / BUCKET_US))
-    order = ["_us", "_id"]
-    wb = Window.partitionBy(*keys, "_b").orderBy(*order)
-    d = d.withColumn("_prev", F.lag("_us").over(wb))
-    buckets = d.groupBy(*keys, "_b").agg(F.max("_us").alias("_bmax"))
-    wk = Window.partitionBy(*keys).orderBy("_b")
-    buckets = buckets.withColumn("_carry", F.lag("_bmax").over(wk))
-    d = d.join(buckets.select(*keys, "_b", "_carry"), [*keys, "_b"])
-    prev = F.coalesce("_prev", "_carry")
-    d = d.withColumn("_start", prev.isNull() | ((F.col("_us") - prev) > window_us))
-    # session = latest opening time at or before the row: running max inside
-    # the bucket, seeded with the latest opening of earlier buckets
-    d = d.withColumn("_open", F.max(F.when(F.col("_start"), F.col("_us"))).over(
-        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # rows before their bucket's first opening belong to the last opening of
-    # an earlier bucket, taken from the per-bucket summary
-    opens = d.where("_start").groupBy(*keys, "_b").agg(F.max("_us").alias("_last_open"))
-    prior = buckets.select(*keys, "_b").join(opens, [*keys, "_b"], "left").withColumn(
-        "_prior", F.max("_last_open").over(wk.rowsBetween(Window.unboundedPreceding, -1)))
-    d = d.join(prior.select(*keys, "_b", "_prior"), [*keys, "_b"])
-    return d.withColumn("_session", F.coalesce("_open", "_prior")) \
-        .drop("_prev", "_carry", "_start", "_open", "_prior", "_b")
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows cut anew so that no (key, block) is spread over two frames."""
+    held: list[pd.DataFrame] = []
+    for rows in batches:
+        if not len(rows):
+            continue
+        last = (rows["_key"] == rows["_key"].iloc[-1]) & (rows["_block"] == rows["_block"].iloc[-1])
+        if last.all() and held and (held[-1]["_key"].iloc[-1], held[-1]["_block"].iloc[-1]) == (rows["_key"].iloc[0], rows["_block"].iloc[0]):
+            held.append(rows)
+            continue
+        yield pd.concat([*held, rows[~last]])
+        held = [rows[last]]
+    if held:
+        yield pd.concat(held)
+
+
+def _block_edges(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Where the blocks of sorted rows begin, and the number of each row's block."""
+    key, block = rows["_key"].to_numpy(), rows["_block"].to_numpy()
+    new = np.ones(len(rows), bool)
+    new[1:] = (key[1:] != key[:-1]) | (block[1:] != block[:-1])
+    return np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _exits(window_us: int):
+    """For each block: how a window that is open when the block begins decides which one is open when it ends.
+
+    Every attempt points to the one that would open the next window.  The
+    pointers are doubled until they span the block, and lead each attempt to the
+    block's last window if it opens one itself.  Attempts with the same last
+    window are one row: it holds for a window that ends before ``_until``."""
+    span = window_us * WINDOWS_PER_BLOCK
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_blocks(batches):
+            if not len(rows):
+                continue
+            starts, group = _block_edges(rows)
+            ends = np.append(starts[1:], len(rows))[group]
+            us = rows["_us"].to_numpy(np.int64)
+            into = us - rows["_block"].to_numpy(np.int64) * span
+            at = group * (span + window_us + 1) + into  # one time line, on which no window reaches the next block
+            following = np.searchsorted(at, at + window_us, side="right")
+            last = np.where(following < ends, following, np.arange(len(rows)))
+            for _ in range(WINDOWS_PER_BLOCK.bit_length()):
+                last = last[last]
+            last = np.searchsorted(at, at[last])  # of attempts at the same time the first one opens the window
+            before = np.empty(len(rows), np.int64)
+            before[1:] = into[:-1]
+            before[starts] = -1
+            can_open = before < window_us  # an earlier window may end just before this attempt
+            piece_ends = np.append((last[1:] != last[:-1]) | ~can_open[1:] | (group[1:] != group[:-1]), True)
+            keep = np.flatnonzero(can_open & piece_ends)
+            yield pd.DataFrame({"_key": rows["_key"].to_numpy()[keep], "_block": rows["_block"].to_numpy()[keep], "_until": us[keep],
+                                "_start": us[last[keep]], "_used": ends[keep] - last[keep], "_size": (ends - starts[group])[keep]})
+    return run
+
+
+def _entries(window_us: int):
+    """The window that is open when each block begins, and its attempts so far, from the sorted rows of ``_exits``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = block = start = None
+        used = size = 0
+        left = True  # whether the window open at the end of the current block is known
+        for rows in batches:
+            out = []
+            for k, b, until, opened, count, n in rows[["_key", "_block", "_until", "_start", "_used", "_size"]].itertuples(index=False, name=None):
+                if (k, b) != (key, block):
+                    if not left:
+                        used += size  # the same window goes on
+                    if k != key:
+                        start, used = None, 0
+                    key, block, size, left = k, b, n, False
+                    out.append((k, b, start, used))
+                if not left and (start is None or start + window_us < until):
+                    start, used, left = opened, count, True
+            yield pd.DataFrame({"_key": [r[0] for r in out], "_block": pd.array([r[1] for r in out], "Int64"),
+                                "_open": pd.array([r[2] for r in out], "Int64"), "_so_far": pd.array([r[3] for r in out], "Int64")})
+    return run
 
 
 def _walk(window_us: int):
-    """mapInPandas body: rows arrive sorted by (key, session, time, id).
+    """Decisions for rows that arrive sorted by (key, block, time, id), each with the window open when its block begins.
 
     The walk jumps window by window: the rows of a window are found with one
     binary search, so the Python loop runs once per window, not per row."""
-    def run(batches):
-        last = None          # (key, session) of the previous batch's last row
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None          # (key, block) of the previous batch's last row
         w, used = 0, 0
         for pdf in batches:
             n = len(pdf)
             if n == 0:
                 continue
-            key = pdf["_key"].to_numpy()
-            ses = pdf["_session"].to_numpy(dtype=np.int64)
-            t = pdf["_us"].to_numpy(dtype=np.int64)
-            lim = pdf["_limit"].to_numpy(dtype=np.int64)
-            new_group = np.ones(n, dtype=bool)
-            new_group[1:] = (key[1:] != key[:-1]) | (ses[1:] != ses[:-1])
-            if last is not None and (key[0], ses[0]) == last:
-                new_group[0] = False
-            ends = np.append(np.flatnonzero(new_group[1:]) + 1, n)
-            starts = np.empty(n, dtype=np.int64)
-            pos = np.empty(n, dtype=np.int64)
-            i, g = 0, 0
-            while i < n:
-                while ends[g] <= i:
-                    g += 1
-                end = ends[g]
-                if new_group[i] or t[i] - w > window_us:
-                    w, used = int(t[i]), 0
-                j = i + int(np.searchsorted(t[i:end], w + window_us, side="right"))
-                starts[i:j] = w
-                pos[i:j] = used + np.arange(1, j - i + 1)
-                used += j - i
-                i = j
+            t, lim = pdf["_us"].to_numpy(np.int64), pdf["_limit"].to_numpy(np.int64)
+            opened, so_far = pdf["_open"].to_numpy(np.int64), pdf["_so_far"].to_numpy(np.int64)
+            key, block = pdf["_key"].to_numpy(), pdf["_block"].to_numpy()
+            edges, _ = _block_edges(pdf)
+            starts, pos = np.empty(n, np.int64), np.empty(n, np.int64)
+            for i, end in zip(edges.tolist(), np.append(edges[1:], n).tolist(), strict=True):
+                if (key[i], block[i]) != last:
+                    w, used = int(opened[i]), int(so_far[i])
+                while i < end:
+                    if t[i] - w > window_us:
+                        w, used = int(t[i]), 0
+                    j = i + int(np.searchsorted(t[i:end], w + window_us, side="right"))
+                    starts[i:j] = w
+                    pos[i:j] = used + np.arange(1, j - i + 1)
+                    used += j - i
+                    i = j
+                last = None
+            last = (key[-1], block[-1])
             allowed = pos <= lim
             retry = np.where(allowed, np.nan, -((t - starts - window_us) // MINUTE_US))
-            last = (key[-1], ses[-1])
             yield pd.DataFrame({"_id": pdf["_id"].to_numpy(), "_wstart": starts, "allowed": allowed,
                                 "retry_minutes": pd.array(retry, dtype="Int32")})
     return run
@@ -143,13 +189,16 @@ def throttle(attempts: DataFrame, key_cols: list[str], limits: Column, window: d
     attempt kind, which should then be part of ``key_cols``)."""
     window_us = int(window.total_seconds() * 1_000_000)
     key = F.concat_ws("\x01", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key_cols])
-    base = attempts.select(F.col(id_col).alias("_id"), F.col(ts_col).alias("_ts"), key.alias("_key"),
-                           limits.cast("long").alias("_limit"))
-    s = _sessions(base, ["_key"], window_us)
-    s = (s.repartition("_key", "_session")
-         .sortWithinPartitions("_key", "_session", "_us", "_id")
-         .select("_id", "_key", "_session", "_us", "_limit"))
-    out = s.mapInPandas(_walk(window_us),
-                        "_id long, _wstart long, allowed boolean, retry_minutes int")
+    us = F.unix_micros(ts_col)
+    rows = attempts.select(F.col(id_col).alias("_id"), us.alias("_us"), key.alias("_key"), limits.cast("long").alias("_limit"),
+                           F.floor(us / (window_us * WINDOWS_PER_BLOCK)).alias("_block"))
+    # an address with most attempts is spread over many tasks, block by block; only a few numbers of each block meet in one
+    exits = (rows.select("_key", "_block", "_us").repartition("_key", "_block").sortWithinPartitions("_key", "_block", "_us")
+             .mapInPandas(_exits(window_us), "_key string, _block long, _until long, _start long, _used long, _size long"))
+    entries = (exits.repartition("_key").sortWithinPartitions("_key", "_block", "_until")
+               .mapInPandas(_entries(window_us), "_key string, _block long, _open long, _so_far long"))
+    out = (rows.join(entries, ["_key", "_block"]).withColumn("_open", F.coalesce("_open", F.lit(NEVER_US)))
+           .repartition("_key", "_block").sortWithinPartitions("_key", "_block", "_us", "_id")
+           .mapInPandas(_walk(window_us), "_id long, _wstart long, allowed boolean, retry_minutes int"))
     return out.select(F.col("_id").alias(id_col), F.timestamp_micros("_wstart").alias("window_start"),
                       "allowed", "retry_minutes")

@@ -66,6 +66,21 @@ def test_throttle_example(spark):
                    6: (False, 10), 7: (False, 0), 8: (True, None)}
 
 
+def test_one_unbroken_session_is_decided_in_many_tasks(spark):
+    """An attempt every 40 seconds for two days, some at the same moment, in batches that cut through blocks."""
+    base = dt.datetime(2026, 5, 1)
+    rows = [(i + 1, "10.0.0.1", base + dt.timedelta(seconds=i // 2 * 80 + i % 7 // 6)) for i in range(4320)]
+    df = spark.createDataFrame(rows, "attempt_id long, ip string, attempted_at timestamp").repartition(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        decided = throttle(df, ["ip"], F.lit(5), dt.timedelta(minutes=15)).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    got = {r.attempt_id: (to_us(r.window_start), r.allowed, r.retry_minutes) for r in decided}
+    assert got == sequential_throttle([(a, ip, to_us(ts), "login") for a, ip, ts in rows], lambda k: 5)
+
+
 def test_process_auth_attempts_matches_model(spark, sf001):
     res = {r.attempt_id: (r.allowed, r.outcome, r.user_id) for r in P.process_auth_attempts(spark, sf001).collect()}
     con = duckdb.connect()
