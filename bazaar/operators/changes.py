@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from bazaar.functions import json as J
 from bazaar.functions import text as T
+from bazaar.operators import ledger as L
 from bazaar.operators import quality as Q
 from bazaar.operators.ids import number_rows
-
+from bazaar.session import materialise
 
 
 def empty_strings() -> Column:
@@ -258,33 +259,54 @@ def load_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
 # Patches
 
 
-def _first_after(decided: DataFrame, mark: Column, name: str) -> DataFrame:
-    """Per target, the lowest change_id among rows where ``mark`` holds."""
-    return decided.where(mark).groupBy("target_id").agg(F.min("change_id").alias(name))
+def _decide_product_changes(products: DataFrame, changes: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Updates and deactivations of products, each with accepted and reason, and
+    the decisions of ``others``, events of the same feed that also move SKUs.
+
+    Only changes that claim a SKU or end a product's life must be settled in
+    order; the rest need to know only when their product ended."""
+    v = F.col(Q.BODY)
+    rows = materialise(Q.with_errors(Q.changes_of(changes, "product", ["update", "deactivate"]), Q.PRODUCT_PATCH_RULES,
+                                     "_errs", at_least_one=True).select(
+        "change_id", "changed_at", "action", "target_id", "body",
+        F.when(F.col("action") == "update", F.size("_errs") > 0).otherwise(F.lit(False)).alias("_invalid"),
+        F.when(F.col("action") == "update", J.Field(v, "sku").text).alias("_sku"),
+        ((F.col("action") == "deactivate") | F.coalesce(~J.Field(v, "is_active").boolean, F.lit(False))).alias("_off")), "product_changes")
+    moves = rows.where(~F.col("_invalid") & (F.col("_sku").isNotNull() | F.col("_off"))).select(
+        "change_id", "action", F.col("target_id").alias("row"), F.col("_sku").alias("key"), F.col("_off").alias("off"), F.lit(None).cast("string").alias("fault"))
+    table = products.select(F.col("id").alias("row"), F.col("sku").alias("key"), (~F.coalesce("is_active", F.lit(False))).alias("off"))
+    moves = moves if others is None else moves.unionByName(others)
+    settled = L.settle(table, moves, T.key_text("key"), "sku_taken")
+    done = settled.where("reason is null").select("change_id")
+    ends = (moves.where((F.col("off") | (F.col("action") == "delete")) & F.col("row").isNotNull()).join(done, "change_id", "left_semi")
+            .groupBy(F.col("row").alias("target_id")).agg(F.min(F.when(F.col("action") != "delete", F.col("change_id"))).alias("_off_at"),
+                                                          F.min(F.when(F.col("action") == "delete", F.col("change_id"))).alias("_gone_at")))
+    state = table.select(F.col("row").alias("target_id"), F.lit(True).alias("_known"), F.col("off").alias("_was_off"))
+    rows = rows.join(state, "target_id", "left").join(ends, "target_id", "left").join(settled, "change_id", "left")
+    reason = (F.when(F.col("_invalid"), F.lit("invalid"))
+              .when(F.col("_known").isNull() | (F.col("_gone_at") < F.col("change_id")), F.lit("unknown"))
+              .when(F.col("_was_off") | (F.col("_off_at") < F.col("change_id")), F.lit("inactive")).otherwise(F.col("reason")))
+    decided = rows.withColumn("reason", reason).select("change_id", "changed_at", "action", "target_id", "body", "reason")
+    extra = [] if others is None else [settled.join(others.select("change_id", "action", F.col("row").alias("target_id")), "change_id")
+                                       .select("change_id", F.lit(None).cast("timestamp").alias("changed_at"), "action", "target_id",
+                                               F.lit(None).cast("string").alias("body"), "reason")]
+    for more in extra:
+        decided = decided.unionByName(more)
+    return materialise(decided.withColumn("accepted", F.col("reason").isNull()), "product_decisions")
 
 
 def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply product updates and deactivations in change order.
 
     Returns (new products with decoded tags, decisions)."""
-    v = F.col(Q.BODY)
-    rows = Q.with_errors(Q.changes_of(changes, "product", ["update", "deactivate"]), Q.PRODUCT_PATCH_RULES,
-                         "_errs", at_least_one=True).select(
-        "change_id", "changed_at", "action", "target_id", "body", v.alias("_v"),
-        F.when(F.col("action") == "update", F.size("_errs") > 0).otherwise(F.lit(False)).alias("_invalid"))
-    state = products.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"),
-                            F.coalesce("is_active", F.lit(False)).alias("_was_active"))
-    rows = rows.join(state, "target_id", "left")
-    deactivates = (F.col("action") == "deactivate") | (
-        ~F.col("_invalid") & F.coalesce(J.Field(F.col("_v"), "is_active").boolean == F.lit(False), F.lit(False)))
-    live = F.col("_known").isNotNull() & F.col("_was_active")
-    firsts = _first_after(rows.where(live & ~F.col("_invalid")), deactivates, "_off_at")
-    rows = rows.join(firsts, "target_id", "left")
-    reason = (F.when(F.col("_known").isNull(), F.lit("unknown"))
-              .when(~F.col("_was_active") | (F.col("_off_at") < F.col("change_id")), F.lit("inactive"))
-              .when(F.col("_invalid"), F.lit("invalid")))
-    decided = rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = decided.where("accepted")
+    decided = _decide_product_changes(products, changes)
+    return _patched_products(products, decided), decided.select("change_id", "target_id", "action", "accepted", "reason")
+
+
+def _patched_products(products: DataFrame, decided: DataFrame) -> DataFrame:
+    """The products after the accepted updates and deactivations, tags decoded."""
+    acc = decided.where(F.col("accepted") & F.col("action").isin("update", "deactivate")).withColumn("_v", J.parse("body"))
+
     def f(k):
         return J.Field(F.col("_v"), k)
     upd = F.col("action") == "update"
@@ -319,7 +341,7 @@ def patch_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame,
                    pick("stock_quantity"), active.alias("is_active"),
                    F.coalesce("n_updated_at", "updated_at").alias("updated_at"),
                    "category_id", "created_at")
-    return out, decided.select("change_id", "target_id", "action", "accepted", "reason")
+    return out
 
 
 def patch_users(users: DataFrame, changes: DataFrame, actions=("update",)) -> tuple[DataFrame, DataFrame]:
@@ -556,69 +578,43 @@ def _field_value(v: Column, key: str, typ: str) -> Column:
     return f.long().cast(typ)
 
 
-def _slug_conflicts(cands: DataFrame, accepted: DataFrame, categories: DataFrame) -> DataFrame:
-    """Candidates whose slug another category holds at the candidate's turn,
-    given which slug changes are accepted.  A category holds its stored slug
-    until its first accepted slug change, then each new slug until the next."""
-    held = categories.select(F.col("id").alias("_holder"), F.lit(-1).cast("bigint").alias("_from"),
-                             _lcase(F.col("slug")).alias("_slug"))
-    moves = accepted.select(F.col("target_id").alias("_holder"), F.col("change_id").alias("_from"),
-                            _lcase(F.col("_new_slug")).alias("_slug"))
-    spans = held.unionByName(moves)
-    # one small partition per category: its stored slug and its slug changes
-    w = Window.partitionBy("_holder").orderBy("_from")
-    spans = spans.withColumn("_to", F.lead("_from").over(w))
-    hit = (cands.select("change_id", "target_id", _lcase(F.col("_new_slug")).alias("_slug"))
-           .join(spans, "_slug")
-           .where((F.col("_holder") != F.col("target_id")) & (F.col("_from") < F.col("change_id"))
-                  & (F.col("_to").isNull() | (F.col("_to") > F.col("change_id")))))
-    return hit.select("change_id").distinct()
-
-
-def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int = 64):
-    """Apply category updates in change order.
+def _decide_category_changes(categories: DataFrame, changes: DataFrame, others: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(updates of categories with accepted and reason, what the ledger of slugs says of all changes).
 
-    Rejections: unknown target, invalid body, self-parent, missing parent,
-    and a slug that another category holds at that point.  Whether a slug is
-    free depends on which earlier changes were accepted, so the decisions are
-    found as the fixed point of "decide every change given the others": the
-    decision of a change depends only on earlier ones, so the fixed point is
-    the sequential answer, reached in as many rounds as the longest chain of
-    slug hand-overs (usually two).  Returns (new categories, decisions)."""
+    ``others`` are events of the same feed that also take or free slugs."""
     v = F.col(Q.BODY)
-    rules = Q.optional(Q.CATEGORY_RULES)
-    rows = Q.with_errors(Q.changes_of(changes, "category", ["update"]), rules, "_errs", at_least_one=True).select(
-        "change_id", "changed_at", "target_id", "body", v.alias("_v"),
-        (F.size("_errs") > 0).alias("_invalid"))
-    f_slug, f_name, f_parent = (J.Field(F.col("_v"), k) for k in ("slug", "name", "parent_id"))
-    given = f_slug.text
-    new_slug = (F.when(f_name.is_string & (given.isNull() | (given == "")), T.slugify(f_name.text))
-                .when(f_slug.present, given))
-    rows = rows.withColumn("_new_slug", new_slug).withColumn("_parent", f_parent.long())
-    ids = categories.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
+    slug, name, parent = (J.Field(v, k) for k in ("slug", "name", "parent_id"))
+    new_slug = (F.when(name.is_string & (slug.text.isNull() | (slug.text == "")), T.slugify(name.text)).when(slug.present, slug.text))
     parents = categories.select(F.col("id").alias("_parent"), F.lit(True).alias("_parent_found"))
-    rows = rows.join(ids, "target_id", "left").join(parents, "_parent", "left")
-    static = (F.when(F.col("_known").isNull(), F.lit("unknown"))
-              .when(F.col("_invalid"), F.lit("invalid"))
-              .when(F.coalesce(F.col("_parent") == F.col("target_id"), F.lit(False)), F.lit("self_parent"))
-              .when(F.col("_parent").isNotNull() & F.col("_parent_found").isNull(), F.lit("parent_missing")))
-    rows = _cut(rows.withColumn("_static", static))
-    cands = _cut(rows.where(F.col("_static").isNull() & F.col("_new_slug").isNotNull())
-                 .select("change_id", "target_id", "_new_slug"))
-    accepted = cands
-    for _ in range(max_rounds):
-        conflicted = _slug_conflicts(cands, accepted, categories)
-        nxt = _cut(cands.join(conflicted, "change_id", "left_anti"))
-        if nxt.count() == accepted.count() and nxt.join(accepted, "change_id", "left_anti").isEmpty():
-            break
-        accepted = nxt
-    else:
-        raise RuntimeError("slug decisions did not settle")
-    taken = cands.join(accepted, "change_id", "left_anti").select("change_id", F.lit(True).alias("_taken"))
-    decided = rows.join(taken, "change_id", "left")
-    reason = F.coalesce(F.col("_static"), F.when(F.col("_taken").isNotNull(), F.lit("slug_taken")))
-    decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = decided.where("accepted")
+    rows = (Q.with_errors(Q.changes_of(changes, "category", ["update"]), Q.optional(Q.CATEGORY_RULES), "_errs", at_least_one=True)
+            .select("change_id", "changed_at", "target_id", "body", (F.size("_errs") > 0).alias("_invalid"), new_slug.alias("_new_slug"), parent.long().alias("_parent"))
+            .join(parents, "_parent", "left"))
+    fault = (F.when(F.coalesce(F.col("_parent") == F.col("target_id"), F.lit(False)), F.lit("self_parent"))
+             .when(F.col("_parent").isNotNull() & F.col("_parent_found").isNull(), F.lit("parent_missing")))
+    rows = materialise(rows.withColumn("_fault", fault), "category_changes")
+    events = rows.where(~F.col("_invalid")).select("change_id", F.lit("update").alias("action"), F.col("target_id").alias("row"),
+                                                   F.col("_new_slug").alias("key"), F.lit(False).alias("off"), F.col("_fault").alias("fault"))
+    table = categories.select(F.col("id").alias("row"), F.col("slug").alias("key"), F.lit(False).alias("off"))
+    settled = L.settle(table, events if others is None else events.unionByName(others), _lcase(F.col("key")), "slug_taken")
+    reason = F.when(F.col("_invalid"), F.lit("invalid")).otherwise(F.col("reason"))
+    decided = rows.join(settled, "change_id", "left").withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return materialise(decided, "category_decisions"), settled
+
+
+def patch_categories(categories: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply category updates in change order.
+
+    Rejections: invalid body, unknown target, a slug that another category holds
+    at that point, self-parent and missing parent.  Whether a slug is free depends
+    on earlier changes; the ledger of slugs settles chains of hand-overs of any
+    length.  Returns (new categories, decisions)."""
+    decided, _ = _decide_category_changes(categories, changes)
+    return _patched_categories(categories, decided), decided.select("change_id", "target_id", "accepted", "reason")
+
+
+def _patched_categories(categories: DataFrame, decided: DataFrame) -> DataFrame:
+    """The categories after the accepted updates."""
+    acc = decided.where("accepted").withColumn("_v", J.parse("body"))
 
     def present(k):
         if k == "slug":
@@ -642,13 +638,7 @@ def patch_categories(categories: DataFrame, changes: DataFrame, max_rounds: int
             cols.append(F.coalesce("n_updated_at", "updated_at").alias("updated_at"))
         else:
             cols.append(F.col(col))
-    return c.select(*cols), decided.select("change_id", "target_id", "accepted", "reason")
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a small intermediate result in the shared folder."""
-    from bazaar.session import materialise
-    return materialise(df, "slug_round")
+    return c.select(*cols)
 
 
 # ---------------------------------------------------------------------------
@@ -676,23 +666,44 @@ def _decisions(df: DataFrame, action=None) -> DataFrame:
     return df.select(*cols)
 
 
-def apply_product_feed(products: DataFrame, items: DataFrame, changes: DataFrame, start_id: int):
+def _creates(decided: DataFrame, key: str, fault: Column) -> DataFrame:
+    """Valid create requests as events of the ledger."""
+    return decided.where(~F.col("reason").eqNullSafe("invalid")).select(
+        "change_id", F.lit("create").alias("action"), F.lit(None).cast("bigint").alias("row"), F.col(key).alias("key"), F.lit(False).alias("off"), fault.alias("fault"))
+
+
+def _deletes(changes: DataFrame, entity: str, used: DataFrame) -> DataFrame:
+    """Hard deletes as events of the ledger; ``used`` (row, fault) tells which rows may not go and why."""
+    return (changes.where((F.col("entity") == entity) & (F.col("action") == "delete")).select("change_id", "action", F.col("target_id").alias("row"))
+            .join(used, "row", "left").select("change_id", "action", "row", F.lit(None).cast("string").alias("key"), F.lit(False).alias("off"), "fault"))
+
+
+def _with_settled(created: DataFrame, settled: DataFrame) -> DataFrame:
+    """Create requests with the ledger's decisions where it has one."""
+    said = settled.select("change_id", F.struct("reason").alias("_said"))
+    reason = F.when(F.col("_said").isNotNull(), F.col("_said.reason")).otherwise(F.col("reason"))
+    return (created.join(said, "change_id", "left").withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+            .withColumn("_v", J.parse("body")).drop("_said"))
+
+
+def apply_product_feed(products: DataFrame, items: DataFrame, changes: DataFrame, start_id: int) -> tuple[DataFrame, DataFrame]:
     """Creates, updates, deactivations and hard deletes of products in change
-    order.  Returns (new products with JSON tag text, decisions)."""
-    without_deletes, purge_dec = purge_products(products, items, changes)
-    removed = purge_dec.where("accepted").select("target_id", "change_id")
-    live, dropped = _after_removal(changes, removed, "product", ["update", "deactivate"])
-    patched, patch_dec = patch_products(products, live)
-    created = create_products(products, changes)
-    new_rows = new_product_rows(created, start_id)
-    out = (patched.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
-           .withColumn("tags", F.to_json("tags"))
-           .select(*products.columns).unionByName(new_rows.select(*products.columns)))
-    decisions = (_decisions(created, "create")
-                 .unionByName(_decisions(patch_dec))
-                 .unionByName(_decisions(dropped))
-                 .unionByName(_decisions(purge_dec, "delete")))
-    return out, decisions
+    order: a SKU is free once its product has moved to another or is gone.
+    Returns (new products with JSON tag text, decisions)."""
+    ordered = items.select(F.col("product_id").alias("row")).distinct().withColumn("fault", F.lit("ordered"))
+    deletes = materialise(_deletes(changes, "product", ordered), "deletes")
+    created = materialise(create_products(products, changes).drop("_v"), "creates")
+    # SKUs that no update names and no product gives up go to the first create alone, without the ledger
+    renames = (Q.changes_of(changes, "product", ["update"]).select("target_id", J.Field(F.col(Q.BODY), "sku").text.alias("sku")).where("sku is not null"))
+    leaving = products.join(renames.select(F.col("target_id").alias("id")).union(deletes.select("row")).distinct(), "id", "left_semi")
+    moving = renames.select(T.key_text("sku").alias("_k")).union(leaving.select(T.key_text("sku"))).where("_k is not null").distinct()
+    contested = created.withColumn("_k", T.key_text("sku")).join(moving, "_k", "left_semi")
+    decided = _decide_product_changes(products, changes, deletes.unionByName(_creates(contested, "sku", F.lit(None).cast("string"))))
+    created = _with_settled(created, decided.where("action = 'create'"))
+    gone = decided.where("action = 'delete' and accepted").select(F.col("target_id").alias("id"))
+    out = (_patched_products(products, decided).join(gone, "id", "left_anti").withColumn("tags", F.to_json("tags"))
+           .select(*products.columns).unionByName(new_product_rows(created, start_id).select(*products.columns)))
+    return out, _decisions(created, "create").unionByName(_decisions(decided.where("action <> 'create'")))
 
 
 def apply_user_feed(users: DataFrame, orders: DataFrame, items: DataFrame, changes: DataFrame, start_id: int):
@@ -713,16 +724,20 @@ def apply_user_feed(users: DataFrame, orders: DataFrame, items: DataFrame, chang
     return decisions, out_users, new_orders, new_items
 
 
-def apply_category_feed(categories: DataFrame, products: DataFrame, changes: DataFrame, start_id: int):
-    """Creates, updates and guarded deletes of categories.  Returns (new
-    categories, decisions)."""
-    _, del_dec = delete_categories(categories, products, changes)
-    removed = del_dec.where("accepted").select("target_id", "change_id")
-    live, dropped = _after_removal(changes, removed, "category", ["update"])
-    patched, patch_dec = patch_categories(categories, live)
-    created = create_categories(categories, changes)
-    out = (patched.join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
+def apply_category_feed(categories: DataFrame, products: DataFrame, changes: DataFrame, start_id: int) -> tuple[DataFrame, DataFrame]:
+    """Creates, updates and guarded deletes of categories in change order: a slug
+    is free once its category has moved to another or is gone.  Parents, children
+    and products are those of the tables before the feed; what a delete removes
+    is no parent afterwards.  Returns (new categories, decisions)."""
+    removed = materialise(delete_categories(categories, products, changes)[1].where("accepted").select("target_id", "change_id"), "removed")
+    used = (categories.where("parent_id is not null").select(F.col("parent_id").alias("row"), F.lit("has_children").alias("fault"))
+            .union(products.where("category_id is not null").select("category_id", F.lit("has_products")).distinct())
+            .groupBy("row").agg(F.min("fault").alias("fault")))
+    created = materialise(create_categories(categories, changes).drop("_v"), "creates")
+    others = _creates(created, "slug", F.when(F.col("reason") == "parent_missing", F.col("reason")))
+    decided, settled = _decide_category_changes(categories, changes, others.unionByName(_deletes(changes, "category", used)))
+    created = _with_settled(created, settled)
+    deletes = changes.where("entity = 'category' and action = 'delete'").join(settled, "change_id").withColumn("accepted", F.col("reason").isNull())
+    out = (_patched_categories(categories, decided).join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
            .unionByName(new_category_rows(created, start_id)))
-    decisions = (_decisions(created, "create").unionByName(_decisions(patch_dec, "update"))
-                 .unionByName(_decisions(dropped)).unionByName(_decisions(del_dec, "delete")))
-    return out, decisions
+    return out, (_decisions(created, "create").unionByName(_decisions(decided, "update")).unionByName(_decisions(deletes)))

@@ -117,6 +117,9 @@ def test_patch_products(spark, tables):
         else:
             if M.product_errors(ch["body"], required=False, at_least_one=True):
                 continue
+            sku = M.parse(ch["body"]).get("sku")
+            if sku is not None and any(o["sku"] is not None and M.fold(o["sku"]) == M.fold(sku) for i, o in state.items() if i != ch["target_id"]):
+                continue
             for k, v in M.parse(ch["body"]).items():
                 if k == "price":
                     v = M.cents(v)
@@ -325,3 +328,20 @@ def test_slug_hand_over_within_one_batch(spark):
     reasons = {r.change_id: r.reason for r in decided.collect()}
     assert reasons == {10: "slug_taken", 11: None, 12: None, 13: None, 14: "slug_taken", 15: None}
     assert {r.id: r.slug for r in new.collect()} == {1: "y", 2: "new-beta", 3: "x"}
+
+
+def test_long_chain_of_slug_hand_overs(spark):
+    """Category k takes the slug that category k + 1 has just left, a thousand times over; a refused change holds up those after it."""
+    import datetime as dt
+
+    from bazaar.operators.changes import patch_categories
+    from bazaar.sources.tables import schema_of
+    t, n = dt.datetime(2026, 5, 2), 1000
+    cats = spark.createDataFrame([(i, f"C{i}", None, f"s{i}", None, True, 0, None, None, None, t, t) for i in range(1, n + 1)], schema_of("categories"))
+    free = [(n - i, t, "category", "update", i, 1, "admin", f'{{"slug": "{"free" if i == n else f"S{i + 1}".lower()}"}}') for i in range(n, 0, -1)]
+    new, decided = patch_categories(cats, spark.createDataFrame(free, schema_of("entity_changes")))
+    assert decided.where("accepted").count() == n
+    assert {r.id: r.slug for r in new.collect()} == {i: f"s{i + 1}" if i < n else "free" for i in range(1, n + 1)}
+    held = [(c[0], *c[1:7], '{"slug": "s1"}') if c[4] == n // 2 else c for c in free]  # s1 is taken until the end
+    _, decided = patch_categories(cats, spark.createDataFrame(held, schema_of("entity_changes")))
+    assert {r.target_id for r in decided.where("not accepted").collect()} == set(range(1, n // 2 + 1))

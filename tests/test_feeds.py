@@ -1,6 +1,7 @@
 """Whole-feed change jobs: every change decided once, consistent with the
 single-purpose jobs, and snapshots without removed rows."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -26,26 +27,89 @@ def latest_output(spark, job):
     return os.path.join(base, runs[-1])
 
 
+def product_model(d, feed):
+    """The product feed one change at a time: decisions, and the SKU of every product left."""
+    prods = {r["id"]: {"sku": r["sku"], "on": r["is_active"] is True} for r in M.rows(d, "SELECT id, sku, is_active FROM products")}
+    ordered = {r["product_id"] for r in M.rows(d, "SELECT DISTINCT product_id FROM order_items")}
+    out, holders = {}, {}
+    for i, p in prods.items():
+        if p["sku"] is not None:
+            holders.setdefault(M.fold(p["sku"]), set()).add(i)
+
+    def hold(i, sku):
+        if prods.get(i, {}).get("sku") is not None:
+            holders[M.fold(prods[i]["sku"])].discard(i)
+        if sku is not None:
+            holders.setdefault(M.fold(sku), set()).add(i)
+
+    for ch in feed:
+        cid, target, body = ch["change_id"], ch["target_id"], M.parse(ch["body"]) if ch["body"] else None
+        p = prods.get(target)
+        if ch["action"] == "create":
+            reason = "invalid" if M.product_errors(ch["body"]) else None
+            if not reason:
+                sku = body.get("sku")
+                sku = M.gen_sku(ch) if sku is None or not sku.strip() else sku
+                if holders.get(M.fold(sku)):
+                    reason = "sku_taken"
+                else:
+                    hold(-cid, sku)
+                    prods[-cid] = {"sku": sku, "on": True}
+        elif ch["action"] == "delete":
+            reason = "not_found" if p is None else "ordered" if target in ordered else None
+            if not reason:
+                hold(target, None)
+                del prods[target]
+        else:
+            update = ch["action"] == "update"
+            reason = ("invalid" if update and M.product_errors(ch["body"], required=False, at_least_one=True) else
+                      "unknown" if p is None else None if p["on"] else "inactive")
+            sku = body.get("sku") if update and not reason else None
+            if sku is not None and holders.get(M.fold(sku), set()) - {target}:
+                reason = "sku_taken"
+            if not reason:
+                if sku is not None:
+                    hold(target, sku)
+                    p["sku"] = sku
+                p["on"] = update and M.to_bool(body.get("is_active", True))
+        out[cid] = (ch["action"], reason is None, reason)
+    return out, sorted(str(p["sku"]) for p in prods.values())
+
+
 def test_product_feed(spark, tables):
     got = decided(P.apply_product_changes(spark, tables))
-    feed = M.rows(tables, "SELECT change_id, action, target_id FROM entity_changes WHERE entity = 'product'")
-    assert set(got) == {c["change_id"] for c in feed}
-    creates = {r.change_id: (r.accepted, r.reason) for r in P.create_products(spark, tables).collect()}
-    purges = {r.change_id: (r.accepted, r.reason) for r in P.purge_products(spark, tables).collect()}
-    for cid, exp in creates.items():
-        assert got[cid][1:] == exp
-    for cid, exp in purges.items():
-        assert got[cid][1:] == exp
-    removed = {c["target_id"]: c["change_id"] for c in feed if c["change_id"] in purges and purges[c["change_id"]][0]}
-    for c in feed:
-        if c["action"] in ("update", "deactivate") and c["target_id"] in removed \
-                and removed[c["target_id"]] < c["change_id"]:
-            assert got[c["change_id"]][1:] == (False, "unknown")
+    feed = M.changes(tables, "product", ["create", "update", "deactivate", "delete"])
+    expected, skus = product_model(tables, feed)
+    assert got == expected
     out = spark.read.parquet(latest_output(spark, "apply_product_changes") + "/products")
-    ids = {r.id for r in out.select("id").collect()}
-    assert not ids & set(removed)
-    n_before = M.rows(tables, "SELECT count(*) AS n FROM products")[0]["n"]
-    assert len(ids) == n_before - len(removed) + sum(1 for a, r in creates.values() if a)
+    assert sorted(str(r.sku) for r in out.select("sku").collect()) == skus
+    assert out.select("id").distinct().count() == len(skus)
+
+
+def test_skus_pass_from_hand_to_hand(spark):
+    """An update and a later create ask for one SKU; others wait for a product to move or to go."""
+    from bazaar.operators.changes import apply_product_feed
+    from bazaar.sources.tables import schema_of
+    t = dt.datetime(2026, 5, 2)
+    products = spark.createDataFrame([(i, f"P{i}", None, None, None, f"K{i}", 1, True, None, t, t) for i in (1, 2, 3)], "id long, name string, price decimal(10,2), tags string,"
+                                     " description string, sku string, stock_quantity int, is_active boolean, category_id long, created_at timestamp, updated_at timestamp")
+    items = spark.createDataFrame([], "product_id long")
+    changes = spark.createDataFrame([(c, t, "product", a, i, 1, "admin", b) for c, a, i, b in [
+        (1, "create", None, '{"name": "a", "price": 1, "sku": "k2"}'),
+        (2, "update", 1, '{"sku": "NEW-1"}'),
+        (3, "create", None, '{"name": "b", "price": 1, "sku": "new-1 "}'),
+        (4, "create", None, '{"name": "c", "price": 1, "sku": "K1"}'),
+        (5, "delete", 2, None),
+        (6, "update", 3, '{"sku": "K2"}'),
+        (7, "create", None, '{"name": "d", "price": 1, "sku": "K3"}'),
+        (8, "deactivate", 3, None),
+        (9, "update", 3, '{"sku": "K9"}'),
+        (10, "create", None, '{"name": "e", "price": 1, "sku": "K9"}'),
+        (11, "create", None, '{"name": "f", "price": 1, "sku": "K9"}')]], schema_of("entity_changes"))
+    out, decisions = apply_product_feed(products, items, changes, 3)
+    assert {r.change_id: r.reason for r in decisions.collect()} == {
+        1: "sku_taken", 2: None, 3: "sku_taken", 4: None, 5: None, 6: None, 7: None, 8: None, 9: "inactive", 10: None, 11: "sku_taken"}
+    assert sorted(r.sku for r in out.collect()) == ["K1", "K2", "K3", "K9", "NEW-1"]
 
 
 def test_user_feed(spark, tables):
