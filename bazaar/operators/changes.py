@@ -214,7 +214,8 @@ def insert_missing(table: DataFrame, changes: DataFrame, entity: str, key: str)
 
 def append_rows(table: DataFrame, changes: DataFrame, start_id: int) -> DataFrame:
     """Product creates appended as given (no validation), numbered after the
-    largest id, with defaults and both timestamps."""
+    largest id, with defaults and both timestamps.  A stock or price too large
+    for its column becomes null."""
     v = F.col(Q.BODY)
     rows = (Q.changes_of(changes, "product", ["create"]).where(J.is_object(v))
             .select("change_id", "changed_at", v.alias("_v")))
@@ -228,7 +229,7 @@ def append_rows(table: DataFrame, changes: DataFrame, start_id: int) -> DataFram
                              empty_strings())).alias("tags"),
         F.coalesce(f("description").get("string"), F.lit("")).alias("description"),
         f("sku").get("string").alias("sku"),
-        F.coalesce(f("stock_quantity").long(), F.lit(0)).cast("int").alias("stock_quantity"),
+        F.coalesce(f("stock_quantity").long(), F.lit(0)).try_cast("int").alias("stock_quantity"),
         F.coalesce(f("is_active").boolean, F.lit(True)).alias("is_active"),
         F.lit(None).cast("bigint").alias("category_id"))
 
@@ -255,6 +256,30 @@ def load_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     return rows.select("change_id", outcome.alias("outcome"))
 
 
+def reset_catalog(products: DataFrame, changes: DataFrame, start_id: int) -> tuple[DataFrame, DataFrame]:
+    """Load the catalog anew after all ``products`` were made inactive.
+
+    A row is skipped if an earlier loaded row, still active, has its SKU; it
+    fails if a field is wrong or an inactive product has the SKU.  Returns
+    (change_id and outcome of each row, the new products)."""
+    v = F.col(Q.BODY)
+    sku = J.Field(v, "sku").text
+    blank = sku.isNull() | (T.trim_white(sku) == "")
+    rows = Q.with_errors(Q.changes_of(changes, "product", ["create"]), Q.PRODUCT_RULES, "_errs").select(
+        "change_id", "changed_at", "body", (F.size("_errs") > 0).alias("_invalid"), F.when(~blank, sku).alias("_sku"),
+        F.coalesce(J.Field(v, "is_active").boolean, F.lit(True)).alias("_active"))
+    rows = rows.withColumn("_claim", T.key_text("_sku")).join(_existing_keys(products, "sku", T.key_text), "_claim", "left")
+    first = (rows.where(~F.col("_invalid") & F.col("_held_until").isNull() & F.col("_claim").isNotNull())
+             .groupBy("_claim").agg(F.min("change_id").alias("_first"), F.min_by("_active", "change_id").alias("_first_active")))
+    rows = rows.join(first, "_claim", "left")
+    later = F.coalesce(F.col("_first") < F.col("change_id"), F.lit(False))
+    outcome = (F.when(later & F.col("_first_active"), "skipped")
+               .when(F.col("_invalid") | F.col("_held_until").isNotNull() | later, "failed").otherwise("created"))
+    decided = materialise(rows.select("change_id", "changed_at", "body", F.coalesce("_sku", generated_sku()).alias("sku"), outcome.alias("outcome")), "catalog")
+    created = decided.withColumn("accepted", F.col("outcome") == "created").withColumn("_v", J.parse("body"))
+    return decided.select("change_id", "outcome"), new_product_rows(created, start_id)
+
+
 # ---------------------------------------------------------------------------
 # Patches
 

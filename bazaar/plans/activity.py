@@ -51,7 +51,7 @@ def apply_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     logins = t.auth_attempts.where(F.col("kind") == "login")
-    users = _checkpointed(spark, AU.last_logins(t.users, AU.login_outcomes(logins, t.users)))
+    users = _checkpointed(spark, AU.last_logins(t.whole_users, AU.login_outcomes(logins, t.users)))
     users.drop("successes", "failures").write.parquet(new_output_dir(spark, "record_logins") + "/users")
     return users.select("id", "last_login", "successes", "failures")
 
@@ -75,7 +75,7 @@ def process_auth_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .where(F.col("kind") == "login"))
     outcomes = _checkpointed(spark, AU.login_outcomes(allowed_logins, t.users)
                              .select("attempt_id", "attempted_at", "outcome", "user_id"))
-    AU.last_logins(t.users, outcomes).drop("successes", "failures").write.parquet(
+    AU.last_logins(t.whole_users, outcomes).drop("successes", "failures").write.parquet(
         new_output_dir(spark, "process_auth_attempts") + "/users")
     return (decisions.select("attempt_id", "allowed")
             .join(outcomes.select("attempt_id", "outcome", "user_id"), "attempt_id", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import changes as C
 from bazaar.operators import ids as IDS
 from bazaar.session import materialise, new_output_dir
+from bazaar.sources import versions
 from bazaar.sources.tables import Tables
 
 
@@ -44,7 +45,7 @@ def create_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    ch, users = t.entity_changes, t.users
+    ch, users = t.entity_changes, t.whole_users
     decided = _materialise(spark, C.create_users(users, ch))
     out = new_output_dir(spark, "create_users")
     _rejects(decided, ch, out + "/rejected")
@@ -81,10 +82,10 @@ def append_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insert_missing_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    users = t.users
+    users = t.whole_users
     decided = _materialise(spark, C.insert_missing(users, t.entity_changes, "user", "email"))
     rows = C.new_user_rows(decided, IDS.max_id(users))
-    _write(users.unionByName(rows), new_output_dir(spark, "insert_missing_users") + "/users")
+    _write(users.unionByName(rows, allowMissingColumns=True), new_output_dir(spark, "insert_missing_users") + "/users")
     return decided.select("change_id", "email", "inserted")
 
 
@@ -102,6 +103,18 @@ def load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("total"))
 
 
+def reset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deactivate every product and load the catalog anew; returns the counts."""
+    t = Tables(spark, tables_dir)
+    products = t.products
+    outcomes, rows = C.reset_catalog(products, t.entity_changes, IDS.max_id(products))
+    _write(products.withColumn("is_active", F.when(F.col("is_active"), False).otherwise(F.col("is_active")))
+           .unionByName(rows.select(*products.columns)), new_output_dir(spark, "reset_catalog") + "/products")
+    every = outcomes.select("outcome").union(products.where("is_active").select(F.lit("deleted")))
+    return every.agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in ("deleted", "created", "skipped", "failed")],
+                     F.count_if(F.col("outcome") != "deleted").alias("total"))
+
+
 def patch_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     new, decided = C.patch_products(t.products, t.entity_changes)
@@ -115,7 +128,7 @@ def patch_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    new, decided = C.patch_users(t.users, t.entity_changes)
+    new, decided = C.patch_users(t.whole_users, t.entity_changes)
     out = new_output_dir(spark, "patch_users")
     _rejects(decided, t.entity_changes, out + "/rejected")
     _write(new, out + "/users")
@@ -133,7 +146,7 @@ def deactivate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deactivate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    new, decided = C.deactivate_users(t.users, t.entity_changes)
+    new, decided = C.deactivate_users(t.whole_users, t.entity_changes)
     decided = _materialise(spark, decided)
     _write(new, new_output_dir(spark, "deactivate_users") + "/users")
     return decided
@@ -148,15 +161,15 @@ def purge_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purge_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three new tables to one fresh folder; readers switch to it
-    (the folder path) only after all three writes have finished."""
+    """Write the three new tables, then make them current together."""
     t = Tables(spark, tables_dir)
-    decided, users, orders, items = C.purge_users(t.users, t.shop_orders, t.order_items, t.entity_changes)
+    decided, users, orders, items = C.purge_users(t.whole_users, t.shop_orders, t.order_items, t.entity_changes)
     decided = _materialise(spark, decided)
     out = new_output_dir(spark, "purge_users")
     _write(users, out + "/users")
     _write(orders, out + "/shop_orders")
     _write(items, out + "/order_items")
+    versions.publish(spark, tables_dir, {n: f"{out}/{n}" for n in ("users", "shop_orders", "order_items")})
     return decided
 
 
@@ -216,7 +229,7 @@ def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user feed in one job; writes users, shop_orders and order_items
     side by side in one new folder."""
     t = Tables(spark, tables_dir)
-    users, ch = t.users, t.entity_changes
+    users, ch = t.whole_users, t.entity_changes
     decisions, new_users, new_orders, new_items = C.apply_user_feed(
         users, t.shop_orders, t.order_items, ch, IDS.max_id(users))
     decisions = _materialise(spark, decisions)

@@ -40,6 +40,15 @@ def encode_product_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return JS.encode_tags(Tables(spark, tables_dir).products)
 
 
+def encode_for_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in storage form; users and categories are written in theirs."""
+    t = Tables(spark, tables_dir)
+    out = new_output_dir(spark, "encode_for_storage")
+    JS.users_for_storage(t.whole_users).write.parquet(out + "/users")
+    JS.categories_for_storage(t.categories).write.parquet(out + "/categories")
+    return JS.orders_for_storage(t.shop_orders)
+
+
 def export_orders_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the orders as JSON lines and return the written lines read back."""
     path = JS.export_json(Tables(spark, tables_dir).shop_orders, new_output_dir(spark, "orders_json") + "/data")

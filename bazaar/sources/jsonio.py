@@ -139,3 +139,31 @@ def encode_for_storage(df: DataFrame, name: str) -> DataFrame:
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def orders_for_storage(orders: DataFrame) -> DataFrame:
+    """Orders as the shop writes them back: defaults for what is missing, addresses always JSON object text."""
+    def or_default(name: str, default: str) -> Column:
+        return F.when(F.coalesce(name, F.lit("")) == "", F.lit(default)).otherwise(F.col(name)).alias(name)
+
+    def address(name: str) -> Column:
+        return F.when(F.coalesce(J.is_object(J.parse(name)), F.lit(False)), F.col(name)).otherwise(F.lit("{}")).alias(name)
+    new = {"status": or_default("status", "pending"), "payment_status": or_default("payment_status", "pending"), "currency": or_default("currency", "NGN"),
+           "payment_method": or_default("payment_method", ""), "notes": or_default("notes", ""),
+           "shipping_address": address("shipping_address"), "billing_address": address("billing_address")}
+    return orders.select(*[new.get(c, F.col(c)) for c in (
+        "id", "user_id", "order_number", "status", "total_amount", "subtotal", "tax_amount", "shipping_amount", "discount_amount", "currency",
+        "payment_status", "payment_method", "shipping_address", "billing_address", "notes", "shipped_at", "delivered_at")])
+
+
+def users_for_storage(users: DataFrame) -> DataFrame:
+    """Users' writable columns, the password hash among them; no phone is '', no role is a customer."""
+    return users.select("id", "email", "password", "first_name", "last_name", F.coalesce("phone", F.lit("")).alias("phone"),
+                        F.coalesce("role", F.lit("customer")).alias("role"), "is_active", "email_verified", "last_login")
+
+
+def categories_for_storage(categories: DataFrame) -> DataFrame:
+    """Categories' writable columns; missing text is '' and a missing sort order 0."""
+    text = [F.coalesce(c, F.lit("")).alias(c) for c in ("name", "description", "slug")]
+    return categories.select("id", *text, "parent_id", "is_active", F.coalesce("sort_order", F.lit(0)).alias("sort_order"),
+                             *[F.coalesce(c, F.lit("")).alias(c) for c in ("image_url", "meta_title", "meta_description")])

@@ -90,8 +90,9 @@ def schema_matches(expected: StructType, stored: StructType) -> bool:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *,
-               verify: bool = False) -> DataFrame:
-    """Read one table or feed with its fixed schema.
+               verify: bool = False, credentials: bool = False) -> DataFrame:
+    """Read one table or feed with its fixed schema; the users' credential
+    columns only with ``credentials``.
 
     With ``verify`` the stored footer schema is compared first and a mismatch
     raises, instead of letting a wrong type surface as nulls or a task error.
@@ -102,18 +103,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *,
     if verify and not schema_matches(schema, stored_schema(spark, path)):
         raise ValueError(f"stored schema of {name} differs from its documented schema")
     df = spark.read.schema(schema).parquet(path)
-    if name == "users":
+    if name == "users" and not credentials:
         df = df.drop(*CREDENTIAL_COLUMNS)
     return df
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).products``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, d).products``.
+
+    ``whole_users`` has the credential columns too: it is for jobs that write a
+    new users table, which must be able to take the old one's place."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
 
+    @property
+    def whole_users(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "users", credentials=True)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMA_DDL:
             return read_table(self.spark, self.tables_dir, name)
