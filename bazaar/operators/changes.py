@@ -27,6 +27,8 @@ from bazaar.operators import quality as Q
 from bazaar.operators.ids import number_rows
 from bazaar.session import materialise
 
+CHANGES_PER_BLOCK = 1 << 16
+
 
 def empty_strings() -> Column:
     return F.array().cast("array<string>")
@@ -369,12 +371,13 @@ def _patched_products(products: DataFrame, decided: DataFrame) -> DataFrame:
     return out
 
 
-def patch_users(users: DataFrame, changes: DataFrame, actions=("update",)) -> tuple[DataFrame, DataFrame]:
+def patch_users(users: DataFrame, changes: DataFrame, actions=("update",), block: int = CHANGES_PER_BLOCK) -> tuple[DataFrame, DataFrame]:
     """Apply profile updates in change order; ``is_active`` only from admins.
 
-    updated_at moves to the last accepted update that altered a value: the
-    value before each change comes from a window over (user, field) ordered
-    by change id, seeded with the stored value.  With "deactivate" among
+    updated_at moves to the last accepted update that altered a value.  The value
+    before each change is looked up within a block of changes, and the last value
+    of each block is carried to the next, so that a user with most of the changes
+    is spread over many tasks.  With "deactivate" among
     ``actions`` soft deletes take their turn too; they leave updated_at.
     Returns (the whole new users table, decisions)."""
     v = F.col(Q.BODY)
@@ -411,9 +414,13 @@ def patch_users(users: DataFrame, changes: DataFrame, actions=("update",)) -> tu
     stored = users.select(F.col("id").alias("target_id"), F.explode(F.array(*[
         F.struct(F.lit(k).alias("field"), F.col(k).cast("string").alias("stored")) for k in fields])).alias("s")) \
         .select("target_id", "s.field", "s.stored")
-    w = Window.partitionBy("target_id", "field").orderBy("change_id")
-    seq = sets.join(stored, ["target_id", "field"], "left").withColumn(
-        "_before", F.coalesce(F.lag(F.struct("value"), 1).over(w), F.struct(F.col("stored").alias("value"))))
+    place = ["target_id", "field", "_block"]
+    sets = materialise(sets.withColumn("_block", F.floor(F.col("change_id") / block)), "field_changes")
+    carried = (sets.groupBy(*place).agg(F.max_by(F.struct("value"), "change_id").alias("_last"))
+               .withColumn("_carried", F.lag("_last").over(Window.partitionBy("target_id", "field").orderBy("_block")))
+               .join(stored, ["target_id", "field"], "left").select(*place, F.coalesce("_carried", F.struct(F.col("stored").alias("value"))).alias("_carried")))
+    earlier = F.lag(F.struct("value")).over(Window.partitionBy(*place).orderBy("change_id"))
+    seq = sets.withColumn("_earlier", earlier).join(carried, place).withColumn("_before", F.coalesce("_earlier", "_carried"))
     seq = seq.withColumn("_altered", ~F.col("value").eqNullSafe(F.col("_before.value")))
     touched = seq.groupBy("target_id").agg(
         *[F.max_by("value", F.when(F.col("field") == k, F.col("change_id"))).alias(f"n_{k}") for k in fields],
@@ -606,20 +613,21 @@ def _field_value(v: Column, key: str, typ: str) -> Column:
 def _decide_category_changes(categories: DataFrame, changes: DataFrame, others: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(updates of categories with accepted and reason, what the ledger of slugs says of all changes).
 
-    ``others`` are events of the same feed that also take or free slugs."""
+    ``others`` are events of the same feed that also take or free slugs, or add or remove categories."""
     v = F.col(Q.BODY)
     slug, name, parent = (J.Field(v, k) for k in ("slug", "name", "parent_id"))
     new_slug = (F.when(name.is_string & (slug.text.isNull() | (slug.text == "")), T.slugify(name.text)).when(slug.present, slug.text))
     parents = categories.select(F.col("id").alias("_parent"), F.lit(True).alias("_parent_found"))
     rows = (Q.with_errors(Q.changes_of(changes, "category", ["update"]), Q.optional(Q.CATEGORY_RULES), "_errs", at_least_one=True)
-            .select("change_id", "changed_at", "target_id", "body", (F.size("_errs") > 0).alias("_invalid"), new_slug.alias("_new_slug"), parent.long().alias("_parent"))
+            .select("change_id", "changed_at", "target_id", "body", (F.size("_errs") > 0).alias("_invalid"), new_slug.alias("_new_slug"), parent.present.alias("_moves"), parent.long().alias("_parent"))
             .join(parents, "_parent", "left"))
     fault = (F.when(F.coalesce(F.col("_parent") == F.col("target_id"), F.lit(False)), F.lit("self_parent"))
              .when(F.col("_parent").isNotNull() & F.col("_parent_found").isNull(), F.lit("parent_missing")))
     rows = materialise(rows.withColumn("_fault", fault), "category_changes")
     events = rows.where(~F.col("_invalid")).select("change_id", F.lit("update").alias("action"), F.col("target_id").alias("row"),
-                                                   F.col("_new_slug").alias("key"), F.lit(False).alias("off"), F.col("_fault").alias("fault"))
-    table = categories.select(F.col("id").alias("row"), F.col("slug").alias("key"), F.lit(False).alias("off"))
+                                                   F.col("_new_slug").alias("key"), F.lit(False).alias("off"), F.col("_fault").alias("fault"),
+                                                   F.col("_moves").alias("moves"), F.col("_parent").alias("above"))
+    table = categories.select(F.col("id").alias("row"), F.col("slug").alias("key"), F.lit(False).alias("off"), F.col("parent_id").alias("above"))
     settled = L.settle(table, events if others is None else events.unionByName(others), _lcase(F.col("key")), "slug_taken")
     reason = F.when(F.col("_invalid"), F.lit("invalid")).otherwise(F.col("reason"))
     decided = rows.join(settled, "change_id", "left").withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -691,10 +699,10 @@ def _decisions(df: DataFrame, action=None) -> DataFrame:
     return df.select(*cols)
 
 
-def _creates(decided: DataFrame, key: str, fault: Column) -> DataFrame:
-    """Valid create requests as events of the ledger."""
+def _creates(decided: DataFrame, key: str, fault: Column, *place: Column) -> DataFrame:
+    """Valid create requests as events of the ledger; ``place`` tells where in a hierarchy they go."""
     return decided.where(~F.col("reason").eqNullSafe("invalid")).select(
-        "change_id", F.lit("create").alias("action"), F.lit(None).cast("bigint").alias("row"), F.col(key).alias("key"), F.lit(False).alias("off"), fault.alias("fault"))
+        "change_id", F.lit("create").alias("action"), F.lit(None).cast("bigint").alias("row"), F.col(key).alias("key"), F.lit(False).alias("off"), fault.alias("fault"), *place)
 
 
 def _deletes(changes: DataFrame, entity: str, used: DataFrame) -> DataFrame:
@@ -751,18 +759,19 @@ def apply_user_feed(users: DataFrame, orders: DataFrame, items: DataFrame, chang
 
 def apply_category_feed(categories: DataFrame, products: DataFrame, changes: DataFrame, start_id: int) -> tuple[DataFrame, DataFrame]:
     """Creates, updates and guarded deletes of categories in change order: a slug
-    is free once its category has moved to another or is gone.  Parents, children
-    and products are those of the tables before the feed; what a delete removes
-    is no parent afterwards.  Returns (new categories, decisions)."""
-    removed = materialise(delete_categories(categories, products, changes)[1].where("accepted").select("target_id", "change_id"), "removed")
-    used = (categories.where("parent_id is not null").select(F.col("parent_id").alias("row"), F.lit("has_children").alias("fault"))
-            .union(products.where("category_id is not null").select("category_id", F.lit("has_products")).distinct())
-            .groupBy("row").agg(F.min("fault").alias("fault")))
-    created = materialise(create_categories(categories, changes).drop("_v"), "creates")
-    others = _creates(created, "slug", F.when(F.col("reason") == "parent_missing", F.col("reason")))
-    decided, settled = _decide_category_changes(categories, changes, others.unionByName(_deletes(changes, "category", used)))
+    is free once its category has moved to another or is gone, a category may go
+    once its last child has moved away or is gone, and takes no children after
+    that.  New categories get their ids when the table is written, so no change
+    of the same feed can name them.  Returns (new categories, decisions)."""
+    used = products.where("category_id is not null").select(F.col("category_id").alias("row"), F.lit("has_products").alias("fault")).distinct()
+    deletes = _deletes(changes, "category", used).withColumns({"moves": F.lit(False), "above": F.lit(None).cast("bigint")})
+    known = categories.select(F.col("id").alias("_parent"), F.lit(True).alias("_known"))
+    created = materialise(create_categories(categories, changes).drop("_v").join(known, "_parent", "left"), "creates")
+    missing = F.when(F.col("_parent").isNotNull() & F.col("_known").isNull(), F.lit("parent_missing"))
+    creates = _creates(created, "slug", missing, F.lit(True).alias("moves"), F.col("_parent").alias("above"))
+    decided, settled = _decide_category_changes(categories, changes, creates.unionByName(deletes))
     created = _with_settled(created, settled)
-    deletes = changes.where("entity = 'category' and action = 'delete'").join(settled, "change_id").withColumn("accepted", F.col("reason").isNull())
-    out = (_patched_categories(categories, decided).join(removed.select(F.col("target_id").alias("id")), "id", "left_anti")
-           .unionByName(new_category_rows(created, start_id)))
-    return out, (_decisions(created, "create").unionByName(_decisions(decided, "update")).unionByName(_decisions(deletes)))
+    deleted = changes.where("entity = 'category' and action = 'delete'").join(settled, "change_id").withColumn("accepted", F.col("reason").isNull())
+    gone = deleted.where("accepted").select(F.col("target_id").alias("id"))
+    out = _patched_categories(categories, decided).join(gone, "id", "left_anti").unionByName(new_category_rows(created, start_id))
+    return out, _decisions(created, "create").unionByName(_decisions(decided, "update")).unionByName(_decisions(deleted))

@@ -1,9 +1,9 @@
 """Category hierarchy: children, the visible tree, breadcrumbs, dependents.
 
 Spark has no recursive type, so the tree is flat rows with depth and path.
-Walks over parent links are level-by-level joins: each level is one join
-whose result is checkpointed to the shared folder, so lineage stays short
-however deep the hierarchy is, and the number of jobs is the depth.
+Walks over parent links double their length with each join, so a chain of a
+thousand categories takes about ten; each result is checkpointed to the shared
+folder, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -29,65 +29,47 @@ def _sort_key():
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint one level (a small frontier) to the shared folder so the
-    next level's plan starts from it."""
+    """Checkpoint one round to the shared folder so that the next one's plan starts from it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def category_tree(categories: DataFrame) -> DataFrame:
     """Active categories reachable from active roots through active parents,
-    with depth, root-to-node path and pre-order position."""
-    nodes = categories.where(F.col("is_active") == F.lit(True)).select("id", "parent_id", "sort_order")
-    level = _cut(nodes.where(F.col("parent_id").isNull()).select(
-        "id", F.lit(0).alias("depth"), F.array("id").alias("path"), F.array(_sort_key()).alias("sort_path")))
-    levels = [level]
-    children = nodes.where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("id")))
-    while True:
-        parents = level.select(F.col("id").alias("parent_id"), F.col("depth").alias("pd"),
-                               F.col("path").alias("pp"), F.col("sort_path").alias("ps"))
-        nxt = (children.join(parents, "parent_id")
-               .select("id", (F.col("pd") + 1).alias("depth"), F.concat("pp", F.array("id")).alias("path"),
-                       F.concat("ps", F.array(_sort_key())).alias("sort_path")))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    tree = levels[0]
-    for lv in levels[1:]:
-        tree = tree.unionByName(lv)
-    # the visible tree is a small dimension; its pre-order numbering is one ordered window
-    w = Window.orderBy("sort_path")
-    return tree.select("id", F.col("depth").cast("int").alias("depth"), "path",
-                       F.row_number().over(w).cast("int").alias("preorder"))
+    with depth, root-to-node path and pre-order position.
+
+    A node comes after its ancestors and after all that is below an earlier
+    sibling of its own or of an ancestor.  So its position is a sum over its path,
+    of numbers that each need only one category's children in order."""
+    nodes = categories.where("is_active").select("id", "parent_id", "sort_order")
+    tree = _cut(category_breadcrumbs(nodes).where("not has_cycle and not broken").select("id", F.col("trail").alias("path")))
+    on_path = tree.select("id", F.explode("path").alias("node"))
+    sizes = on_path.groupBy(F.col("node").alias("id")).agg(F.count("*").alias("size"))
+    siblings = Window.partitionBy("parent_id").orderBy(_sort_key())
+    steps = nodes.join(sizes, "id").select(F.col("id").alias("node"), (F.sum("size").over(siblings) - F.col("size") + 1).alias("step"))
+    places = on_path.join(steps, "node").groupBy("id").agg(F.sum("step").cast("int").alias("preorder"))
+    return tree.join(places, "id").select("id", (F.size("path") - 1).alias("depth"), "path", "preorder")
 
 
 def category_breadcrumbs(categories: DataFrame) -> DataFrame:
     """Root-to-self trail for every category, ignoring active flags; the walk
-    stops at a root, at a missing parent (broken) or at a repeated id (cycle)."""
-    links = categories.select(F.col("id").alias("cur"), F.col("parent_id").alias("next_parent"))
-    state = categories.select("id", F.array("id").alias("trail"), F.col("parent_id").alias("cur"))
-    done = []
-    state = _cut(state)
-    while True:
-        finished_root = state.where(F.col("cur").isNull()).select(
-            "id", "trail", F.lit(False).alias("has_cycle"), F.lit(False).alias("broken"))
-        looped = state.where(F.col("cur").isNotNull() & F.array_contains("trail", F.col("cur"))).select(
-            "id", "trail", F.lit(True).alias("has_cycle"), F.lit(False).alias("broken"))
-        walking = state.where(F.col("cur").isNotNull() & ~F.array_contains("trail", F.col("cur")))
-        stepped = walking.join(links.withColumn("_found", F.lit(True)), "cur", "left")
-        broken = stepped.where(F.col("_found").isNull()).select(
-            "id", "trail", F.lit(False).alias("has_cycle"), F.lit(True).alias("broken"))
-        done.append(finished_root.unionByName(looped).unionByName(broken))
-        state = _cut(stepped.where(F.col("_found")).select(
-            "id", F.concat(F.array("cur"), F.col("trail")).alias("trail"), F.col("next_parent").alias("cur")))
-        if state.isEmpty():
-            break
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    stops at a root, at a missing parent (broken) or at a repeated id (cycle).
+
+    Every category knows a piece of its trail and the ancestor that comes next.
+    In each round it takes over that ancestor's piece, so pieces double."""
+    state = _cut(categories.select("id", F.array("id").alias("trail"), F.col("parent_id").alias("next"),
+                                   F.lit(False).alias("has_cycle"), F.lit(False).alias("broken")))
+    while not state.where("next is not null").isEmpty():
+        ahead = state.select(F.col("id").alias("next"), F.struct("trail", F.col("next").alias("then"), "has_cycle", "broken").alias("a"))
+        # from the category upwards, each id once: a walk that comes back to an id only repeats itself
+        walk = F.concat(F.reverse("trail"), F.reverse("a.trail"))
+        once = F.array_distinct(walk)
+        cycle = F.col("a.has_cycle") | (F.size(once) < F.size(walk)) | F.coalesce(F.array_contains(once, F.col("a.then")), F.lit(False))
+        walking = state.where("next is not null").drop("has_cycle", "broken").join(ahead, "next", "left").select(
+            "id", F.when(F.col("a").isNull(), F.col("trail")).otherwise(F.reverse(once)).alias("trail"),
+            F.when(~cycle, F.col("a.then")).alias("next"), F.coalesce(cycle, F.lit(False)).alias("has_cycle"), F.coalesce("a.broken", F.lit(True)).alias("broken"))
+        state = _cut(state.where("next is null").select(*walking.columns).unionByName(walking))
+    return state.select("id", "trail", "has_cycle", "broken")
 
 
 def category_dependents(categories: DataFrame, products: DataFrame) -> DataFrame:

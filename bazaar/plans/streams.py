@@ -36,16 +36,20 @@ def throttle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_order_events_stream(spark: SparkSession, source: str, orders: DataFrame, out: str, *,
                             max_files: int | None = None) -> DataFrame:
-    """Fold the event feed into order states (log under ``out``/log) and write
-    rejected events (``out``/rejected); both resume from their checkpoints."""
-    events = read_feed(spark, "order_events", source, max_files)
+    """Fold the event feed into order states (log under ``out``/log) and, at the
+    same time, write rejected events (``out``/rejected) as they arrive; both
+    resume from their checkpoints."""
+    events, again = (read_feed(spark, "order_events", source, max_files) for _ in range(2))
+    rejects = start_file_sink(OE.rejects_stream(again, orders), out + "/rejected", out + "/checkpoint_rejected")
     fold = (OE.folded_stream(events, orders).writeStream.outputMode("update")
             .option("checkpointLocation", out + "/checkpoint_fold")
             .foreachBatch(OE.log_writer(out + "/log")).trigger(availableNow=True).start())
-    run_to_end(fold)
-    rejects = read_feed(spark, "order_events", source, max_files)
-    run_to_end(start_file_sink(OE.rejects_stream(rejects, orders), out + "/rejected",
-                               out + "/checkpoint_rejected"))
+    try:
+        run_to_end(fold)
+        run_to_end(rejects)
+    finally:
+        fold.stop()
+        rejects.stop()
     return OE.current_orders(spark, out + "/log", orders).select(
         "id", "status", "payment_status", "payment_reference", "notes", "shipped_at", "delivered_at")
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.operators.events import apply_folded, fold_events
+from bazaar.operators.events import EVENT_COLUMNS, apply_folded, fold_events
 from bazaar.operators.reports import ORDER_STATUSES, PAYMENT_STATUSES
 
 FOLDED = ("e_status", "e_payment_status", "e_payment_reference", "e_notes", "e_delivered_last",
@@ -41,11 +41,11 @@ def folded_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def rejects_stream(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rejected events, each event id once.  Events may arrive days late, so
+    """Rejected events with their values, each event id once.  Events may arrive days late, so
     no watermark bounds this: the state keeps the ids of rejected events
     only (a small share of the feed)."""
     bad = classified_stream(events, orders).where(~F.col("valid"))
-    return bad.dropDuplicates(["event_id"]).select("event_id", "order_id", "event_ts", "kind", "reason")
+    return bad.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS, "reason")
 
 
 def log_writer(path: str):

@@ -49,6 +49,22 @@ def test_breadcrumbs_flag_cycles_and_missing_parents(spark):
     assert len(rows) == len(CATS)
 
 
+def test_long_chains(spark, monkeypatch):
+    """A thousand categories below each other, and a loop of 50 with a tail, take a few rounds."""
+    from bazaar.operators import hierarchy as H
+    rounds, cut = [], H._cut
+    monkeypatch.setattr(H, "_cut", lambda df: rounds.append(1) or cut(df))
+    chain = [(i, "", "", i - 1 or None, True, 0) for i in range(1, 1001)]
+    loop = [(i, "", "", 2000 + (i - 2000 + 1) % 50 if i < 2050 else i - 1, True, 0) for i in range(2000, 2060)]
+    rows = {r.id: (r.trail, r.has_cycle, r.broken) for r in H.category_breadcrumbs(spark.createDataFrame(chain + loop, SCHEMA)).collect()}
+    assert len(rounds) <= 12
+    assert rows[1000] == (list(range(1, 1001)), False, False)
+    assert rows[2000] == ([2000, *range(2049, 2000, -1)][1:] + [2000], True, False)
+    assert rows[2059][0][-10:] == list(range(2050, 2060)) and len(rows[2059][0]) == 60 and rows[2059][1]
+    tree = {r.id: (r.depth, r.preorder) for r in H.category_tree(spark.createDataFrame(chain + loop, SCHEMA)).collect()}
+    assert tree == {i: (i - 1, i) for i in range(1, 1001)}
+
+
 def test_children_in_display_order(spark):
     from bazaar.operators.hierarchy import categories_with_children
     rows = {r.id: [c.id for c in r.children] for r in

@@ -129,13 +129,98 @@ def test_user_feed(spark, tables):
             "order_id", "left_anti").count()
 
 
+def category_model(d, feed):
+    """The category feed one change at a time: decisions, and (slug, parent) of every category left."""
+    cats = {c["id"]: [c["slug"], c["parent_id"]] for c in M.rows(d, "SELECT id, slug, parent_id FROM categories")}
+    used = {p["category_id"] for p in M.rows(d, "SELECT DISTINCT category_id FROM products")}
+    out = {}
+
+    def refused(target, slug, parent):
+        if slug is not None and any(c[0] is not None and c[0].lower() == slug.lower() for i, c in cats.items() if i != target):
+            return "slug_taken"
+        if parent is not None and parent == target:
+            return "self_parent"
+        return None if parent is None or parent in cats else "parent_missing"
+
+    for ch in feed:
+        cid, target, update = ch["change_id"], ch["target_id"], ch["action"] == "update"
+        if ch["action"] == "delete":
+            reason = ("not_found" if target not in cats else "has_children" if any(c[1] == target for c in cats.values())
+                      else "has_products" if target in used else None)
+            if not reason:
+                del cats[target]
+        else:
+            reason = "invalid" if M.category_errors(ch["body"], required=not update, at_least_one=update) else None
+            if not reason and update and target not in cats:
+                reason = "unknown"
+            if not reason:
+                body = M.parse(ch["body"])
+                slug = body.get("slug")
+                slug = M.slugify(body["name"]) if not slug and "name" in body else slug
+                parent = None if body.get("parent_id") is None else int(M.num(body["parent_id"]))
+                reason = refused(target if update else None, slug, parent)
+            if not reason:
+                row = cats.setdefault(target if update else -cid, [None, None])
+                row[0] = row[0] if slug is None else slug
+                row[1] = parent if "parent_id" in body or not update else row[1]
+        out[cid] = (ch["action"], reason is None, reason)
+    return out, sorted((str(s), p or 0) for s, p in cats.values())
+
+
 def test_category_feed(spark, tables):
     got = decided(P.apply_category_changes(spark, tables))
-    feed = M.rows(tables, "SELECT change_id FROM entity_changes WHERE entity = 'category'")
-    assert set(got) == {c["change_id"] for c in feed}
-    deletes = {r.change_id: (r.accepted, r.reason) for r in P.delete_categories(spark, tables).collect()}
-    for cid, exp in deletes.items():
-        assert got[cid][1:] == exp
+    expected, left = category_model(tables, M.changes(tables, "category", ["create", "update", "delete"]))
+    assert got == expected
+    out = spark.read.parquet(latest_output(spark, "apply_category_changes") + "/categories")
+    assert sorted((str(r.slug), r.parent_id or 0) for r in out.collect()) == left
+
+
+def test_categories_go_once_their_children_have_left(spark):
+    from bazaar.operators.changes import apply_category_feed
+    from bazaar.sources.tables import schema_of
+    t = dt.datetime(2026, 5, 2)
+    parents = {1: None, 2: 1, 3: 1, 4: None, 5: 5, 6: None}
+    categories = spark.createDataFrame([(i, f"c{i}", p, t) for i, p in parents.items()], "id long, slug string, parent_id long, updated_at timestamp")
+    categories = categories.select(*[F.col(f.name) if f.name in categories.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("categories").fields])
+    products = spark.createDataFrame([(6,), (None,)], "category_id long")
+    # made-up changes
+    changes = spark.createDataFrame([(c, t, "category", a, i, 1, "admin", b) for c, a, i, b in [
+        (1, "delete", 1, None),                                       # 2 and 3 are below it
+        (2, "update", 2, '{"parent_id": 4}'),
+        (3, "delete", 3, None),
+        (4, "create", None, '{"name": "c3", "parent_id": 1}'),        # the slug of 3 is free
+        (5, "delete", 1, None),                                       # the new one is below it
+        (6, "delete", 4, None),
+        (7, "update", 2, '{"parent_id": null}'),
+        (8, "delete", 4, None),
+        (9, "update", 2, '{"parent_id": 4}'),
+        (10, "create", None, '{"name": "new", "parent_id": 4}'),
+        (11, "delete", 5, None),                                      # is its own child
+        (12, "delete", 6, None),
+        (13, "create", None, '{"name": "c4", "parent_id": 99}'),      # free slug, unknown parent
+        (14, "delete", 4, None)]], schema_of("entity_changes"))
+    out, decisions = apply_category_feed(categories, products, changes, 6)
+    assert {r.change_id: r.reason for r in decisions.collect()} == {
+        1: "has_children", 2: None, 3: None, 4: None, 5: "has_children", 6: "has_children", 7: None, 8: None, 9: "parent_missing",
+        10: "parent_missing", 11: "has_children", 12: "has_products", 13: "parent_missing", 14: "not_found"}
+    assert sorted((r.slug, r.parent_id) for r in out.where("parent_id is not null").collect()) == [("c3", 1), ("c5", 5)]
+    assert {r.id for r in out.collect()} == {1, 2, 5, 6, 7}
+
+
+def test_values_are_carried_between_blocks_of_changes(spark):
+    """One user with nearly all changes: the last one that altered a value is found across blocks."""
+    from bazaar.operators.changes import patch_users
+    from bazaar.sources.tables import schema_of
+    day = [dt.datetime(2026, 5, 1) + dt.timedelta(days=i) for i in range(41)]
+    users = spark.createDataFrame([(1, "Ann", day[0]), (2, "Bo", day[0])], "id long, first_name string, updated_at timestamp")
+    users = users.select(*[F.col(f.name) if f.name in users.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of("users").fields])
+    # made-up names; from change 18 on the name stays as it is
+    names = ["Ann", "Eve", "Eve", *"ABCABCABCABCAB", *["Zoe"] * 22]
+    rows = [(i + 1, day[i + 1], "user", "update", 1, 1, "admin", f'{{"first_name": "{n}"}}') for i, n in enumerate(names)]
+    rows.append((40, day[40], "user", "update", 2, 1, "admin", '{"first_name": "Bo"}'))
+    for block in (1, 7, 1000):
+        out, _ = patch_users(users, spark.createDataFrame(rows, schema_of("entity_changes")), block=block)
+        assert {r.id: (r.first_name, r.updated_at) for r in out.collect()} == {1: ("Zoe", day[18]), 2: ("Bo", day[0])}
 
 
 def test_users_return_and_addresses_are_freed_in_order(spark):

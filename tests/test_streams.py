@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from bazaar.operators.events import EVENT_COLUMNS, apply_events
 from bazaar.plans import activity, streams
 from bazaar.sources.tables import read_table
 from tests import models as M
@@ -32,6 +33,11 @@ def rows_of(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
 
 
+def refused_events(spark, events, orders):
+    _, classified = apply_events(orders, events)
+    return rows_of(classified.where("not valid").select(*EVENT_COLUMNS, "reason"), "event_id")
+
+
 @pytest.fixture(scope="module")
 def attempts_feed(spark, sf001):
     return split_feed(spark, sf001, "auth_attempts", "attempt_id", 6)
@@ -61,6 +67,9 @@ def test_order_events_stream_equals_batch_across_restart(spark, sf001):
     for f in files[:2]:
         os.link(os.path.join(feed, f), os.path.join(live, f))
     streams.run_order_events_stream(spark, live, orders, out, max_files=1)
+    # what was refused so far is there already, with its values
+    refused = rows_of(spark.read.parquet(out + "/rejected"), "event_id")
+    assert refused == refused_events(spark, spark.read.parquet(live), orders)
     for f in files[2:]:
         os.link(os.path.join(feed, f), os.path.join(live, f))
     # a redelivered file: the same events again under a new name
@@ -68,6 +77,7 @@ def test_order_events_stream_equals_batch_across_restart(spark, sf001):
     got = rows_of(streams.run_order_events_stream(spark, live, orders, out, max_files=2), "id")
     batch = rows_of(activity.apply_order_events(spark, sf001), "id")
     assert got == batch
+    assert rows_of(spark.read.parquet(out + "/rejected"), "event_id") == refused_events(spark, read_table(spark, sf001, "order_events"), orders)
 
 
 def test_hourly_counts_equal_batch_counts(spark, sf001, attempts_feed):
