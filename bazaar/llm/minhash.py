@@ -33,7 +33,9 @@ FACTORS = np.random.default_rng(11).integers(1, 1 << 63, MINHASHES, dtype=np.uin
 DEVIATIONS = 4.5
 ROWS_AT_ONCE = 256
 ODD_BITS = 10
+SKETCH_ENDS = np.cumsum([8, MINHASHES, (1 << ODD_BITS) // 8, 2 * BANDS * 4])
 LEADS = 4
+ROUNDS_OF_LEADS = 2
 
 
 def minhashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -50,19 +52,19 @@ def bands_of(least: np.ndarray) -> np.ndarray:
     return mix((rows * weights).sum(2) + np.arange(2 * BANDS, dtype=np.uint64))
 
 
-def sketch_of(least: np.ndarray, shingles: np.ndarray) -> bytes:
-    """The size of a set, one byte of each of its minhashes, and for 1024 groups of shingles whether their number is odd."""
+def sketch_of(least: np.ndarray, bands: np.ndarray, shingles: np.ndarray) -> bytes:
+    """The size of a set, one byte of each of its minhashes, for 1024 groups of shingles whether their number is odd, and half of each band's hash."""
     odd = np.bincount((mix(shingles) >> np.uint64(64 - ODD_BITS)).astype(np.int64), minlength=1 << ODD_BITS) & 1
-    return np.int64(len(shingles)).tobytes() + (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes() + np.packbits(odd).tobytes()
+    return np.int64(len(shingles)).tobytes() + (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes() + np.packbits(odd).tobytes() + bands.astype(np.uint32).tobytes()
 
 
 class Sketches:
     """Sketches of many sets, to tell which pairs may be linked."""
 
     def __init__(self, column: pa.Array, like: Likeness):
-        rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), 8 + MINHASHES + (1 << ODD_BITS) // 8)
-        self.size = rows[:, :8].copy().view(np.int64)[:, 0]
-        self.marks, self.odd = rows[:, 8:8 + MINHASHES], rows[:, 8 + MINHASHES:].copy().view(np.uint64)
+        rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), SKETCH_ENDS[-1])
+        size, self.marks, odd, bands = np.split(rows, SKETCH_ENDS[:-1], 1)
+        self.size, self.odd, self.bands = size.copy().view(np.int64)[:, 0], odd.copy().view(np.uint64), bands.copy().view(np.uint32)
         self.like, share = like, like.percent / 100
         self.least = int(MINHASHES * share - DEVIATIONS * np.sqrt(MINHASHES * share * (1 - share)))
 
@@ -74,6 +76,13 @@ class Sketches:
         likely[likely] = differ <= self.like.most_different(self.size[i[likely]] + other.size[j[likely]])
         return likely
 
+    def first_key(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Half of the first table key that sets ``i`` have in common with ``j``."""
+        same = self.bands[i] == self.bands[j]
+        rows = np.arange(len(i))
+        left, right = (self.bands[i][:, half][rows, same[:, half].argmax(1)] for half in (slice(BANDS), slice(BANDS, None)))
+        return left ^ right
+
 
 def _set_key(shingles: np.ndarray) -> bytes:
     """128 bits that tell sets apart."""
@@ -93,8 +102,9 @@ def _signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> Data
                 def flush() -> None:
                     if held:
                         least = minhashes(held)
-                        bands.extend(r.tobytes() for r in bands_of(least))
-                        sketches.extend(map(sketch_of, least, held))
+                        hashes = bands_of(least)
+                        bands.extend(r.tobytes() for r in hashes)
+                        sketches.extend(map(sketch_of, least, hashes, held))
                         held.clear()
 
                 for _, s in shingle_sets(some.column(1), words):
@@ -131,7 +141,7 @@ def _table_keys(sets: DataFrame) -> DataFrame:
     left, right = (F.collect_list(F.when(half, F.col("band"))) for half in (F.col("place") < BANDS, F.col("place") >= BANDS))
     both = bands.join(shared, "band", "left_semi").groupBy("set_id").agg(left.alias("left"), right.alias("right"))
     keys = (both.select("set_id", F.explode("left").alias("one"), "right").select("set_id", "one", F.explode("right").alias("other"))
-            .select(F.xxhash64("one", "other").alias("key"), "set_id"))
+            .select(F.col("one").bitwiseXOR(F.col("other")).alias("key"), "set_id"))
     return materialise(keys, "keys")
 
 
@@ -174,17 +184,20 @@ def _confirmed(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, l
 
 
 def _similar_apart(parts: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """Distinct pairs (a, b) of sets with different labels that meet in ``parts`` (key, set_id, label, role) and may be linked."""
+    """Distinct pairs (a, b) of sets with different labels that meet in ``parts`` (key, set_id, label, role, part) and may be linked.
+
+    Near copies share dozens of table keys; a pair is given out under the first of them only."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in whole_runs(batches, "key"):
-            key, own, label, role = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role"))
-            sketches = Sketches(b.column("sketch"), like)
+            key, own, label, role, part = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role", "part"))
+            sketches, part = Sketches(b.column("sketch"), like), part.astype(np.uint32)
             at, end = np.arange(len(key)), np.searchsorted(key, key, "right")
             step = 1
             while len(at := at[at + step < end[at]]):  # each row with the row ``step`` further on under its key
                 other = at + step
                 near = at[(label[at] != label[other]) & ((role[at] == ALL) | (role[at] != role[other]))]
                 near = near[sketches.may_link(near, sketches, near + step)]
+                near = near[sketches.first_key(near, near + step) == part[near]]
                 if len(near):
                     x, y = own[near], own[near + step]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
@@ -194,6 +207,18 @@ def _similar_apart(parts: DataFrame, sets: DataFrame, like: Likeness) -> DataFra
     return materialise(rows.mapInArrow(paired, "a bigint, b bigint").distinct(), "pairs")
 
 
+def _pairs_with_leads(keys: DataFrame, turn: int) -> DataFrame:
+    """Distinct pairs (a, b) of each set with the few leads that it shares most ``keys`` (key, set_id, label) with and is apart from.
+
+    Each key is led by one of its sets, by another one in another ``turn``."""
+    chance = F.xxhash64("set_id", F.lit(turn))
+    leads = keys.groupBy("key").agg(F.min_by(F.struct(F.col("set_id").alias("lead"), F.col("label").alias("led")), chance).alias("l")).select("key", "l.*")
+    met = keys.join(leads, "key").where("label <> led").groupBy("set_id", "lead").agg(F.count("*").alias("times"))
+    nearest = Window.partitionBy("set_id").orderBy(F.desc("times"), "lead")
+    return (met.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= LEADS)
+            .select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct())
+
+
 def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For every row: doc_id, n_shingles, component_id, kept.
 
@@ -204,8 +229,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 2, id_col:
     ``kept``.  Texts without words are linked with nothing.  Ids are whole
     numbers; a row with a null id is not linked, has no component and is kept.
 
-    Equal sets count once.  Each key is led by its set of the smallest number, and
-    each set is first compared with the few leads that it shares most keys with,
+    Equal sets count once.  Each key is led by one of its sets, and each set is first
+    compared with the few leads that it shares most keys with, then with other leads,
     which joins most groups however large they are; then all sets under a key that
     are still apart are compared, in blocks."""
     like = Likeness(percent)
@@ -213,19 +238,22 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 2, id_col:
     sets = materialise(signatures.where("doc_id is not null and set_key is not null").groupBy("set_key")
                        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
                        .withColumn("set_id", F.monotonically_increasing_id()), "distinct")
-    keys = _table_keys(sets)
-    leads = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last")
-    met = keys.join(leads, "key").where("a < set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.count("*").alias("times"))
-    nearest = Window.partitionBy("b").orderBy(F.desc("times"), "a")
-    first_pairs = materialise(met.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= LEADS).select("a", "b"), "pairs")
-    links = _confirmed(docs, sets, first_pairs, words, like, id_col, text_col)
-
-    groups = connected_components(links)
-    labelled = materialise(keys.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
-    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    more_pairs = _similar_apart(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")), sets, like)
-    more = _confirmed(docs, sets, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), words, like, id_col, text_col)
-    groups = connected_components(links.union(more))
+    labelled = apart = _table_keys(sets).withColumn("label", F.col("set_id"))
+    links = tried = None
+    for turn in range(ROUNDS_OF_LEADS):
+        pairs = _pairs_with_leads(apart, turn)
+        pairs = materialise(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+        found = _confirmed(docs, sets, pairs, words, like, id_col, text_col)
+        links, tried = (found, pairs) if tried is None else (links.union(found), tried.union(pairs))
+        groups = connected_components(links)
+        # merged sets stay apart only from those under a key that has another label
+        labelled = (apart.select("key", "set_id").join(groups, F.col("set_id") == F.col("vertex"), "left")
+                    .select("key", "set_id", F.coalesce("root", "set_id").alias("label")))
+        labelled = materialise(labelled, "labelled")
+        mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
+        apart = materialise(labelled.join(mixed, "key", "left_semi"), "apart")
+    rest = _similar_apart(meet_apart(apart), sets, like).join(tried, ["a", "b"], "left_anti")
+    groups = connected_components(links.union(_confirmed(docs, sets, rest, words, like, id_col, text_col)))
     members = sets.join(groups, F.col("set_id") == F.col("vertex"), "left").select("set_key", "first_id", F.coalesce("root", "set_id").alias("root"))
     smallest = members.groupBy(F.col("root").alias("group_root")).agg(F.min("first_id").alias("component_id"))
     named = members.join(smallest, F.col("root") == F.col("group_root")).select(F.col("set_key").alias("of"), "component_id")

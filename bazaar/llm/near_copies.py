@@ -311,12 +311,12 @@ def meet_leads(parts: DataFrame) -> DataFrame:
 
 
 def meet_apart(labelled: DataFrame) -> DataFrame:
-    """(key, set_id, label, role) of sets that meet by ``labelled`` parts (key, set_id, label), so that all with different labels do.
+    """(key, set_id, label, role, part) of sets that meet by ``labelled`` parts (key, set_id, label), so that all with different labels do.
 
     The sets of a part that more than ``BLOCK`` have are dealt out in blocks, and
     blocks meet two by two.  Labels with many sets have blocks of their own,
     which need not meet each other."""
-    sets = labelled.select("key", "set_id", "label", F.lit(ALL).alias("role"))
+    sets = labelled.select("key", "set_id", "label", F.lit(ALL).alias("role"), F.col("key").alias("part"))
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("n"))
     large = materialise(sizes.groupBy("key").agg(F.sum("n").alias("total")).where(F.col("total") > BLOCK).select("key"), "large")
     if large.isEmpty():
@@ -333,8 +333,8 @@ def meet_apart(labelled: DataFrame) -> DataFrame:
                                                                       F.struct(F.col("y").alias("id"), F.lit(RIGHT).alias("role")))).alias("side"))
              .select("meeting", "side.*").union(pairs.where("x = y").select("meeting", "x", F.lit(ALL))))
     placed = (homed.join(homes.select("key", F.col("home").alias("of"), "blocks"), ["key"]).where("home <=> of")
-              .select(F.xxhash64("key", F.col("home").isNull(), "home", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("id"), "set_id", "label"))
-    return sets.join(large, "key", "left_anti").union(placed.join(sides, "id").select(F.col("meeting").alias("key"), "set_id", "label", "role"))
+              .select(F.xxhash64("key", F.col("home").isNull(), "home", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("id"), "set_id", "label", F.col("key").alias("part")))
+    return sets.join(large, "key", "left_anti").union(placed.join(sides, "id").select(F.col("meeting").alias("key"), "set_id", "label", "role", "part"))
 
 
 def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFrame:
@@ -435,7 +435,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     groups = connected_components(links)
     labelled = materialise(parts.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    more_pairs = _candidates(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")).join(points, "set_id"), like, False)
+    more_pairs = _candidates(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")).drop("part").join(points, "set_id"), like, False)
     # what the first round compared and found too different need not be compared again
     more = _linked(docs, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), firsts, words, like, id_col, text_col)
     groups = connected_components(links.union(more))
