@@ -24,9 +24,8 @@ LATENESS = "3 hours"
 def run_throttle_stream(spark: SparkSession, source: str, out: str, *, max_files: int | None = None,
                         limit: int = 5, window: dt.timedelta = dt.timedelta(minutes=15)) -> DataFrame:
     logins = read_feed(spark, "auth_attempts", source, max_files).where(F.col("kind") == "login")
-    decisions = TS.throttle_stream(logins, limit, window, LATENESS)
-    run_to_end(start_file_sink(decisions, out + "/decisions", out + "/checkpoint"))
-    return TS.final_decisions(spark, out + "/decisions")
+    run_to_end(TS.throttle_stream(logins, out, limit, window, LATENESS))
+    return TS.final_decisions(spark, out)
 
 
 def throttle_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,155 +1,72 @@
 """The attempt throttle on a stream of attempts.
 
-State is kept per address: the settled part of its history (current window
-start and attempts allowed in it) and the attempts not yet behind the
-watermark.  Addresses are grouped into a fixed number of hash buckets and
-the stateful function runs per bucket, so one Python call walks the new
-attempts of many addresses at once (vectorized, window by window) instead of
-one call per address.
-
-Each micro-batch re-decides an address's pending attempts in (time, id)
-order from its settled state, emits the decisions with a revision number,
-and settles what the watermark has passed (later rows that old are
-dropped, so settled decisions are final).  An attempt's latest revision is
-its decision, equal to the batch rule over the decided attempts whatever
-the micro-batch boundaries.  An address whose window has expired and that
-has nothing pending is evicted; an event-time timeout revisits a bucket
-when its earliest window expires.
-
-The bucket count is part of the checkpointed state: keep it fixed for the
-life of a checkpoint.
+Each micro-batch is decided by the batch rule, so an address that sends most
+attempts is spread over many tasks here too.  What the next micro-batch needs
+to know of an address are its attempts in windows that have not surely ended:
+later attempts may still fall into such a window, or come before its attempts.
+They are written as the state of the micro-batch and decided again with the
+new ones.  An address whose windows have all ended has no rows there.
+
+Attempts that are further behind the latest one than the allowed lateness are
+dropped when they arrive, so ended windows are final.  The latest decision
+of an attempt counts; it is the one that the batch rule gives over all
+accepted attempts, whatever the micro-batch boundaries.
+
+Decisions and state lie in folders named by batch id, rewritten whole if a
+micro-batch is replayed.  Only the state of the last one is read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state functions run in Python workers, which need not have this
-# package installed: ship them by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-MINUTE_US = 60_000_000
-DEFAULT_BUCKETS = 256
-
-STATE_SCHEMA = ("rev long, keys array<string>, w array<long>, used array<long>, "
-                "p_key array<string>, p_id array<long>, p_us array<long>")
-OUTPUT_SCHEMA = "attempt_id long, window_start_us long, allowed boolean, retry_minutes int, revision long"
-
-
-def walk(keys: np.ndarray, t: np.ndarray, init: dict, limit: int, window_us: int):
-    """Decide rows sorted by (key, time, id), each key starting from its
-    settled (window start, used) in ``init``.  Returns window starts,
-    positions in window, and the state after every row."""
-    n = len(t)
-    starts = np.empty(n, dtype=np.int64)
-    pos = np.empty(n, dtype=np.int64)
-    new_key = np.ones(n, dtype=bool)
-    new_key[1:] = keys[1:] != keys[:-1]
-    ends = np.append(np.flatnonzero(new_key[1:]) + 1, n)
-    g, i = 0, 0
-    w, used = 0, 0
-    while i < n:
-        while ends[g] <= i:
-            g += 1
-        end = ends[g]
-        if new_key[i]:
-            w, used = init.get(keys[i], (None, 0))
-        if w is None or t[i] - w > window_us:
-            w, used = int(t[i]), 0
-        j = i + int(np.searchsorted(t[i:end], w + window_us, side="right"))
-        starts[i:j] = w
-        pos[i:j] = used + np.arange(1, j - i + 1)
-        used += j - i
-        i = j
-    return starts, pos
-
-
-def throttle_function(limit: int, window: dt.timedelta):
+from pyspark.sql.streaming import StreamingQuery
+
+from bazaar.operators.auth import throttle
+
+STATE_SCHEMA = "attempt_id long, key string, attempted_at timestamp"
+DECISION_SCHEMA = "attempt_id long, window_start timestamp, allowed boolean, retry_minutes int"
+
+
+def _accepted_from(attempts: DataFrame, lateness: str) -> int | None:
+    """Time, in microseconds, from which attempts are accepted after ``attempts``; None if there are none."""
+    return attempts.agg(F.unix_micros(F.max("attempted_at") - F.expr(f"interval {lateness}"))).first()[0]
+
+
+def decision_writer(out: str, limit: int, window: dt.timedelta, lateness: str, key_col: str = "ip"):
+    """foreachBatch sink: decisions of each micro-batch (``out``/decisions) and the attempts of open windows (``out``/state)."""
     window_us = int(window.total_seconds() * 1_000_000)
 
-    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm_ms = state.getCurrentWatermarkMs()
-        wm_us = wm_ms * 1000
-        rev, settled = 0, {}
-        p_key, p_id, p_us = [], [], []
-        if state.exists:
-            s = state.get
-            rev = int(s[0])
-            settled = {k: (int(w), int(u)) for k, w, u in zip(s[1], s[2], s[3])}
-            p_key, p_id, p_us = list(s[4]), list(s[5]), list(s[6])
-        frames = [b for b in batches if len(b)]
-        keys = np.array(p_key, dtype=object)
-        ids = np.array(p_id, dtype=np.int64)
-        us = np.array(p_us, dtype=np.int64)
-        if frames:
-            nb = pd.concat(frames) if len(frames) > 1 else frames[0]
-            n_us = nb["us"].to_numpy(dtype=np.int64)
-            keep = n_us >= wm_us  # rows the watermark has passed are dropped
-            keys = np.concatenate([keys, nb["key"].to_numpy(dtype=object)[keep]])
-            ids = np.concatenate([ids, nb["attempt_id"].to_numpy(dtype=np.int64)[keep]])
-            us = np.concatenate([us, n_us[keep]])
-        out = None
-        if len(ids):
-            order = np.lexsort((ids, us, keys.astype(str)))
-            keys, ids, us = keys[order], ids[order], us[order]
-            starts, pos = walk(keys, us, settled, limit, window_us)
-            allowed = pos <= limit
-            retry = np.where(allowed, np.nan, -((us - starts - window_us) // MINUTE_US))
-            rev += 1
-            out = pd.DataFrame({"attempt_id": ids, "window_start_us": starts, "allowed": allowed,
-                                "retry_minutes": pd.array(retry, dtype="Int32"),
-                                "revision": np.full(len(ids), rev, dtype=np.int64)})
-            # settle rows behind the watermark: the state after each key's last settled row
-            done = us < wm_us
-            if done.any():
-                d_idx = np.flatnonzero(done)
-                last = {}
-                for i in d_idx:
-                    last[keys[i]] = i
-                for k, i in last.items():
-                    settled[k] = (int(starts[i]), int(min(pos[i], limit)))
-            keys, ids, us = keys[~done], ids[~done], us[~done]
-        pending = set(keys.tolist())
-        # evict addresses whose window has expired and that wait for nothing
-        settled = {k: v for k, v in settled.items() if k in pending or v[0] + window_us >= wm_us}
-        if not settled and not len(ids):
-            state.remove()
-        else:
-            state.update((rev, list(settled), [v[0] for v in settled.values()], [v[1] for v in settled.values()],
-                          keys.tolist(), ids.tolist(), us.tolist()))
-            expiries = [v[0] + window_us for k, v in settled.items() if k not in pending]
-            nxt = (min(expiries) // 1000 + 1) if expiries else (int(us.max()) // 1000 + 1 if len(us) else wm_ms + 1)
-            state.setTimeoutTimestamp(max(nxt, wm_ms + 1))
-        if out is not None:
-            yield out
-    return fn
-
-
-def throttle_stream(attempts: DataFrame, limit: int, window: dt.timedelta, lateness: str,
-                    key_col: str = "ip", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming decisions (with revisions) for a stream of attempts."""
-    rows = (attempts.withWatermark("attempted_at", lateness)
-            .select(F.pmod(F.xxhash64(key_col), F.lit(buckets)).alias("bucket"), "attempted_at",
-                    F.col(key_col).cast("string").alias("key"), "attempt_id",
-                    F.unix_micros("attempted_at").alias("us")))
-    return rows.groupBy("bucket").applyInPandasWithState(
-        throttle_function(limit, window), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def final_decisions(spark: SparkSession, sink_path: str) -> DataFrame:
-    """Latest revision per attempt from the decision log."""
-    log = spark.read.schema(OUTPUT_SCHEMA).parquet(sink_path)
-    best = log.groupBy("attempt_id").agg(F.max_by(F.struct("window_start_us", "allowed", "retry_minutes"),
-                                                  "revision").alias("d"))
-    return best.select("attempt_id", F.timestamp_micros("d.window_start_us").alias("window_start"),
-                       "d.allowed", "d.retry_minutes")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, own = batch.sparkSession, f"batch_id={batch_id}"
+        held = spark.read.schema(STATE_SCHEMA).parquet(f"{out}/state/batch_id={batch_id - 1}")
+        new = batch.select("attempt_id", F.col(key_col).cast("string").alias("key"), "attempted_at")
+        if (start := _accepted_from(held, lateness)) is not None:
+            new = new.where(F.col("attempted_at") >= F.timestamp_micros(F.lit(start)))
+        attempts = held.union(new)
+        throttle(attempts, ["key"], F.lit(limit), window).write.mode("overwrite").parquet(f"{out}/decisions/{own}")
+
+        # a window that began before this has ended for all attempts that are still accepted
+        ended = F.timestamp_micros(F.lit((_accepted_from(attempts, lateness) or 0) - window_us))
+        is_open = spark.read.schema(DECISION_SCHEMA).parquet(f"{out}/decisions/{own}").where(F.col("window_start") >= ended)
+        (attempts.where(F.col("attempted_at") >= ended).join(is_open, "attempt_id", "left_semi")
+         .write.mode("overwrite").parquet(f"{out}/state/{own}"))
+    return write
+
+
+def throttle_stream(attempts: DataFrame, out: str, limit: int, window: dt.timedelta, lateness: str, key_col: str = "ip") -> StreamingQuery:
+    """Start deciding a stream of attempts, to the end of what is there; with the same ``out`` it goes on where it stopped."""
+    spark = attempts.sparkSession
+    for name, schema in (("state", STATE_SCHEMA), ("decisions", DECISION_SCHEMA)):  # before the first micro-batch there are none
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out}/{name}/batch_id=-1")
+    return (attempts.writeStream.foreachBatch(decision_writer(out, limit, window, lateness, key_col))
+            .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+
+
+def final_decisions(spark: SparkSession, out: str) -> DataFrame:
+    """The latest decision of every attempt."""
+    log = spark.read.schema(f"{DECISION_SCHEMA}, batch_id long").parquet(f"{out}/decisions")
+    latest = log.groupBy("attempt_id").agg(F.max_by(F.struct("window_start", "allowed", "retry_minutes"), "batch_id").alias("d"))
+    return latest.select("attempt_id", "d.*")

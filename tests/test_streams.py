@@ -1,13 +1,16 @@
 """Stream jobs over a feed split into several files, stopped and restarted."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from bazaar.operators.auth import throttle
 from bazaar.operators.events import EVENT_COLUMNS, apply_events
 from bazaar.plans import activity, streams
-from bazaar.sources.tables import read_table
+from bazaar.sources.tables import read_table, schema_of
 from tests import models as M
 
 
@@ -58,6 +61,26 @@ def test_throttle_stream_equals_batch_across_restart(spark, sf001, attempts_feed
     assert got == batch
 
 
+def test_throttle_stream_keeps_only_attempts_of_open_windows(spark):
+    """One address sends every minute for ten days: its state is the last hours, not its history."""
+    start = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    feed, out = tempfile.mkdtemp(prefix="busy-"), tempfile.mkdtemp(prefix="throttle-busy-")
+    # attempts made up for the test: the second file also has two late ones, of which only the first is still accepted
+    minutes = [range(0, 14400, 2), [14398 - 178, 14398 - 182, *range(14400, 14500)]]
+    ids = iter(range(100_000))
+    for part, at in enumerate(minutes):
+        rows = [(next(ids), start + dt.timedelta(minutes=m, seconds=part), "203.0.113.9", "login", None, False) for m in at]
+        spark.createDataFrame(rows, schema_of("auth_attempts")).coalesce(1).write.mode("append").parquet(feed)
+        decided = streams.run_throttle_stream(spark, feed, out)
+        state = spark.read.parquet(f"{out}/state/batch_id={part}")
+        oldest, latest, held = state.selectExpr("min(unix_seconds(attempted_at))", "max(unix_seconds(attempted_at))", "count(*)").first()
+        assert latest - oldest <= (3 * 60 + 15) * 60 and 0 < held < 250
+    got = rows_of(decided, "attempt_id")
+    assert len(got) == 7200 + 101 and 7200 in got and 7201 not in got
+    accepted = spark.read.parquet(feed).where("attempt_id <> 7201")
+    assert got == rows_of(throttle(accepted, ["ip"], F.lit(5), dt.timedelta(minutes=15)), "attempt_id")
+
+
 def test_order_events_stream_equals_batch_across_restart(spark, sf001):
     feed = split_feed(spark, sf001, "order_events", "event_id", 5)
     files = sorted(os.listdir(feed))
