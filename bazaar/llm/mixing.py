@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.llm import bloom
 from bazaar.llm.numbering import number_rows
 from bazaar.llm.text import count_words, mix
 from bazaar.session import materialise
@@ -102,7 +103,7 @@ def with_word_counts(docs: DataFrame, text_col: str, keep: dict[str, str]) -> Da
 
 
 def copies_to_take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """For every row: doc_id, size, source_size, target, taken, copies, text_hash.
+    """For every row: doc_id, size, source_size, target, taken, copies, text_hash, source.
 
     ``copies`` (0 to 3) is how often the mix takes the row and ``taken`` its
     words in all.  Reruns give the same choice.  Null text has no words; rows
@@ -135,7 +136,7 @@ def copies_to_take(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rounded = materialise(rows.join(done, F.col("row") == F.col("at")).withColumn("copies", copies).drop("at", "more", "share", "wanted", "order"), "rounded")
     for _ in range(CORRECTIONS):
         rounded = _closer(rounded)
-    return rounded.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "text_hash")
+    return rounded.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "text_hash", "source")
 
 
 def _closer(rows: DataFrame) -> DataFrame:
@@ -155,19 +156,27 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``docs`` with every row as often as the mix takes it; all columns unchanged.
 
     Rows that share id and text count as one document, whose copies are dealt
-    out to them as evenly as goes."""
-    chosen = materialise(copies_to_take(docs, id_col, text_col, source_col)
-                         .groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"))
-                         .agg(F.sum("copies").alias("mix_copies"), F.count("*").alias("mix_rows")).where("mix_copies > 0"), "chosen")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    out to them as evenly as goes.  Most rows of a source are taken equally often;
+    a filter tells which may not be, and only their texts are shuffled."""
+    counted = copies_to_take(docs, id_col, text_col, source_col)
+    chosen = materialise(counted.groupBy(F.col("doc_id").alias("mix_id"), F.col("text_hash").alias("mix_hash"))
+                         .agg(F.sum("copies").alias("mix_copies"), F.count("*").alias("mix_rows"), F.first("source").alias("mix_source")), "chosen")
+    usual = materialise(chosen.where("mix_rows = 1").groupBy("mix_source", "mix_copies").agg(F.count("*").alias("n"))
+                        .groupBy(F.col("mix_source").alias("of")).agg(F.max_by("mix_copies", F.struct("n", "mix_copies")).alias("usual")), "usual")
+    in_source = F.col("mix_source").eqNullSafe(F.col("of"))
+    unusual = chosen.join(F.broadcast(usual), in_source, "left").where("mix_rows > 1 or mix_copies <> usual").select(F.xxhash64("mix_id", "mix_hash").alias("document"))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
+                        F.col(source_col).alias("mix_source")).withColumn("document", F.xxhash64("id", "hash"))
+    marked = bloom.passes(whole, "document", bloom.build(unusual, "document"), "maybe")
+    out = marked.where("not maybe").join(F.broadcast(usual), in_source).select("whole", F.col("usual").alias("times"))
 
     def taken(rows: DataFrame) -> DataFrame:
-        return whole.join(rows, F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("hash") == F.col("mix_hash")))
+        return marked.where("maybe").drop("mix_source").join(rows.where("mix_copies > 0"), F.col("id").eqNullSafe(F.col("mix_id")) & (F.col("hash") == F.col("mix_hash")))
 
-    out = taken(chosen.where("mix_rows = 1")).select("whole", F.col("mix_copies").alias("times"))
+    out = out.union(taken(chosen.where("mix_rows = 1")).select("whole", F.col("mix_copies").alias("times")))
     repeated = chosen.where("mix_rows > 1")
     if not repeated.isEmpty():
-        rows = materialise(taken(repeated).withColumns({"document": F.xxhash64("id", "hash"), "row": F.monotonically_increasing_id()}), "repeated")
+        rows = materialise(taken(repeated).withColumn("row", F.monotonically_increasing_id()), "repeated")
         out = out.union(number_rows(rows, "document", ["row"], "number").select(
             "whole", F.floor(F.col("mix_copies") / F.col("mix_rows")) + (F.col("number") < F.col("mix_copies") % F.col("mix_rows")).cast("long")))
     return out.where("times > 0").select("whole", F.explode(F.sequence(F.lit(1).cast("long"), "times"))).select("whole.*")

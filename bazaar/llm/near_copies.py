@@ -245,6 +245,17 @@ def _shared_parts(docs: DataFrame, words: int, like: Likeness, text_col: str) ->
     return materialise(shared.withColumn("place", F.row_number().over(order)).where("place > spare").select("key", "set_id"), "parts")
 
 
+def distinct_meetings(parts: DataFrame) -> DataFrame:
+    """``parts`` (key, set_id; distinct) with one key for each group of sets that have it in common.
+
+    Near copies share dozens of parts.  Under parts that the same sets have, the
+    same pairs would meet each time; sets alone under a key meet nobody."""
+    members = (F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"members_{seed}") for seed in (1, 2))
+    meetings = (parts.groupBy("key").agg(F.count("*").alias("sets"), *members).where("sets > 1")
+                .groupBy("sets", "members_1", "members_2").agg(F.min("key").alias("key")))
+    return materialise(parts.join(meetings.select("key"), "key", "left_semi"), "meetings")
+
+
 def box_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An R-tree of one level: the points' order by leaf, and the upper corner of each leaf's box."""
     order = np.lexsort((points[:, 1], points[:, 0], points.sum(1)))
@@ -428,7 +439,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     known = signatures.where("doc_id is not null and set_id is not null")
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     points = known.groupBy("set_id").agg(F.first("counts").alias("counts"), F.first("odd").alias("odd"))
-    parts = _shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col)
+    parts = distinct_meetings(_shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col))
     first_pairs = _candidates(meet_leads(parts).join(points, "set_id"), like, True)
     links = _linked(docs, first_pairs, firsts, words, like, id_col, text_col)
 
