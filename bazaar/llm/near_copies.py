@@ -34,7 +34,7 @@ FINE_BITS = 9
 LEAF = 32
 CLASS_RATIO = 1.5
 WIDESPREAD = 4096
-LUMP = 1 << 19
+LUMP = 1 << 17
 BLOCK = 2048
 LEADS = 8
 # How a set meets the others of its block: all of them, those of the other side, or as a lead that all are compared with.

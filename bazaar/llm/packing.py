@@ -13,10 +13,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,10 +128,17 @@ class WordTokens:
         return ids, ends[at]
 
 
-@lru_cache(maxsize=1)
-def word_tokens(tokenizer_json: str) -> WordTokens:
-    """One table for each Python worker, which later tasks go on with."""
-    return WordTokens(tokenizer_json)
+_tables: WeakKeyDictionary[Broadcast, WordTokens] = WeakKeyDictionary()
+
+
+def word_tokens(tokenizer_json: Broadcast) -> WordTokens:
+    """One table for each Python worker, which later tasks of the job go on with.
+
+    A worker drops a broadcast once it gets other work, and the table, which
+    may take over a hundred megabytes, goes with it."""
+    if tokenizer_json not in _tables:
+        _tables[tokenizer_json] = WordTokens(tokenizer_json.value)
+    return _tables[tokenizer_json]
 
 
 def pieces_of(docs: DataFrame, tokenizer_json: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
@@ -138,7 +146,7 @@ def pieces_of(docs: DataFrame, tokenizer_json: str, capacity: int, id_col: str,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(shared.value)
+        tokens = word_tokens(shared)
         for b in batches:
             rows, piece, start, length, crc = [], [], [], [], []
             for first, _, data, offsets in text_slices(b.column(1)):
