@@ -42,7 +42,7 @@ class WordTokens:
     half full is emptied and learns again.  Texts that hold one of the
     tokenizer's special markers, even inside a word, are encoded as a whole."""
 
-    slots = 1 << 22
+    slots = 1 << 21
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -54,7 +54,10 @@ class WordTokens:
         self.marks: dict[str, list[int]] = {"": []}
         self._clear()
 
-    def _clear(self) -> None:
+    def _clear(self, words: int = 0) -> None:
+        """An empty table with room for so many words at least."""
+        self.slots = max(type(self).slots, 1 << (2 * words).bit_length())
+        self.shift = np.uint64(65 - self.slots.bit_length())
         self.key = np.zeros(self.slots, np.uint64)
         self.entry = np.zeros(self.slots, np.int32)
         self.start, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -73,7 +76,7 @@ class WordTokens:
 
     def _slot(self, hashes: np.ndarray) -> np.ndarray:
         """The slot that holds each hash, or the free one where its search ends."""
-        slot = (hashes >> np.uint64(42)).astype(np.int64)
+        slot = (hashes >> self.shift).astype(np.int64)
         ask = np.arange(len(hashes))
         while len(ask):
             held = self.key[slot[ask]]
@@ -114,7 +117,7 @@ class WordTokens:
         new = np.flatnonzero(self.key[slot] == 0)
         if len(new):
             if len(self.start) + len(new) > self.slots // 2:
-                self._clear()
+                self._clear(len(hashes))
                 new = np.arange(len(hashes))
             unknown, first = np.unique(hashes[new], return_index=True)
             starts, ends = word_bounds(data, offsets)
