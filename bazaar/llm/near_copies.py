@@ -37,6 +37,7 @@ WIDESPREAD = 4096
 LUMP = 1 << 17
 BLOCK = 2048
 LEADS = 8
+FIRST_KEYS = 8
 # How a set meets the others of its block: all of them, those of the other side, or as a lead that all are compared with.
 ALL, LEFT, RIGHT, LEAD = range(4)
 
@@ -273,16 +274,39 @@ def points_near_leads(points: np.ndarray, odd: np.ndarray, lead: np.ndarray, lik
     return np.concatenate([near, leads[one]]), np.concatenate([leads[nearest[near]], leads[other]])
 
 
-def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, role: np.ndarray, like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of points of different groups, and of different sides if there are two, that may be similar: all of them, or for each point its most similar only.
+def first_keys(parts: DataFrame) -> DataFrame:
+    """(set_id, first): up to ``FIRST_KEYS`` smallest keys of each set in ``parts`` (key, set_id)."""
+    order = Window.partitionBy("set_id").orderBy("key")
+    return (parts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_KEYS)
+            .groupBy("set_id").agg(F.collect_list("key").alias("first")))
 
-    The overlap of two texts is at most the sum of the smaller coordinates; for
+
+def _first(column: pa.Array) -> np.ndarray:
+    """The lists of ``first_keys`` as rows of one length, filled up with the largest number."""
+    out = np.full((len(column), FIRST_KEYS), np.iinfo(np.int64).max)
+    out[np.arange(FIRST_KEYS) < column.value_lengths().to_numpy()[:, None]] = column.flatten().to_numpy()
+    return out
+
+
+def met_before(part, first: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether sets surely have a smaller key than ``part`` in common, by their first keys.
+
+    Never so for the smallest key that two sets share, so no pair is lost."""
+    return ((first[..., :, None] == others[..., None, :]) & (first < part)[..., :, None]).any((-1, -2))
+
+
+def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, role: np.ndarray, first: np.ndarray, part: int,
+                   like: Likeness, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of points of different groups, and of different sides if there are two, that may be similar.
+
+    All pairs that have not met before ``part``; or, for each point that has
+    ``part`` among its first keys, its most similar partner only.  The overlap of two texts is at most the sum of the smaller coordinates; for
     a whole leaf, its upper corner stands in for each of its points."""
     order, corner = box_tree(points)
-    points, odd, group, role = points[order], odd[order], group[order], role[order]
+    points, odd, group, role, first = points[order], odd[order], group[order], role[order], first[order]
     size = points.sum(1)
     left, right = [], []
-    for i in range(len(points) - 1):
+    for i in np.flatnonzero((first == part).any(1)) if nearest_only else range(len(points) - 1):
         # later points are no smaller; what must be shared grows with their size
         leaves = np.arange((i + 1) // LEAF, len(corner))
         bound = np.minimum(points[i], corner[leaves]).sum(1)
@@ -294,7 +318,9 @@ def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, role:
         others = others[(group[others] != group[i]) & ((role[others] == ALL) | (role[others] != role[i]))]
         spare = most_shared(points, odd, i, others) - like.least_shared(size[i], size[others])
         others = others[spare >= 0]
-        if nearest_only and len(others):
+        if not nearest_only:
+            others = others[~met_before(part, first[i], first[others])]
+        elif len(others):
             others = others[[int(np.argmax(spare[spare >= 0]))]]
         left.append(np.full(len(others), i))
         right.append(others)
@@ -303,22 +329,22 @@ def similar_points(points: np.ndarray, odd: np.ndarray, group: np.ndarray, role:
 
 
 def meet_leads(parts: DataFrame) -> DataFrame:
-    """(key, set_id, label, role) of sets that meet by ``parts`` (key, set_id), each set with a label of its own.
+    """(key, set_id, label, role, part) of sets that meet by ``parts`` (key, set_id), each set with a label of its own.
 
     The sets of a part that more than ``BLOCK`` have are dealt out in blocks,
     each of which also gets the part's leads: sets with the smallest hashes, so
     that most parts of a group have the same."""
-    sets = parts.select("key", "set_id", F.col("set_id").alias("label"), F.lit(ALL).alias("role"))
+    sets = parts.select("key", "set_id", F.col("set_id").alias("label"), F.lit(ALL).alias("role"), F.col("key").alias("part"))
     slots = parts.groupBy("key", F.pmod(F.xxhash64("set_id"), F.lit(LEADS)).alias("slot")).agg(
         F.min(F.struct(F.xxhash64("set_id"), "set_id")).alias("lead"), F.count("*").alias("n"))
     large = materialise(slots.groupBy("key").agg(F.collect_list("lead.set_id").alias("leads"), F.ceil(F.sum("n") / BLOCK).alias("blocks"))
                         .where("blocks > 1"), "large")
     if large.isEmpty():
         return sets
-    dealt = parts.join(large, "key").select(F.xxhash64("key", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("key"), "set_id", F.lit(ALL).alias("role"))
+    dealt = parts.join(large, "key").select(F.xxhash64("key", F.pmod(F.xxhash64("set_id", "key"), "blocks")).alias("key"), "set_id", F.lit(ALL).alias("role"), F.col("key").alias("part"))
     leads = (large.select("key", "leads", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-             .select(F.xxhash64("key", "block").alias("key"), F.explode("leads").alias("set_id"), F.lit(LEAD).alias("role")))
-    return sets.join(large, "key", "left_anti").union(dealt.union(leads).select("key", "set_id", F.col("set_id").alias("label"), "role"))
+             .select(F.xxhash64("key", "block").alias("key"), F.explode("leads").alias("set_id"), F.lit(LEAD).alias("role"), F.col("key").alias("part")))
+    return sets.join(large, "key", "left_anti").union(dealt.union(leads).select("key", "set_id", F.col("set_id").alias("label"), "role", "part"))
 
 
 def meet_apart(labelled: DataFrame) -> DataFrame:
@@ -348,29 +374,40 @@ def meet_apart(labelled: DataFrame) -> DataFrame:
     return sets.join(large, "key", "left_anti").union(placed.join(sides, "id").select(F.col("meeting").alias("key"), "set_id", "label", "role", "part"))
 
 
+def similar_sets(batches: Iterator[pa.RecordBatch], like: Likeness, nearest_only: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) of the sets with different labels that meet in rows sorted by key and may be linked.
+
+    Near copies share dozens of parts.  All pairs are given out under the first
+    part that both have; or each set's most similar partners, under its first
+    few parts only.  So there are no more rows for sets with more parts."""
+    for b in whole_runs(batches, "key"):
+        key, own, label, role, part = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role", "part"))
+        points, odd, first = _points(b.column("counts")), _odd_counts(b.column("odd")), _first(b.column("first"))
+        asks = (first == part[:, None]).any(1)
+        edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
+        two = edges[:-1][np.diff(edges) == 2]
+        two = two[(label[two] != label[two + 1]) & (asks[two] | asks[two + 1] if nearest_only else ~met_before(part[two, None], first[two], first[two + 1]))]
+        two = two[most_shared(points, odd, two, two + 1) >= like.least_shared(points[two].sum(1), points[two + 1].sum(1))]
+        a, c = [own[two]], [own[two + 1]]
+        for s, e in zip(edges[:-1], edges[1:]):
+            if e - s > 2 and (label[s:e] != label[s]).any():
+                if (role[s:e] == LEAD).any():
+                    i, j = points_near_leads(points[s:e], odd[s:e], role[s:e] == LEAD, like)
+                    apart = asks[s + i] & (own[s + i] != own[s + j])
+                    i, j = i[apart], j[apart]
+                else:
+                    i, j = similar_points(points[s:e], odd[s:e], label[s:e], role[s:e], first[s:e], part[s], like, nearest_only)
+                a.append(own[s + i])
+                c.append(own[s + j])
+        a, c = np.concatenate(a), np.concatenate(c)
+        pairs = np.unique(np.stack([np.minimum(a, c), np.maximum(a, c)], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
 def _candidates(parts: DataFrame, like: Likeness, nearest_only: bool) -> DataFrame:
-    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, role, counts, odd) that may be linked."""
+    """Distinct pairs (a, b) of set ids from ``parts`` (key, set_id, label, role, part, counts, odd, first) that may be linked."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in whole_runs(batches, "key"):
-            key, own, label, role = (b.column(c).to_numpy() for c in ("key", "set_id", "label", "role"))
-            points, odd = _points(b.column("counts")), _odd_counts(b.column("odd"))
-            edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]]))
-            two = edges[:-1][np.diff(edges) == 2]
-            like_two = most_shared(points, odd, two, two + 1) >= like.least_shared(points[two].sum(1), points[two + 1].sum(1))
-            two = two[like_two & (label[two] != label[two + 1])]
-            a, c = [own[two]], [own[two + 1]]
-            for s, e in zip(edges[:-1], edges[1:]):
-                if e - s > 2 and (label[s:e] != label[s]).any():
-                    if (role[s:e] == LEAD).any():
-                        i, j = points_near_leads(points[s:e], odd[s:e], role[s:e] == LEAD, like)
-                        i, j = i[own[s + i] != own[s + j]], j[own[s + i] != own[s + j]]
-                    else:
-                        i, j = similar_points(points[s:e], odd[s:e], label[s:e], role[s:e], like, nearest_only)
-                    a.append(own[s + i])
-                    c.append(own[s + j])
-            a, c = np.concatenate(a), np.concatenate(c)
-            pairs = np.unique(np.stack([np.minimum(a, c), np.maximum(a, c)], 1), axis=0) if len(a) else np.zeros((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        return similar_sets(batches, like, nearest_only)
 
     return materialise(parts.repartition("key").sortWithinPartitions("key").mapInArrow(paired, "a bigint, b bigint").distinct(), "pairs")
 
@@ -431,22 +468,22 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col:
     linked and its component is null.  Rows that share an id share a component.
 
     Links are found in two rounds.  The first compares each text with its most
-    similar partner in every place where they meet, or with a few leads where very
-    many meet, which joins most groups; the
-    second compares all texts that may be similar and are still apart."""
+    similar partner in the first few places where they meet, or with a few leads
+    where very many meet, which joins most groups; the second compares all texts that may be similar and are still apart."""
     like = Likeness(percent)
     signatures = _signatures(docs, words, id_col, text_col)
     known = signatures.where("doc_id is not null and set_id is not null")
     firsts = known.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    points = known.groupBy("set_id").agg(F.first("counts").alias("counts"), F.first("odd").alias("odd"))
     parts = distinct_meetings(_shared_parts(docs.where(F.col(id_col).isNotNull()), words, like, text_col))
+    points = known.groupBy("set_id").agg(F.first("counts").alias("counts"), F.first("odd").alias("odd"))
+    points = materialise(points.join(first_keys(parts), "set_id"), "points")
     first_pairs = _candidates(meet_leads(parts).join(points, "set_id"), like, True)
     links = _linked(docs, first_pairs, firsts, words, like, id_col, text_col)
 
     groups = connected_components(links)
     labelled = materialise(parts.join(groups, F.col("set_id") == F.col("vertex"), "left").select("key", "set_id", F.coalesce("root", "set_id").alias("label")), "labelled")
     apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    more_pairs = _candidates(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")).drop("part").join(points, "set_id"), like, False)
+    more_pairs = _candidates(meet_apart(materialise(labelled.join(apart, "key", "left_semi"), "apart")).join(points, "set_id"), like, False)
     # what the first round compared and found too different need not be compared again
     more = _linked(docs, more_pairs.join(first_pairs, ["a", "b"], "left_anti"), firsts, words, like, id_col, text_col)
     groups = connected_components(links.union(more))
